@@ -17,7 +17,7 @@ from shoplens.functions.ratios import rounded_ratio
 from shoplens.operators.conversion import conversion_by
 from shoplens.operators.ranking import previous_value, rank_within
 
-TS = F.col("created_at")
+TS = "created_at"
 
 
 def _year_month():

@@ -15,11 +15,14 @@ from pyspark.sql import types as T
 from shoplens.functions import calendar as cal
 from shoplens.functions.ratios import rounded_ratio
 
-TS = F.col("created_at")
+TS = "created_at"
 REVENUE = T.DecimalType(22, 2)
 PROFIT = T.DecimalType(23, 2)
 NET = T.DecimalType(24, 2)
-ZERO = F.lit(0).cast(REVENUE)
+
+
+def _zero() -> F.Column:
+    return F.lit(0).cast(REVENUE)
 
 
 def _margin() -> F.Column:
@@ -119,7 +122,7 @@ def product_refund_rate(refunds: DataFrame, items: DataFrame, products: DataFram
                    .agg(F.count(F.lit(1)).alias("lines"),
                         F.count("refunded_amount").alias("refunded_lines"),
                         F.sum(_margin()).cast(PROFIT).alias("gross_profit"),
-                        F.coalesce(F.sum("refunded_amount"), ZERO).cast(REVENUE)
+                        F.coalesce(F.sum("refunded_amount"), _zero()).cast(REVENUE)
                         .alias("refunded_amount")))
     listed = per_product.join(products.select("product_id", "product_name"), "product_id")
     return listed.select(
@@ -150,7 +153,7 @@ def refund_adjusted_monthly_profit(items: DataFrame, refunds: DataFrame) -> Data
     monthly = (joined.groupBy(cal.year(TS).alias("year"), cal.month(TS).alias("month"))
                .agg(F.sum("price_usd").cast(REVENUE).alias("revenue"),
                     F.sum(_margin()).cast(PROFIT).alias("gross_profit"),
-                    F.coalesce(F.sum("refunded_amount"), ZERO).cast(REVENUE).alias("refunds")))
+                    F.coalesce(F.sum("refunded_amount"), _zero()).cast(REVENUE).alias("refunds")))
     return monthly.select(
         "year", "month", "revenue", "gross_profit", "refunds",
         (F.col("gross_profit") - F.col("refunds")).cast(NET).alias("net_profit"),

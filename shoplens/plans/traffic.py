@@ -16,7 +16,7 @@ from shoplens.functions.ratios import rounded_ratio
 from shoplens.operators.ranking import rank_within
 from shoplens.operators.sessions import SESSION, carried_order_columns, with_session_orders
 
-TS = F.col("created_at")
+TS = "created_at"
 CHANNEL = ["utm_source", "utm_campaign", "http_referer"]
 
 
