@@ -83,9 +83,10 @@ def funnel_dropoff(pageviews: DataFrame,
     totals = flags.agg(*reached)
     stack = ", ".join(f"{i}, '{name}', s{i}" for i, (name, _) in enumerate(stages, 1))
     long = totals.selectExpr(f"stack({len(stages)}, {stack}) as (stage_no, stage, sessions)")
-    previous = F.lag("sessions").over(Window.orderBy("stage_no"))
-    return (long.select(F.col("stage_no").cast("int"), "stage", "sessions",
-                        _pct(previous - F.col("sessions"), previous).alias("pct_lost"))
+    previous = long.withColumn("_previous", F.lag("sessions").over(Window.orderBy("stage_no")))
+    return (previous.select(F.col("stage_no").cast("int"), "stage", "sessions",
+                            _pct(F.col("_previous") - F.col("sessions"), "_previous")
+                            .alias("pct_lost"))
             .orderBy("stage_no"))
 
 

@@ -15,8 +15,8 @@ from pyspark.sql import types as T
 from shoplens.functions import calendar as cal
 from shoplens.functions.ratios import rounded_ratio
 from shoplens.operators.funnel import SHOP_PAGES
-from shoplens.operators.sessions import (PAGEVIEW, SESSION, URL, carried_order_columns,
-                                         distinct_hits, session_rollup, with_session_orders)
+from shoplens.operators.sessions import (PAGEVIEW, SESSION, carried_order_columns, session_rollup,
+                                         with_session_orders)
 
 
 def _pct(num: str, den: str) -> F.Column:
@@ -85,11 +85,11 @@ def landing_page_weekly_bounce(pageviews: DataFrame) -> DataFrame:
     """Weekly bounce rate per landing page, with exact repeated hits once.
 
     The week is the Monday on or before the date of the landing hit; a bounce
-    is a visit with exactly one distinct hit (its lowest and highest hit ids
-    coincide).
+    is a visit with exactly one distinct hit, that is, its lowest and highest
+    hit ids coincide. Repeated copies of a hit change neither test, so the hits
+    need no de-duplication shuffle.
     """
-    hits = distinct_hits(pageviews, SESSION, PAGEVIEW, URL, "created_at")
-    visits = session_rollup(hits, extra_aggs=[
+    visits = session_rollup(pageviews, extra_aggs=[
         F.min_by("created_at", PAGEVIEW).alias("landing_at")])
     bounced = (F.col("landing_pageview_id") == F.col("last_pageview_id")).cast("int")
     weekly = (visits.groupBy(cal.week_start("landing_at").alias("week_start"), "landing_page")
@@ -114,14 +114,14 @@ def lander_test_comparison(pageviews: DataFrame, orders: DataFrame,
     """Compare two entry pages over the period both ran, with a pooled
     two-proportion z test on conversion.
 
-    Exact repeated hits count once. The test window starts at the first
+    Exact repeated hits count once (a bounce compares the lowest and highest
+    hit ids, which copies do not change). The test window starts at the first
     landing hit on the variant page; visits landing on either page from then
     on are compared by sessions, bounces (one distinct hit) and conversion
     (any order). ``z_conversion`` is (p_variant - p_control) / pooled standard
     error, the same on both rows.
     """
-    hits = distinct_hits(pageviews, SESSION, PAGEVIEW, URL, "created_at")
-    visits = session_rollup(hits, extra_aggs=[
+    visits = session_rollup(pageviews, extra_aggs=[
         F.min_by("created_at", PAGEVIEW).alias("landing_at")])
     start = (visits.where(F.col("landing_page") == variant)
              .select(F.min("landing_at")).scalar())
@@ -139,9 +139,12 @@ def lander_test_comparison(pageviews: DataFrame, orders: DataFrame,
     def pick(page, col):
         return F.max(F.when(F.col("landing_page") == page, F.col(col))).over(both)
 
-    z = _z_two_proportions(pick(control, "converted"), pick(control, "sessions"),
-                           pick(variant, "converted"), pick(variant, "sessions"))
-    return per_page.select(
+    paired = per_page.select("*", pick(control, "converted").alias("_c0"),
+                             pick(control, "sessions").alias("_n0"),
+                             pick(variant, "converted").alias("_c1"),
+                             pick(variant, "sessions").alias("_n1"))
+    z = _z_two_proportions(F.col("_c0"), F.col("_n0"), F.col("_c1"), F.col("_n1"))
+    return paired.select(
         "landing_page", "sessions", "bounces", "converted",
         _pct("bounces", "sessions").alias("bounce_pct"),
         _pct("converted", "sessions").alias("conversion_pct"),

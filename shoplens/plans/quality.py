@@ -8,14 +8,14 @@ columns; nothing is sampled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions import calendar as cal
 from shoplens.functions.ratios import rounded_ratio
 from shoplens.operators.funnel import THANK_YOU
 from shoplens.operators.sequence import DEFAULT_BLOCK_BITS, prior_max
-from shoplens.operators.sessions import PAGEVIEW, SESSION, URL, distinct_hits
+from shoplens.operators.sessions import PAGEVIEW, SESSION, URL
 
 
 def order_line_reconciliation(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -57,29 +57,35 @@ def orders_without_thankyou(orders: DataFrame, pageviews: DataFrame,
 
 def sessions_pageviews_reconciliation(sessions: DataFrame, pageviews: DataFrame) -> DataFrame:
     """One row comparing visits with page hits: visits with no hits, hit
-    visits with no visit row, rows, distinct rows and distinct NULL-URL rows."""
-    spark = sessions.sparkSession
-    visit_ids = sessions.select(SESSION)
-    hit_ids = pageviews.select(SESSION).distinct()
-    distinct_rows = pageviews.distinct()
-    measures = {
-        "sessions": visit_ids.select(F.count(F.lit(1))),
-        "sessions_without_hits": visit_ids.join(hit_ids, SESSION, "left_anti")
-        .select(F.count(F.lit(1))),
-        "hit_sessions": hit_ids.select(F.count(F.lit(1))),
-        "unknown_hit_sessions": hit_ids.join(visit_ids, SESSION, "left_anti")
-        .select(F.count(F.lit(1))),
-        "hit_rows": pageviews.select(F.count(F.lit(1))),
-        "distinct_hits": distinct_rows.select(F.count(F.lit(1))),
-        "null_url_hits": distinct_rows.where(F.col(URL).isNull()).select(F.count(F.lit(1))),
-    }
-    return _one_row(spark, measures)
+    visits with no visit row, rows, distinct rows and distinct NULL-URL rows.
 
-
-def _one_row(spark: SparkSession, measures: dict[str, DataFrame]) -> DataFrame:
-    """A single row whose columns are scalar subqueries, each run once on the cluster."""
-    return spark.range(1).select(*[frame.scalar().cast("bigint").alias(name)
-                                   for name, frame in measures.items()])
+    Three passes: one full outer join of visit ids with the distinct hit visit
+    ids gives all four id counts, one count of the raw hits and one aggregate
+    over the distinct hits. Each is a scalar subquery returning a struct, run
+    once and read field by field.
+    """
+    spark = sessions.sparkSession
+    visit_ids = sessions.select(SESSION, F.lit(True).alias("_visit"))
+    hit_ids = pageviews.select(SESSION).distinct().withColumn("_hit", F.lit(True))
+    both = visit_ids.join(hit_ids, SESSION, "full")
+    is_visit, is_hit = F.col("_visit").isNotNull(), F.col("_hit").isNotNull()
+    ids = both.select(F.struct(
+        F.count_if(is_visit).alias("sessions"),
+        F.count_if(is_visit & ~is_hit).alias("sessions_without_hits"),
+        F.count_if(is_hit).alias("hit_sessions"),
+        F.count_if(is_hit & ~is_visit).alias("unknown_hit_sessions"))).scalar()
+    raw = pageviews.select(F.count(F.lit(1))).scalar()
+    distinct = pageviews.distinct().select(F.struct(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col(URL).isNull()).alias("null_url"))).scalar()
+    return spark.range(1).select(
+        ids["sessions"].alias("sessions"),
+        ids["sessions_without_hits"].alias("sessions_without_hits"),
+        ids["hit_sessions"].alias("hit_sessions"),
+        ids["unknown_hit_sessions"].alias("unknown_hit_sessions"),
+        raw.cast("bigint").alias("hit_rows"),
+        distinct["rows"].alias("distinct_hits"),
+        distinct["null_url"].alias("null_url_hits"))
 
 
 def late_pageviews_report(pageviews: DataFrame, block_bits: int = DEFAULT_BLOCK_BITS) -> DataFrame:
@@ -90,9 +96,9 @@ def late_pageviews_report(pageviews: DataFrame, block_bits: int = DEFAULT_BLOCK_
     block-partitioned ``prior_max``, so one enormous visit never lands in a
     single task.
     """
-    hits = distinct_hits(pageviews, SESSION, PAGEVIEW, "created_at")
+    hits = pageviews.select(SESSION, PAGEVIEW, "created_at")
     marked = prior_max(hits, SESSION, PAGEVIEW, "created_at", name="_prior_latest",
-                       block_bits=block_bits)
+                       block_bits=block_bits, dedupe=True)
     late = F.col("created_at") < F.col("_prior_latest")
     daily = (marked.groupBy(cal.day("created_at").alias("hit_date"))
              .agg(F.count(F.lit(1)).alias("hits"),

@@ -35,8 +35,12 @@ def _revenue_profit() -> list[F.Column]:
 
 
 def distinct_refunds(refunds: DataFrame) -> DataFrame:
-    """Refund rows with exact repeats (a re-sent batch) kept once."""
-    return refunds.distinct()
+    """Refund rows with exact repeats (a re-sent batch) kept once.
+
+    Only the columns the reports use are kept; rows that repeat a refund id
+    are exact copies, so the refund id keeps distinct refunds apart.
+    """
+    return refunds.select("order_item_refund_id", "order_item_id", "refund_amount_usd").distinct()
 
 
 def refund_totals(refunds: DataFrame) -> DataFrame:

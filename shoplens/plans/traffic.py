@@ -75,8 +75,9 @@ def session_share(sessions: DataFrame, dims: list[str], share_name: str = "share
     """
     counts = sessions.groupBy(*dims).agg(F.count(F.lit(1)).alias("sessions"))
     total = sessions.select(F.count(F.lit(1))).scalar()
-    return counts.select(*dims, "sessions",
-                         rounded_ratio(F.col("sessions"), total, 2, factor=100).alias(share_name))
+    return (counts.withColumn("_total", total)
+            .select(*dims, "sessions",
+                    rounded_ratio("sessions", "_total", 2, factor=100).alias(share_name)))
 
 
 def session_share_by_device(sessions: DataFrame) -> DataFrame:
@@ -95,7 +96,8 @@ def channel_mix_by_quarter(sessions: DataFrame) -> DataFrame:
                                "utm_source")
               .agg(F.count(F.lit(1)).alias("sessions")))
     quarter_total = F.sum("sessions").over(Window.partitionBy("year", "quarter"))
-    return (counts.select("year", "quarter", "utm_source", "sessions",
-                          rounded_ratio(F.col("sessions"), quarter_total, 2, factor=100)
-                          .alias("share_pct"))
+    with_total = counts.withColumn("_quarter_total", quarter_total)
+    return (with_total.select("year", "quarter", "utm_source", "sessions",
+                              rounded_ratio("sessions", "_quarter_total", 2, factor=100)
+                              .alias("share_pct"))
             .orderBy("year", "quarter", F.desc("sessions")))
