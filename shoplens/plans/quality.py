@@ -75,9 +75,13 @@ def sessions_pageviews_reconciliation(sessions: DataFrame, pageviews: DataFrame)
         F.count_if(is_hit).alias("hit_sessions"),
         F.count_if(is_hit & ~is_visit).alias("unknown_hit_sessions"))).scalar()
     raw = pageviews.select(F.count(F.lit(1))).scalar()
-    distinct = pageviews.distinct().select(F.struct(
+    # Rows that repeat a hit id are exact copies, so distinct rows are the
+    # distinct (id, URL-is-NULL) pairs; hashing two small columns instead of
+    # whole rows keeps the shuffle narrow.
+    hit_keys = pageviews.select(PAGEVIEW, F.col(URL).isNull().alias("_null_url")).distinct()
+    distinct = hit_keys.select(F.struct(
         F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col(URL).isNull()).alias("null_url"))).scalar()
+        F.count_if(F.col("_null_url")).alias("null_url"))).scalar()
     return spark.range(1).select(
         ids["sessions"].alias("sessions"),
         ids["sessions_without_hits"].alias("sessions_without_hits"),
@@ -111,21 +115,24 @@ def quarantine_candidates(sessions: DataFrame, pageviews: DataFrame, orders: Dat
                           items: DataFrame, refunds: DataFrame,
                           products: DataFrame) -> dict[str, DataFrame]:
     """Per checked table, its failing rows (exact repeats once) with a
-    ``reason`` column; a row with several faults appears once per reason."""
+    ``reason`` column; a row with several faults appears once per reason.
+
+    Each check filters or anti-joins first and de-duplicates only the few
+    failing rows it found, so no whole table is shuffled for de-duplication.
+    """
     visit_ids = sessions.select(SESSION)
-    hits = pageviews.distinct()
+
+    def failing(rows: DataFrame, reason: str) -> DataFrame:
+        return rows.distinct().withColumn("reason", F.lit(reason))
+
     return {
-        "website_pageviews": hits.where(F.col(URL).isNull()).withColumn("reason", F.lit("null_url"))
-        .unionByName(hits.join(visit_ids, SESSION, "left_anti")
-                     .withColumn("reason", F.lit("unknown_session"))),
-        "shop_orders": orders.distinct().join(visit_ids, SESSION, "left_anti")
-        .withColumn("reason", F.lit("unknown_session")),
-        "order_items": items.distinct().join(products.select("product_id"), "product_id",
-                                             "left_anti")
-        .withColumn("reason", F.lit("unknown_product")),
-        "order_item_refunds": refunds.distinct().join(items.select("order_item_id"),
-                                                      "order_item_id", "left_anti")
-        .withColumn("reason", F.lit("unknown_line")),
+        "website_pageviews": failing(pageviews.where(F.col(URL).isNull()), "null_url")
+        .unionByName(failing(pageviews.join(visit_ids, SESSION, "left_anti"), "unknown_session")),
+        "shop_orders": failing(orders.join(visit_ids, SESSION, "left_anti"), "unknown_session"),
+        "order_items": failing(items.join(products.select("product_id"), "product_id",
+                                          "left_anti"), "unknown_product"),
+        "order_item_refunds": failing(refunds.join(items.select("order_item_id"),
+                                                   "order_item_id", "left_anti"), "unknown_line"),
     }
 
 
