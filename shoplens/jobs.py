@@ -82,6 +82,15 @@ def refund_ledger_per_line(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.refund_ledger_per_line(t.refunds, t.items)
 
 
+def repeat_purchase_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.repeat_purchase_rate(_t(spark, data_dir).orders)
+
+
+def refund_lag_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return sales.refund_lag_by_product(t.refunds, t.items, t.products)
+
+
 # Traffic -----------------------------------------------------------------
 
 def monthly_traffic_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,6 +170,11 @@ def top_channels_per_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     return conversion.top_channels_per_quarter(t.sessions, t.orders)
 
 
+def ad_content_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return conversion.ad_content_conversion(t.sessions, t.orders)
+
+
 # Session grain -----------------------------------------------------------
 
 def session_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -154,3 +154,16 @@ def top_channels_per_quarter(sessions: DataFrame, orders: DataFrame, k: int = 3)
     return (ranked.select("year", "quarter", "utm_source", "utm_campaign", "total_sessions",
                           "total_orders", F.col("order_rank").cast("int"))
             .orderBy("year", "quarter", "order_rank"))
+
+
+def ad_content_conversion(sessions: DataFrame, orders: DataFrame) -> DataFrame:
+    """Visits, orders, revenue and conversion per quarter and ad (source,
+    campaign and ad id), to compare individual ads inside a campaign."""
+    agg = conversion_by(sessions, orders, _year_quarter() + [
+        F.col("utm_source"), F.col("utm_campaign"), F.col("utm_content")])
+    return (agg.select("year", "quarter", "utm_source", "utm_campaign", "utm_content",
+                       "total_sessions", "total_orders",
+                       F.col("total_revenue").alias("total_revenue_usd"),
+                       _pct("total_orders", "total_sessions").alias("conversion_pct"))
+            .orderBy("year", "quarter", "utm_source", "utm_campaign",
+                     F.desc("conversion_pct")))

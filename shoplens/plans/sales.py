@@ -215,3 +215,60 @@ def refund_ledger_per_line(refunds: DataFrame, items: DataFrame) -> DataFrame:
               .otherwise("partial"))
     return joined.select("order_item_id", F.col("refund_rows").alias("refunds"),
                          "refunded_amount", "line_price", status.alias("status"))
+
+
+def repeat_purchase_rate(orders: DataFrame, horizons: tuple[int, ...] = (30, 60, 90)) -> DataFrame:
+    """Per month of a buyer's first order: buyers, and how many ordered again
+    within each horizon (in days) of that first order.
+
+    The first order is the earliest (ties: lowest order id). Buyers are reduced
+    to one row each, joined back to their orders on the buyer id (adaptive
+    execution splits a buyer with very many orders across tasks) and reduced
+    again to one row per buyer with a 0/1 flag per horizon.
+    """
+    firsts = (orders.groupBy("user_id")
+              .agg(F.min_by(F.struct("created_at", "order_id"),
+                            F.struct("created_at", "order_id")).alias("_first")))
+    firsts = firsts.select("user_id", F.col("_first.created_at").alias("first_at"),
+                           F.col("_first.order_id").alias("first_order_id"))
+    later = (orders.select("user_id", "order_id", "created_at")
+             .join(firsts, "user_id")
+             .where(F.col("order_id") != F.col("first_order_id")))
+    flags = [F.max(F.when(F.col("created_at") <= F.col("first_at")
+                          + F.make_interval(days=F.lit(n)), 1).otherwise(0)).alias(f"_r{n}")
+             for n in horizons]
+    repeats = later.groupBy("user_id").agg(*flags)
+    buyers = firsts.join(repeats, "user_id", "left")
+    ts = F.col("first_at")
+    sums = [F.coalesce(F.sum(f"_r{n}"), F.lit(0)).cast("bigint").alias(f"repeat_{n}d")
+            for n in horizons]
+    monthly = (buyers.groupBy(cal.year(ts).alias("year"), cal.month(ts).alias("month"))
+               .agg(F.count(F.lit(1)).alias("buyers"), *sums))
+    shares = [rounded_ratio(f"repeat_{n}d", "buyers", 2, factor=100).alias(f"repeat_{n}d_pct")
+              for n in horizons]
+    return monthly.select("*", *shares).orderBy("year", "month")
+
+
+def refund_lag_by_product(refunds: DataFrame, items: DataFrame, products: DataFrame,
+                          accuracy: int = 10_000) -> DataFrame:
+    """Per listed product and quarter of the refunded line: refunds (exact
+    repeats once), and the median, 90th percentile and maximum days from the
+    order line to its refund (quantiles estimated with rank error
+    1/``accuracy``)."""
+    distinct = refunds.select("order_item_refund_id", "order_item_id",
+                              F.col("created_at").alias("refunded_at")).distinct()
+    lines = items.select("order_item_id", "product_id", "created_at")
+    lagged = distinct.join(lines, "order_item_id").withColumn(
+        "lag_days", (F.unix_micros(F.col("refunded_at").cast("timestamp"))
+                     - F.unix_micros(F.col("created_at").cast("timestamp"))) / 86_400_000_000)
+    ts = F.col("created_at")
+    q = F.percentile_approx("lag_days", [0.5, 0.9], accuracy)
+    per_product = (lagged.groupBy("product_id", cal.year(ts).alias("year"),
+                                  cal.quarter(ts).alias("quarter"))
+                   .agg(F.count(F.lit(1)).alias("refunds"), q.alias("_q"),
+                        F.max("lag_days").alias("max_lag_days")))
+    return (per_product.join(products.select("product_id", "product_name"), "product_id")
+            .select("product_id", "product_name", "year", "quarter", "refunds",
+                    F.col("_q")[0].alias("median_lag_days"), F.col("_q")[1].alias("p90_lag_days"),
+                    "max_lag_days")
+            .orderBy("product_id", "year", "quarter"))

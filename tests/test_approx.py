@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from shoplens import jobs
@@ -64,3 +65,26 @@ def test_top_urls_are_the_most_hit(spark):
     counts = dict(zip(exact.pageview_url, exact["count"]))
     for row in got:
         assert abs(row.hits - counts[row.pageview_url]) <= 0.01 * counts[row.pageview_url]
+
+
+def test_refund_lag_quantiles_within_rank_error(spark):
+    t = ShopTables(spark, scale_dir("sf0.1"))
+    refunds = t.refunds.select("order_item_refund_id", "order_item_id",
+                               F.col("created_at").alias("refunded_at")).distinct().toPandas()
+    items = t.items.select("order_item_id", "product_id", "created_at").toPandas()
+    listed = set(r[0] for r in t.products.select("product_id").collect())
+    joined = refunds.merge(items, on="order_item_id")
+    joined = joined[joined.product_id.isin(listed)]
+    micros = (joined.refunded_at - joined.created_at) // pd.Timedelta(microseconds=1)
+    joined["lag"] = micros / 86_400_000_000
+    joined["year"] = joined.created_at.dt.year
+    joined["quarter"] = joined.created_at.dt.quarter
+    got = jobs.refund_lag_by_product(spark, scale_dir("sf0.1")).collect()
+    assert len(got) == joined.groupby(["product_id", "year", "quarter"]).ngroups
+    for row in got:
+        values = joined[(joined.product_id == row.product_id) & (joined.year == row.year)
+                        & (joined.quarter == row.quarter)].lag.tolist()
+        assert row.refunds == len(values)
+        assert abs(row.max_lag_days - max(values)) < 1e-9
+        assert _share_ok(values, row.median_lag_days, 0.5)
+        assert _share_ok(values, row.p90_lag_days, 0.9)
