@@ -46,7 +46,7 @@ def orders_without_thankyou(orders: DataFrame, pageviews: DataFrame,
                             sessions: DataFrame) -> DataFrame:
     """Orders whose visit never logged the order confirmation page exactly,
     with whether the visit is known at all."""
-    confirmed = pageviews.where(F.col(URL) == THANK_YOU).select(SESSION)
+    confirmed = pageviews.where(F.col(URL) == THANK_YOU).select(SESSION).distinct()
     missing = orders.select("order_id", SESSION, "created_at").join(
         confirmed, SESSION, "left_anti")
     known = sessions.select(SESSION, F.lit(True).alias("has_session"))
