@@ -62,38 +62,69 @@ def ingest_pageviews(spark: SparkSession, source: str, sink: str, checkpoint: st
 
 
 ENTRY_STATE = "min_id long, landing string, multi boolean"
+ENTRY_PARTIAL = "website_session_id long, min_id long, max_id long, landing string"
 ENTRY_DELTA = "landing_page string, total_sessions long, total_bounces long"
 BOUNCE_SCHEMA = "landing_page string, total_sessions long, total_bounces long"
 
 
+def _partial_entry(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Map-side combine before the shuffle to the per-visit state: each Arrow
+    batch of hits becomes one row per visit holding its lowest and highest hit
+    id and the URL of the lowest. A visit with most of the hits then ships one
+    row per batch instead of all its hits. A visit whose hits all lack an id
+    still yields a row (with NULL ids), so it is counted as a visit."""
+    for chunk in batches:
+        if chunk.empty:
+            continue
+        ids = chunk[PAGEVIEW]
+        valid = chunk[ids.notna()].sort_values(PAGEVIEW, kind="stable")
+        first = valid.drop_duplicates(SESSION, keep="first")
+        highest = valid.groupby(SESSION, dropna=False)[PAGEVIEW].max()
+        out = pd.DataFrame({
+            SESSION: first[SESSION].to_numpy(),
+            "min_id": first[PAGEVIEW].to_numpy(),
+            "max_id": highest.reindex(first[SESSION]).to_numpy(),
+            "landing": first[URL].to_numpy(),
+        })
+        missing = pd.Index(chunk[SESSION].drop_duplicates()).difference(
+            pd.Index(first[SESSION]))
+        if len(missing):
+            out = pd.concat([out, pd.DataFrame({
+                SESSION: missing.to_numpy(), "min_id": None, "max_id": None,
+                "landing": None})], ignore_index=True)
+        yield out
+
+
 def _track_entry(key: tuple, batches: Iterator[pd.DataFrame],
                  state: GroupState) -> Iterator[pd.DataFrame]:
     """Per visit: keep its lowest hit id, that hit's URL and whether it has
-    more than one distinct hit; emit the change of its (landing page, bounce)
-    contribution as -1/+1 deltas. The state is three values per visit, and
-    hits are consumed chunk by chunk, so a huge visit needs no extra memory."""
+    more than one distinct hit id; emit the change of its (landing page,
+    bounce) contribution as -1/+1 deltas. A visit is a bounce when it has
+    exactly one distinct hit id. The state is three values per visit and the
+    partial rows are consumed chunk by chunk, so a huge visit needs no extra
+    memory."""
     had = state.exists
     if had:
         min_id, landing, multi = state.get
     else:
         min_id, landing, multi = None, None, False
-    old = (landing, 0 if multi else 1) if had else None
+    old = (landing, 0 if multi or min_id is None else 1) if had else None
     for chunk in batches:
-        if chunk.empty:
+        ids = pd.concat([chunk["min_id"], chunk["max_id"]]).dropna()
+        if ids.empty:
             continue
-        ids = chunk[PAGEVIEW]
         lowest = int(ids.min())
         if not multi:
-            distinct = set(ids.unique().tolist())
+            distinct = set(ids.astype("int64").unique().tolist())
             if min_id is not None:
                 distinct.add(min_id)
             multi = len(distinct) > 1
         if min_id is None or lowest < min_id:
-            row = chunk.loc[ids.idxmin()]
-            landing = None if pd.isna(row[URL]) else row[URL]
+            row = chunk.loc[chunk["min_id"].idxmin()]
+            landing = None if pd.isna(row["landing"]) else row["landing"]
             min_id = lowest
     state.update((min_id, landing, multi))
-    new = (landing, 0 if multi else 1)
+    new = (landing, 0 if multi or min_id is None else 1)
     if old == new:
         return
     rows = []
@@ -111,11 +142,14 @@ def landing_page_bounce_stream(spark: SparkSession, source: str, result_root: st
     A late hit with a smaller id can change a visit's landing page or end its
     bounce: the per-visit state emits the visit's old contribution with a
     minus sign and the new one with a plus sign, and each micro-batch adds
-    those deltas to the stored counts as a new committed version.
+    those deltas to the stored counts as a new committed version. Hits are
+    first folded to one row per visit and Arrow batch on the map side, so the
+    shuffle into the state store carries partials, not every hit of a hot visit.
     """
     hits = read_stream(spark, source, WEBSITE_PAGEVIEWS, "website_pageviews",
                        max_files_per_trigger).select(SESSION, PAGEVIEW, URL)
-    deltas = hits.groupBy(SESSION).applyInPandasWithState(
+    partials = hits.mapInPandas(_partial_entry, ENTRY_PARTIAL)
+    deltas = partials.groupBy(SESSION).applyInPandasWithState(
         _track_entry, ENTRY_DELTA, ENTRY_STATE, "append", GroupStateTimeout.NoTimeout)
     table = BatchVersionedTable(spark, result_root, BOUNCE_SCHEMA)
 

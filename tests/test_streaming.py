@@ -92,3 +92,47 @@ def test_daily_order_revenue_stream_restarts(spark, tmp_path, duck_sf001):
     got = counts.daily_order_revenue_result(spark, f"{folder}/result")
     expected = duck_sf001.execute(reference_sql("stream_daily_order_revenue")).fetchall()
     assert normalized(got.collect()) == normalized(expected)
+
+
+def test_landing_page_bounce_stream_odd_hits(spark, tmp_path):
+    """Made-up hits: a visit with most of the rows spread over many Arrow
+    batches, redelivered copies, hits without an id, a visit without an id and
+    a late hit that moves a landing page."""
+    import datetime as dt
+
+    import duckdb
+
+    from shoplens.sources.schemas import WEBSITE_PAGEVIEWS
+
+    t = dt.datetime(2014, 1, 1)
+    hot = [(i, t, 1, "/home" if i == 10 else f"/p{i % 7}") for i in range(10, 3010)]
+    rows = hot + [
+        (5000, t, 2, "/lander-1"), (5000, t, 2, "/lander-1"),
+        (5001, t, 3, "/lander-2"), (None, t, 3, "/lost"),
+        (None, t, 4, "/nothing"),
+        (5002, t, None, "/orphan"), (5003, t, None, "/orphan-2"),
+        (5004, t, 5, None),
+    ]
+    late = [(4, t, 1, "/late-entry"), (4999, t, 2, "/lander-3"), (5005, t, 4, "/now-one")]
+    folder = str(tmp_path)
+    source = f"{folder}/source"
+    spark.createDataFrame(rows, WEBSITE_PAGEVIEWS).repartition(3).write.parquet(source)
+    previous = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "250")
+    try:
+        for _ in range(2):
+            pageviews.landing_page_bounce_stream(
+                spark, source, f"{folder}/result", f"{folder}/ckpt").awaitTermination()
+            spark.createDataFrame(late, WEBSITE_PAGEVIEWS).coalesce(1).write.mode(
+                "append").parquet(source)
+            late = []
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous)
+    got = pageviews.landing_page_bounce_result(spark, f"{folder}/result")
+    con = duckdb.connect()
+    con.register("website_pageviews", spark.read.parquet(source).toPandas())
+    expected = con.execute(reference_sql("stream_landing_page_bounce")).fetchall()
+    assert normalized(got.collect()) == normalized(expected)
+    as_dict = {r["landing_page"]: (r["total_sessions"], r["total_bounces"]) for r in got.collect()}
+    assert as_dict["/late-entry"] == (1, 0)
+    assert as_dict["/lander-3"] == (1, 0)
