@@ -175,6 +175,11 @@ def ad_content_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     return conversion.ad_content_conversion(t.sessions, t.orders)
 
 
+def channel_first_touch_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return conversion.channel_first_touch_revenue(t.sessions, t.orders)
+
+
 # Session grain -----------------------------------------------------------
 
 def session_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,6 +230,11 @@ def lander_test_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.lander_test_comparison(t.pageviews, t.orders)
 
 
+def session_duration_by_landing_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return landing.session_duration_by_landing_page(t.sessions, t.pageviews)
+
+
 # Funnels -----------------------------------------------------------------
 
 def conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

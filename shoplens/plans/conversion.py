@@ -16,6 +16,7 @@ from shoplens.functions import calendar as cal
 from shoplens.functions.ratios import rounded_ratio
 from shoplens.operators.conversion import conversion_by
 from shoplens.operators.ranking import previous_value, rank_within
+from shoplens.operators.sessions import REVENUE, SESSION
 
 TS = "created_at"
 
@@ -167,3 +168,41 @@ def ad_content_conversion(sessions: DataFrame, orders: DataFrame) -> DataFrame:
                        _pct("total_orders", "total_sessions").alias("conversion_pct"))
             .orderBy("year", "quarter", "utm_source", "utm_campaign",
                      F.desc("conversion_pct")))
+
+
+FIRST_TOUCH_CHANNEL = ["utm_source", "utm_campaign", "http_referer"]
+
+
+def channel_first_touch_revenue(sessions: DataFrame, orders: DataFrame) -> DataFrame:
+    """Orders and revenue of each visitor credited to the channel (source,
+    campaign and referrer, NULL a value of its own) of that visitor's first
+    visit.
+
+    A visitor is a non-NULL ``user_id`` of the visits table; the first visit is
+    the earliest, ties broken by the smaller visit id, and visits without a time
+    come last. A visitor's orders are those carrying the same ``user_id``,
+    whichever visit they came from. Both sides are reduced to one row per
+    visitor by algebraic aggregates (``min_by`` on the visits, ``count``/``sum``
+    on the orders), which fold a visitor with a huge history on the map side,
+    and are then joined on the visitor.
+    """
+    first_key = F.struct(F.col("created_at").isNull(), "created_at", SESSION)
+    firsts = (sessions.where(F.col("user_id").isNotNull())
+              .groupBy("user_id")
+              .agg(F.min_by(F.struct(*FIRST_TOUCH_CHANNEL), first_key).alias("_first")))
+    bought = (orders.where(F.col("user_id").isNotNull()).groupBy("user_id")
+              .agg(F.count(F.lit(1)).alias("_orders"), F.sum("price_usd").alias("_revenue")))
+    visitors = firsts.join(bought, "user_id", "left").select(
+        *[F.col(f"_first.{c}").alias(c) for c in FIRST_TOUCH_CHANNEL], "_orders", "_revenue")
+    per_channel = (visitors.groupBy(*FIRST_TOUCH_CHANNEL)
+                   .agg(F.count(F.lit(1)).alias("visitors"),
+                        F.count("_orders").alias("buyers"),
+                        F.coalesce(F.sum("_orders"), F.lit(0)).cast("bigint").alias("orders"),
+                        F.coalesce(F.sum("_revenue"), F.lit(0)).cast(REVENUE)
+                        .alias("revenue_usd")))
+    return (per_channel.select(
+        *FIRST_TOUCH_CHANNEL, "visitors", "buyers", "orders", "revenue_usd",
+        rounded_ratio("buyers", "visitors", 2, factor=100).alias("buyer_pct"),
+        rounded_ratio("revenue_usd", "visitors", 2, num_scale=2, precision=22)
+        .alias("revenue_per_visitor"))
+            .orderBy(F.desc("revenue_usd"), *[F.asc_nulls_first(c) for c in FIRST_TOUCH_CHANNEL]))

@@ -150,3 +150,32 @@ def lander_test_comparison(pageviews: DataFrame, orders: DataFrame,
         _pct("converted", "sessions").alias("conversion_pct"),
         z.cast("double").alias("z_conversion"))
 
+
+
+def session_duration_by_landing_page(sessions: DataFrame, pageviews: DataFrame) -> DataFrame:
+    """Per landing page and device: visits, and the median, mean and longest
+    time on site, where a visit's time on site is the whole seconds between its
+    first and last hit time.
+
+    The first and last hit times come out of the same single per-visit aggregate
+    as the landing page. The median is exact: Spark's percentile keeps one count
+    per distinct duration, so its buffer is bounded by the longest visit in
+    seconds, not by the number of visits, and it merges partial buffers on the
+    map side. Visits whose hits carry no time count as visits but not in the
+    duration figures.
+    """
+    rolled = session_rollup(pageviews, extra_aggs=[F.min("created_at").alias("_first_at"),
+                                                   F.max("created_at").alias("_last_at")])
+    seconds = F.expr("timestampdiff(MICROSECOND, _first_at, _last_at) div 1000000")
+    visits = (rolled.select(SESSION, "landing_page", seconds.alias("_seconds"))
+              .join(sessions.select(SESSION, "device_type"), SESSION))
+    per_page = (visits.groupBy("landing_page", "device_type")
+                .agg(F.count(F.lit(1)).alias("sessions"),
+                     F.count("_seconds").alias("_timed"),
+                     F.sum("_seconds").alias("_total"),
+                     F.median("_seconds").alias("median_seconds"),
+                     F.max("_seconds").alias("max_seconds")))
+    return (per_page.select("landing_page", "device_type", "sessions", "median_seconds",
+                            rounded_ratio("_total", "_timed", 2, precision=20)
+                            .alias("avg_seconds"), "max_seconds")
+            .orderBy(F.desc("sessions"), "landing_page", "device_type"))
