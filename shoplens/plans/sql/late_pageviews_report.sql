@@ -4,7 +4,7 @@ marked AS (
   SELECT created_at,
          created_at < MAX(created_at) OVER (
            PARTITION BY website_session_id ORDER BY website_pageview_id
-           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS late
+           RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS late
   FROM hits
 ),
 daily AS (
