@@ -87,20 +87,23 @@ class DailyPageHits:
         else:
             recomputed = self.spark.createDataFrame([], EMPTY_SCHEMA)
         attempt = self._attempt_path(batch_id)
-        recomputed.write.mode("errorifexists").parquet(f"{attempt}/data")
+        (recomputed.withColumn("batch", F.lit(batch_id).cast("bigint"))
+         .write.mode("errorifexists").parquet(f"{attempt}/data"))
         commit(self.spark, attempt)
         return True
 
     def current(self) -> DataFrame:
-        """The table as of the last merged batch: per day, the latest batch's rows."""
+        """The table as of the last merged batch: per day, the latest batch's rows.
+
+        All committed batch folders are read by one scan (each row carries its
+        batch id), so the plan stays a single scan however many batches have
+        been merged.
+        """
         committed = self.merged_batches()
         if not committed:
             return self.spark.createDataFrame([], EMPTY_SCHEMA)
-        parts = [self.spark.read.parquet(folder).withColumn("batch", F.lit(batch_id))
-                 for batch_id, folder in committed.items()]
-        days = parts[0]
-        for part in parts[1:]:
-            days = days.unionByName(part)
+        days = self.spark.read.schema(f"{EMPTY_SCHEMA}, batch bigint").parquet(
+            *committed.values())
         latest = F.max("batch").over(Window.partitionBy("hit_date"))
         return (days.withColumn("_latest", latest).where(F.col("batch") == F.col("_latest"))
                 .select("hit_date", URL, "hits", "sessions", "last_hit_id"))
