@@ -14,6 +14,12 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.ui.enabled": "false",
+    # The streams keep one state entry per distinct hit (ingest) or per visit
+    # (bounce counts), which grows with the data; RocksDB holds that state on
+    # executor disk instead of the JVM heap. A checkpoint keeps the provider it
+    # was started with.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

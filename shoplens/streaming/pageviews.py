@@ -45,16 +45,17 @@ def _is_single_file(spark: SparkSession, path: str) -> bool:
 def ingest_pageviews(spark: SparkSession, source: str, sink: str, checkpoint: str, *,
                      max_files_per_trigger: int | None = None,
                      available_now: bool = True) -> StreamingQuery:
-    """Append every distinct hit to the Parquet table ``sink`` exactly once.
+    """Append every distinct row to the Parquet table ``sink`` exactly once.
 
-    Redelivered copies carry the same hit id, so duplicates are dropped on the
-    id; the ids seen so far are kept in the query's state store and restored
-    from ``checkpoint`` after a restart. The file sink commits each micro-batch
-    through its own log, so a replayed batch is never written twice.
+    A redelivered copy repeats its row exactly, so rows are de-duplicated on
+    all columns; two rows that share a hit id but differ elsewhere are both
+    kept. The rows seen so far are kept in the query's state store and
+    restored from ``checkpoint`` after a restart. The file sink commits each
+    micro-batch through its own log, so a replayed batch is never written twice.
     """
     hits = read_stream(spark, source, WEBSITE_PAGEVIEWS, "website_pageviews",
                        max_files_per_trigger)
-    writer = (hits.dropDuplicates([PAGEVIEW]).writeStream.format("parquet")
+    writer = (hits.dropDuplicates().writeStream.format("parquet")
               .option("checkpointLocation", checkpoint).outputMode("append"))
     if available_now:
         writer = writer.trigger(availableNow=True)

@@ -136,3 +136,27 @@ def test_landing_page_bounce_stream_odd_hits(spark, tmp_path):
     as_dict = {r["landing_page"]: (r["total_sessions"], r["total_bounces"]) for r in got.collect()}
     assert as_dict["/late-entry"] == (1, 0)
     assert as_dict["/lander-3"] == (1, 0)
+
+
+def test_ingest_stream_keeps_rows_sharing_an_id(spark, tmp_path):
+    """Made-up hits: exact copies arrive in later micro-batches and are
+    dropped; a row reusing an id with another URL is a distinct row and kept."""
+    import datetime as dt
+
+    from shoplens.sources.schemas import WEBSITE_PAGEVIEWS
+
+    t = dt.datetime(2014, 1, 1)
+    first = [(1, t, 10, "/home"), (2, t, 10, "/products"), (3, t, 11, None)]
+    later = [(1, t, 10, "/home"), (2, t, 10, "/cart"), (3, t, 11, None), (4, t, 12, "/home")]
+    folder = str(tmp_path)
+    source = f"{folder}/source"
+    spark.createDataFrame(first, WEBSITE_PAGEVIEWS).coalesce(1).write.parquet(source)
+    for _ in range(2):
+        pageviews.ingest_pageviews(spark, source, f"{folder}/sink",
+                                   f"{folder}/ckpt").awaitTermination()
+        if later:
+            spark.createDataFrame(later, WEBSITE_PAGEVIEWS).coalesce(1).write.mode(
+                "append").parquet(source)
+            later = []
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{folder}/sink").collect())
+    assert got == sorted(set(first) | {(2, t, 10, "/cart"), (4, t, 12, "/home")})
