@@ -13,6 +13,7 @@ from shoplens.streaming.sinks import BatchVersionedTable
 
 HOURLY_SCHEMA = "window_start timestamp_ntz, utm_source string, sessions long"
 DAILY_SCHEMA = "order_date date, orders long, revenue decimal(22,2)"
+_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
 def hourly_channel_sessions_stream(spark: SparkSession, source: str, result_root: str,
@@ -26,18 +27,19 @@ def hourly_channel_sessions_stream(spark: SparkSession, source: str, result_root
     and each hour's counter is kept in the state store until the watermark
     passes it, then dropped. Updated counters are upserted into the stored
     table after every micro-batch. Watermarks need a zoned timestamp, so the
-    wall-clock start time is read in the session time zone (UTC by default in
-    ``shoplens.session``) and turned back into wall-clock time for output.
+    wall-clock start time is taken as a UTC instant and the window start turned
+    back into wall-clock time for output; hours stay whole wall-clock hours
+    whatever the session time zone.
     """
     visits = read_stream(spark, source, WEBSITE_SESSIONS, "website_sessions",
                          max_files_per_trigger)
-    events = visits.select(F.col("created_at").cast("timestamp").alias("event_time"),
-                           "utm_source")
+    wall_micros = F.expr(f"timestampdiff(MICROSECOND, {_EPOCH}, created_at)")
+    events = visits.select(F.timestamp_micros(wall_micros).alias("event_time"), "utm_source")
     counts = (events.withWatermark("event_time", lateness)
               .groupBy(F.window("event_time", "1 hour").alias("w"), "utm_source")
               .agg(F.count(F.lit(1)).alias("sessions"))
-              .select(F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-                      "utm_source", "sessions"))
+              .select(F.expr(f"timestampadd(MICROSECOND, unix_micros(w.start), {_EPOCH})")
+                      .alias("window_start"), "utm_source", "sessions"))
     table = BatchVersionedTable(spark, result_root, HOURLY_SCHEMA)
 
     def publish(batch: DataFrame, batch_id: int) -> None:

@@ -160,3 +160,31 @@ def test_ingest_stream_keeps_rows_sharing_an_id(spark, tmp_path):
             later = []
     got = sorted(tuple(r) for r in spark.read.parquet(f"{folder}/sink").collect())
     assert got == sorted(set(first) | {(2, t, 10, "/cart"), (4, t, 12, "/home")})
+
+
+def test_hourly_sessions_stream_ignores_session_time_zone(spark, tmp_path):
+    """Made-up visits counted under a half-hour-offset session time zone still
+    fall into whole wall-clock hours."""
+    import datetime as dt
+
+    from shoplens.sources.schemas import WEBSITE_SESSIONS
+
+    def visit(sid, at, source):
+        return (sid, at, None, 0, source, None, None, "mobile", None)
+
+    t = dt.datetime(2014, 3, 9, 10, 0, 0)
+    rows = [visit(1, t + dt.timedelta(minutes=5), "a"), visit(2, t + dt.timedelta(minutes=45), "a"),
+            visit(3, t + dt.timedelta(minutes=70), "a"), visit(4, t + dt.timedelta(minutes=20), None)]
+    folder = str(tmp_path)
+    spark.createDataFrame(rows, WEBSITE_SESSIONS).coalesce(1).write.parquet(f"{folder}/source")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        counts.hourly_channel_sessions_stream(spark, f"{folder}/source", f"{folder}/result",
+                                              f"{folder}/ckpt").awaitTermination()
+        got = sorted((tuple(r) for r in
+                      counts.hourly_channel_sessions_result(spark, f"{folder}/result").collect()),
+                     key=lambda r: (r[0], r[1] or ""))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert got == [(t, None, 1), (t, "a", 2), (t + dt.timedelta(hours=1), "a", 1)]
