@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,6 +20,10 @@ PAGEVIEW = "website_pageview_id"
 SESSION = "website_session_id"
 URL = "pageview_url"
 
+# The per-batch and per-visit functions below run in Python workers; shipping
+# them by value means the workers need pandas but not this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def read_stream(spark: SparkSession, source: str, schema, name: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
