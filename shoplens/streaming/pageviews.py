@@ -5,6 +5,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -117,28 +118,34 @@ def _track_entry(key: tuple, batches: Iterator[pd.DataFrame],
         min_id, landing, multi = None, None, False
     old = (landing, 0 if multi or min_id is None else 1) if had else None
     for chunk in batches:
-        ids = pd.concat([chunk["min_id"], chunk["max_id"]]).dropna()
-        if ids.empty:
+        lows = chunk["min_id"].to_numpy()
+        valid = ~pd.isna(lows)
+        if not valid.any():
             continue
-        lowest = int(ids.min())
+        lows = lows[valid]
+        highs = chunk["max_id"].to_numpy()[valid]
+        first = int(np.argmin(lows))
+        lowest = int(lows[first])
         if not multi:
-            distinct = set(ids.astype("int64").unique().tolist())
-            if min_id is not None:
-                distinct.add(min_id)
-            multi = len(distinct) > 1
+            # More than one distinct id among this chunk's lowest and highest
+            # ids and the visit's lowest id so far.
+            multi = bool((highs != lows).any() or (lows != lows[0]).any()
+                         or (min_id is not None and int(lows[0]) != min_id))
         if min_id is None or lowest < min_id:
-            row = chunk.loc[chunk["min_id"].idxmin()]
-            landing = None if pd.isna(row["landing"]) else row["landing"]
+            url = chunk["landing"].to_numpy()[valid][first]
+            landing = None if pd.isna(url) else url
             min_id = lowest
     state.update((min_id, landing, multi))
     new = (landing, 0 if multi or min_id is None else 1)
     if old == new:
         return
-    rows = []
+    pages, visits, bounces = [new[0]], [1], [new[1]]
     if old is not None:
-        rows.append((old[0], -1, -old[1]))
-    rows.append((new[0], 1, new[1]))
-    yield pd.DataFrame(rows, columns=["landing_page", "total_sessions", "total_bounces"])
+        pages.insert(0, old[0])
+        visits.insert(0, -1)
+        bounces.insert(0, -old[1])
+    yield pd.DataFrame({"landing_page": pages, "total_sessions": visits,
+                        "total_bounces": bounces})
 
 
 def landing_page_bounce_stream(spark: SparkSession, source: str, result_root: str,
