@@ -86,6 +86,11 @@ def repeat_purchase_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.repeat_purchase_rate(_t(spark, data_dir).orders)
 
 
+def product_cross_sell(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return sales.product_cross_sell(t.orders, t.items)
+
+
 def refund_lag_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     return sales.refund_lag_by_product(t.refunds, t.items, t.products)

@@ -272,3 +272,31 @@ def refund_lag_by_product(refunds: DataFrame, items: DataFrame, products: DataFr
                     F.col("_q")[0].alias("median_lag_days"), F.col("_q")[1].alias("p90_lag_days"),
                     "max_lag_days")
             .orderBy("product_id", "year", "quarter"))
+
+
+def product_cross_sell(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Per quarter of the order, primary product and product sold beside it:
+    orders of that primary product, those that also carried the other product
+    on a non-primary line, and that share as a percentage.
+
+    Each order contributes one pair per distinct cross-sold product, so the
+    work grows with the order lines, never with pairs inside a group. Lines of
+    orders missing from ``orders`` are ignored; a product on several extra
+    lines of one order counts once.
+    """
+    ts = F.col("created_at")
+    per_order = orders.select("order_id", "primary_product_id",
+                              cal.year(ts).alias("year"), cal.quarter(ts).alias("quarter"))
+    key = ["year", "quarter", "primary_product_id"]
+    primary = per_order.groupBy(*key).agg(F.count(F.lit(1)).alias("primary_orders"))
+    extras = (items.where(F.col("is_primary_item") == 0)
+              .select("order_id", F.col("product_id").alias("cross_sell_product_id"))
+              .distinct())
+    pairs = (extras.join(per_order, "order_id")
+             .groupBy(*key, "cross_sell_product_id")
+             .agg(F.count(F.lit(1)).alias("cross_sell_orders")))
+    return (pairs.join(primary, key)
+            .select(*key, "cross_sell_product_id", "primary_orders", "cross_sell_orders",
+                    rounded_ratio("cross_sell_orders", "primary_orders", 2, factor=100)
+                    .alias("attach_rate_pct"))
+            .orderBy(*key, "cross_sell_product_id"))
