@@ -111,6 +111,10 @@ def top_channel_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.top_channel_frequency(_t(spark, data_dir).sessions)
 
 
+def hourly_weekday_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.hourly_weekday_sessions(_t(spark, data_dir).sessions)
+
+
 def session_share_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.session_share_by_device(_t(spark, data_dir).sessions)
 

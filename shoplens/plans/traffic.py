@@ -101,3 +101,32 @@ def channel_mix_by_quarter(sessions: DataFrame) -> DataFrame:
                               rounded_ratio("sessions", "_quarter_total", 2, factor=100)
                               .alias("share_pct"))
             .orderBy("year", "quarter", F.desc("sessions")))
+
+
+def hourly_weekday_sessions(sessions: DataFrame) -> DataFrame:
+    """Average visits per weekday (ISO, 1 = Monday) and hour of day (0-23).
+
+    The average divides the visits in a weekday and hour by the number of
+    calendar days of that weekday between the first and the last visit, so
+    days without any visit count as zero. All 7 x 24 slots are returned. Visits
+    without a creation time have no slot and are left out. The day grid is
+    built from one row of date bounds, so it grows with the days spanned, not
+    with the visits.
+    """
+    ts = F.col("created_at")
+    counts = (sessions.where(ts.isNotNull())
+              .groupBy((F.weekday(ts) + 1).alias("weekday"), F.hour(ts).alias("hour"))
+              .agg(F.count(F.lit(1)).alias("sessions")))
+    bounds = sessions.agg(F.min(F.to_date(ts)).alias("first_day"),
+                          F.max(F.to_date(ts)).alias("last_day"))
+    days = (bounds.where(F.col("first_day").isNotNull())
+            .select(F.explode(F.sequence("first_day", "last_day")).alias("day"))
+            .groupBy((F.weekday("day") + 1).alias("weekday"))
+            .agg(F.count(F.lit(1)).cast("int").alias("days")))
+    grid = days.select("weekday", "days",
+                       F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
+    joined = grid.join(counts, ["weekday", "hour"], "left").withColumn(
+        "sessions", F.coalesce(F.col("sessions"), F.lit(0).cast("bigint")))
+    return (joined.select(F.col("weekday").cast("int"), F.col("hour").cast("int"), "days",
+                          "sessions", rounded_ratio("sessions", "days", 2).alias("avg_sessions"))
+            .orderBy("weekday", "hour"))
