@@ -47,3 +47,16 @@ def test_sequence_shuffles_hits_once_by_visit_and_block(spark):
     assert "REPARTITION_BY_COL" in text
     assert text.count("hashpartitioning(website_session_id") >= 1
     assert "Window" in text
+
+
+def test_cross_sell_reads_only_extra_lines_and_pairs_by_key(spark):
+    text = plan_text(jobs.product_cross_sell(spark, scale_dir("sf0.001")))
+    assert "EqualTo(is_primary_item,0)" in text
+    assert "ReadSchema: struct<order_id:bigint,product_id:bigint,is_primary_item:int>" in text
+    assert "NestedLoop" not in text and "Cartesian" not in text
+
+
+def test_hourly_slots_grid_comes_from_date_bounds(spark):
+    text = plan_text(jobs.hourly_weekday_sessions(spark, scale_dir("sf0.001")))
+    assert "NestedLoop" not in text and "Cartesian" not in text
+    assert "ReadSchema: struct<created_at:timestamp_ntz>" in text
