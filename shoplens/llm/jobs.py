@@ -10,7 +10,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import exact_dedup, mixing, packing, sharding
+from shoplens.llm import (
+    exact_dedup, languages, mixing, packing, quality, sharding, toxicity, warc)
+from shoplens.llm.tables import scratch_path
 from shoplens.sources.tables import table_path
 
 SHARDS = 16
@@ -55,3 +57,43 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
                                       seed=11)
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard",
                          "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def _remainder(n: int):
+    """Remainder by ``n`` of the checksum of a document's id; it deals rows into folds."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % n
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from three quarters of them."""
+    docs = _table(spark, data_dir, "documents").withColumn("held_out", _remainder(4) == 2)
+    model = languages.train(docs.where("NOT held_out"))
+    return languages.detect(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from two thirds of the labelled ones."""
+    docs = _table(spark, data_dir, "documents").withColumn("held_out", _remainder(3) == 1)
+    labels = _table(spark, data_dir, "labels").select("doc_id", "toxic")
+    model = toxicity.train(docs.where("NOT held_out").join(labels, "doc_id"))
+    return toxicity.scored(docs, model).select(
+        "doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule counts of every document and whether it is good enough to keep."""
+    rows = quality.judged(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+    return rows.select("doc_id", *quality.RULES, "base_failed", "kept")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as web archives and list the captures read back from them."""
+    captures = warc.archived_captures(_table(spark, data_dir, "pages"),
+                                      scratch_path(spark, "warc"), date="2025-01-01T00:00:00Z")
+    field = F.from_json("metadata.fields", "map<string,string>")
+    page = {name: F.when(field[name] != "", field[name]).cast("long")
+            for name in ("page-id", "refers-to-page-id")}
+    return captures.select(
+        page["page-id"].alias("page_id"), F.col("response.payload_bytes").alias("payload_bytes"),
+        F.substring_index("response.payload_digest", ":", -1).alias("payload_digest"),
+        F.col("response.type").alias("record_type"), page["refers-to-page-id"].alias("refers_to"))
