@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm import (
-    exact_dedup, languages, mixing, packing, quality, sharding, toxicity, warc)
+    exact_dedup, language_model, languages, mixing, packing, quality, sharding, toxicity, warc)
 from shoplens.llm.tables import scratch_path
 from shoplens.sources.tables import table_path
 
@@ -97,3 +97,11 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         page["page-id"].alias("page_id"), F.col("response.payload_bytes").alias("payload_bytes"),
         F.substring_index("response.payload_digest", ":", -1).alias("payload_digest"),
         F.col("response.type").alias("record_type"), page["refers-to-page-id"].alias("refers_to"))
+
+
+def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under a model of six sevenths of them."""
+    docs = _table(spark, data_dir, "documents").withColumn("train", _remainder(7) != 2)
+    return language_model.scored(docs).select(
+        "doc_id", (~F.col("train")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+        "base_score", "score")

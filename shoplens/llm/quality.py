@@ -21,15 +21,14 @@ from shoplens.llm.words import ByteSums, utf8, window_hashes, word_bounds
 
 WINDOW = 8
 RULES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-EXTRA = ["n_lines", "n_capitals", "n_digits", "n_marks", "n_bars"]
+EXTRA = ["n_capitals", "n_marks", "n_bars"]
 BINS = 2000
 
 _CLASS = np.zeros(256, dtype=np.uint8)
 _CLASS[[ord(c) for c in "#*$%&<>"]] = 1
 _CLASS[ord("|")] = 2
 _CLASS[65:91] = 3
-_CLASS[48:58] = 4
-_CLASS[[ord(c) for c in "!?"]] = 5
+_CLASS[[ord(c) for c in "!?"]] = 4
 
 
 def repeated_words(words: np.ndarray) -> int:
@@ -50,29 +49,29 @@ def rule_counts(text: str | None) -> tuple[int, ...]:
     text = text or ""
     data = utf8(text)
     starts, ends = word_bounds(data)
-    classes = np.bincount(_CLASS[data], minlength=6)
+    classes = np.bincount(_CLASS[data], minlength=5)
     seen: set[str] = set()
-    lines = repeats = 0
+    repeats = 0
     for line in text.split("\n"):
         if line.strip(" \t\x0b\x0c\r"):
-            lines += 1
             repeats += line in seen
             seen.add(line)
     spaces = len(data) - int((ends - starts).sum())
     words = ByteSums(data).hashes(starts, ends)
     return (len(starts), len(text) - spaces, int(classes[1] + classes[2]), repeats,
-            repeated_words(words), lines, *(int(classes[i]) for i in (3, 4, 5, 2)))
+            repeated_words(words), *(int(classes[i]) for i in (3, 4, 2)))
 
 
 def shares(counts: pd.DataFrame) -> np.ndarray:
-    """Counts made comparable between documents of different lengths."""
+    """Counts made comparable between documents of different lengths.
+
+    Repeats are left to the base rules: harmless ones are rare, so the forest would take
+    them for the clearest anomalies.
+    """
     words, chars = np.maximum(counts["n_words"], 1), np.maximum(counts["word_chars"], 1)
     return np.stack([
-        counts["word_chars"] / words, counts["n_symbols"] / chars,
-        counts["n_dup_lines"] / np.maximum(counts["n_lines"], 1),
-        counts["n_repeat_words"] / words, counts["n_capitals"] / chars,
-        counts["n_digits"] / chars, counts["n_marks"] / chars, counts["n_bars"] / chars,
-    ], axis=1).astype("float64")
+        counts["word_chars"] / words, counts["n_symbols"] / chars, counts["n_capitals"] / chars,
+        counts["n_marks"] / chars, counts["n_bars"] / chars], axis=1).astype("float64")
 
 
 @dataclass
