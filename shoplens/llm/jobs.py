@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm import (
-    exact_dedup, language_model, languages, mixing, packing, quality, sharding, toxicity, warc)
+    exact_dedup, jaccard_join, language_model, languages, mixing, packing, quality, sharding,
+    toxicity, warc)
 from shoplens.llm.tables import scratch_path
 from shoplens.sources.tables import table_path
 
@@ -105,3 +106,9 @@ def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     return language_model.scored(docs).select(
         "doc_id", (~F.col("train")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
         "base_score", "score")
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share 85 percent of their four-word sequences."""
+    rows = jaccard_join.near_duplicates(_table(spark, data_dir, "documents"), words=4, percent=85)
+    return rows.select("doc_id", "n_shingles", "component_id")
