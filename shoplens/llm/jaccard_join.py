@@ -18,7 +18,7 @@ from math import ceil, exp, sqrt
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.components import components
@@ -27,7 +27,8 @@ from shoplens.llm.words import mix, utf8, window_hashes, word_hashes
 
 GROWTH = 1.38
 FALSE_MATCH_COST = 60.0
-SETS = "doc_id long, row_key long, size long, node long, entries array<long>"
+SKETCH_BITS = 512
+SETS = "doc_id long, row_key long, size long, node long, sketch array<long>, entries array<long>"
 
 
 @dataclass(frozen=True)
@@ -154,8 +155,28 @@ def _node(hashes: np.ndarray) -> int:
     return int(mix(folded[:1] ^ mix(folded[1:])).view("int64")[0])
 
 
+def _sketch(hashes: np.ndarray) -> np.ndarray:
+    """Whether each of 512 buckets holds an odd number of the hashes, as bits of 8 integers."""
+    counts = np.bincount((hashes & np.uint64(SKETCH_BITS - 1)).astype("int64"),
+                         minlength=SKETCH_BITS)
+    return np.packbits((counts & 1).astype("uint8")).view("int64")
+
+
+def _may_be_similar(one: str, two: str, percent: int) -> Column:
+    """False only where the sizes or sketches of two sets rule the similarity out.
+
+    Each element that only one of the sets has changes one bit, so two sets differ in at
+    least as many elements as their sketches in bits.
+    """
+    sizes = [F.col(f"{name}.size") for name in (one, two)]
+    bits = sum(F.bit_count(F.col(f"{one}.sketch")[i].bitwiseXOR(F.col(f"{two}.sketch")[i]))
+               for i in range(SKETCH_BITS // 64))
+    return ((100 * F.least(*sizes) >= percent * F.greatest(*sizes))
+            & ((100 + percent) * bits <= (100 - percent) * (sizes[0] + sizes[1])))
+
+
 def set_table(docs: DataFrame, *, words: int, percent: int) -> DataFrame:
-    """Size, name and index entries of every document's set.
+    """Size, name, sketch and index entries of every document's set.
 
     Entries are given once per set and task, so that a text copied a million times adds
     no more than one row per task to an entry.
@@ -168,12 +189,13 @@ def set_table(docs: DataFrame, *, words: int, percent: int) -> DataFrame:
             for text in batch["text"]:
                 hashes = shingles(text, words)
                 node = _node(hashes) if len(hashes) else None
-                entries = None
+                sketch = entries = None
                 if node is not None and node not in seen:
                     seen.add(node)
+                    sketch = _sketch(hashes)
                     entries = sets.entries(hashes).view("int64")
-                out.append((len(hashes), node, entries))
-            found = pd.DataFrame(out, columns=["size", "node", "entries"])
+                out.append((len(hashes), node, sketch, entries))
+            found = pd.DataFrame(out, columns=["size", "node", "sketch", "entries"])
             found["node"] = found["node"].astype("Int64")
             found.insert(0, "row_key", batch["row_key"].array)
             found.insert(0, "doc_id", batch["doc_id"].array)
@@ -216,36 +238,38 @@ def near_duplicates(docs: DataFrame, *, words: int = 5, percent: int = 80) -> Da
 
     Sets that share an index entry are first compared with the entry's smallest one only.
     What this links needs no comparison among itself, so of the other pairs only those
-    between different groups are compared.
+    between different groups are compared, and only where sizes and sketches allow it.
     """
     sets = staged(set_table(docs, words=words, percent=percent), "sets")
-    entry = Window.partitionBy("entry").orderBy("node")
-    first = F.first(F.struct("node", "size")).over(entry)
-    fits = 100 * F.least("size", "first.size") >= percent * F.greatest("size", "first.size")
+    # Rows of an entry after its first; where the node is the same, a task repeated the set.
+    first = F.first("node").over(Window.partitionBy("entry").orderBy("node"))
     shared = staged(
-        sets.select(F.explode("entries").alias("entry"), "node", "size")
-        .withColumn("first", first).where("node <> first.node")
-        .select("entry", "node", "size", F.col("first.node").alias("first"), fits.alias("fits"))
-        .distinct(), "shared-entries")
+        sets.select(F.explode("entries").alias("entry"), "node").withColumn("first", first)
+        .where("node <> first").distinct(), "shared-entries")
     wanted = shared.select("node").union(shared.select("first")).distinct()
-    keys = (sets.join(wanted, "node").groupBy("node").agg(F.min("row_key").alias("row_key")))
+    known = staged(sets.where("sketch IS NOT NULL").join(wanted, "node").groupBy("node")
+                   .agg(F.min("row_key").alias("row_key"),
+                        F.first(F.struct("size", "sketch")).alias("set")), "known-sets")
     source = docs.select(F.xxhash64(F.col("doc_id").cast("long"), "text").alias("row_key"), "text")
-    texts = staged(source.join(keys, "row_key").dropDuplicates(["node"]).select("node", "text"),
-                   "compared-texts")
-    tried = shared.where("fits").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
+    texts = staged(source.join(known.select("node", "row_key"), "row_key")
+                   .dropDuplicates(["node"]).select("node", "text"), "compared-texts")
+    tried = (shared.select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
+             .join(known.select(F.col("node").alias("a"), F.col("set").alias("set_a")), "a")
+             .join(known.select(F.col("node").alias("b"), F.col("set").alias("set_b")), "b")
+             .where(_may_be_similar("set_a", "set_b", percent)).select("a", "b"))
     links = staged(_similar(tried, texts, words=words, percent=percent), "similar")
     groups = staged(components(links), "groups")
     # Members of an entry by the group they are in so far; one group needs nothing more.
     member = (shared.join(groups, "node", "left")
-              .select("entry", "node", "size", F.coalesce("component", "node").alias("group")))
+              .select("entry", "node", F.coalesce("component", "node").alias("group")))
     split = (member.groupBy("entry").agg(F.min("group").alias("low"), F.max("group").alias("high"))
              .where("low <> high").select("entry"))
-    member = staged(member.join(split, "entry"), "split-entries")
-    other = member.select("entry", *[F.col(c).alias(f"other_{c}") for c in ("node", "size", "group")])
+    member = staged(member.join(split, "entry").join(known.select("node", "set"), "node"),
+                    "split-entries")
+    other = member.select("entry", *[F.col(c).alias(f"other_{c}") for c in ("node", "set", "group")])
     apart = (member.join(other, "entry")
              .where((F.col("node") < F.col("other_node")) & (F.col("group") != F.col("other_group"))
-                    & (100 * F.least("size", "other_size")
-                       >= percent * F.greatest("size", "other_size")))
+                    & _may_be_similar("set", "other_set", percent))
              .select(F.col("node").alias("a"), F.col("other_node").alias("b")).distinct())
     more = _similar(apart, texts, words=words, percent=percent)
     groups = staged(components(links.union(more)), "groups")
