@@ -7,13 +7,13 @@ languages votes for one of the two.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +33,7 @@ FAMILIES = {
 UNKNOWN = "und"
 DIMS = 2048
 PIECES = (30, 200)
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 
 # A-Z become a-z; other letters stay; ASCII bytes that are no letters become spaces.
 _FOLD = np.arange(256, dtype=np.uint32)

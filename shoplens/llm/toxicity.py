@@ -138,22 +138,18 @@ def train(labelled: DataFrame, *, per_label: int = 4000, penalty: float = 1.0,
             slope[1:] += before.back(moved) - after.back(moved)
         return slope
 
-    # The largest squared row length bounds the curvature of both terms.
-    longest = 1 + max(np.bincount(x.row, minlength=1).max(), 1)
-    steepest = _curvature(gradient, len(known) + 1, longest)
+    steepest = _curvature(gradient, len(known) + 1)
     w = minimise(gradient, np.zeros(len(known) + 1), steepest=steepest, steps=400)
     return ToxicityModel(known, w[1:], float(w[0]))
 
 
-def _curvature(gradient, n: int, most: float) -> float:
+def _curvature(gradient, n: int) -> float:
     """An upper estimate of the largest curvature at the origin, where it is greatest."""
     at_start, v = gradient(np.zeros(n)), np.random.default_rng(1).standard_normal(n)
-    size = most
     for _ in range(30):
         v /= np.linalg.norm(v)
         v = (gradient(1e-4 * v) - at_start) / 1e-4
-        size = np.linalg.norm(v)
-    return float(min(most, 1.5 * size))
+    return float(1.5 * np.linalg.norm(v))
 
 
 def scored(docs: DataFrame, model: ToxicityModel) -> DataFrame:
