@@ -28,6 +28,8 @@ from shoplens.llm.words import mix, utf8, window_hashes, word_hashes
 GROWTH = 1.38
 FALSE_MATCH_COST = 60.0
 SKETCH_BITS = 512
+PARTNERS = 4
+FEW_PAIRS = 4
 SETS = "doc_id long, row_key long, size long, node long, sketch array<long>, entries array<long>"
 
 
@@ -226,6 +228,49 @@ def _similar(pairs: DataFrame, texts: DataFrame, *, words: int, percent: int) ->
     return pairs.join(one, "a").join(two, "b").mapInPandas(compare, "a long, b long")
 
 
+def _promising(pairs: DataFrame, known: DataFrame, percent: int) -> DataFrame:
+    """The distinct pairs (a, b) that sizes and sketches do not rule out."""
+    return (pairs.distinct()
+            .join(known.select(F.col("node").alias("a"), F.col("set").alias("set_a")), "a")
+            .join(known.select(F.col("node").alias("b"), F.col("set").alias("set_b")), "b")
+            .where(_may_be_similar("set_a", "set_b", percent)).select("a", "b"))
+
+
+def _undecided(member: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members (entry, node, group) of the entries whose nodes are in several groups so far."""
+    member = (member.select("entry", "node").join(groups, "node", "left")
+              .select("entry", "node", F.coalesce("component", "node").alias("group")))
+    split = (member.groupBy("entry").agg(F.min("group").alias("low"), F.max("group").alias("high"))
+             .where("low <> high").select("entry"))
+    return member.join(split, "entry")
+
+
+def _pairs_per_member(member: DataFrame) -> float:
+    """Pairs between different groups that the entries hold, per member of an entry."""
+    sizes = member.groupBy("entry", "group").agg(F.count(F.lit(1)).cast("double").alias("n"))
+    entries = sizes.groupBy("entry").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("own"))
+    rows, pairs = entries.agg(F.sum("n"), F.sum(F.col("n") * F.col("n") - F.col("own")) / 2).first()
+    return pairs / rows if rows else 0.0
+
+
+def _partners(member: DataFrame, turn: int, percent: int) -> DataFrame:
+    """For each node up to ``PARTNERS`` likely links (a, b) to nodes of other groups.
+
+    Every entry offers ``PARTNERS`` of its nodes, chosen by a seeded hash. Of those that all
+    its entries offer, a node takes some that sizes and sketches do not rule out.
+    """
+    columns = [f"by_{turn * PARTNERS + i}" for i in range(PARTNERS)]
+    offered = member.groupBy("entry").agg(*[
+        F.min_by(F.struct("node", "group", "set"), F.xxhash64(F.lit(name), "entry", "node"))
+        .alias(name) for name in columns])
+    likely = [F.when((F.col(f"{name}.group") != F.col("group"))
+                     & _may_be_similar("set", f"{name}.set", percent), F.col(f"{name}.node"))
+              for name in columns]
+    taken = (member.join(offered, "entry").groupBy("node").agg(F.array(*map(F.min, likely)).alias("others"))
+             .select("node", F.explode("others").alias("other")).where("other IS NOT NULL"))
+    return taken.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, *, words: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents linked by similar word sequences.
 
@@ -236,9 +281,10 @@ def near_duplicates(docs: DataFrame, *, words: int = 5, percent: int = 80) -> Da
     row with the smallest doc_id). Texts without words are linked with nothing; a null doc_id
     counts only where a group has no other.
 
-    Sets that share an index entry are first compared with the entry's smallest one only.
-    What this links needs no comparison among itself, so of the other pairs only those
-    between different groups are compared, and only where sizes and sketches allow it.
+    Sets that share an index entry are first compared with the entry's smallest one only,
+    then, while that merges most groups of crowded entries, with a few partners each. What
+    this links needs no comparison among itself. In the end every pair of sets that share
+    an entry is in one group, was compared, or is ruled out by sizes and sketches.
     """
     sets = staged(set_table(docs, words=words, percent=percent), "sets")
     # Rows of an entry after its first; where the node is the same, a task repeated the set.
@@ -253,26 +299,33 @@ def near_duplicates(docs: DataFrame, *, words: int = 5, percent: int = 80) -> Da
     source = docs.select(F.xxhash64(F.col("doc_id").cast("long"), "text").alias("row_key"), "text")
     texts = staged(source.join(known.select("node", "row_key"), "row_key")
                    .dropDuplicates(["node"]).select("node", "text"), "compared-texts")
-    tried = (shared.select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
-             .join(known.select(F.col("node").alias("a"), F.col("set").alias("set_a")), "a")
-             .join(known.select(F.col("node").alias("b"), F.col("set").alias("set_b")), "b")
-             .where(_may_be_similar("set_a", "set_b", percent)).select("a", "b"))
-    links = staged(_similar(tried, texts, words=words, percent=percent), "similar")
-    groups = staged(components(links), "groups")
-    # Members of an entry by the group they are in so far; one group needs nothing more.
-    member = (shared.join(groups, "node", "left")
-              .select("entry", "node", F.coalesce("component", "node").alias("group")))
-    split = (member.groupBy("entry").agg(F.min("group").alias("low"), F.max("group").alias("high"))
-             .where("low <> high").select("entry"))
-    member = staged(member.join(split, "entry").join(known.select("node", "set"), "node"),
-                    "split-entries")
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        return staged(_similar(pairs, texts, words=words, percent=percent), "similar")
+
+    def undecided(member: DataFrame) -> DataFrame:
+        return staged(_undecided(member, groups).join(known.select("node", "set"), "node"), "undecided")
+
+    tried = shared.select(F.col("first").alias("a"), F.col("node").alias("b"))
+    groups = staged(components(linked(_promising(tried, known, percent))), "groups")
+    stars = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    member, turn, before = undecided(shared), 0, float("inf")
+    # Another turn pays while it leaves less than half of the pairs.
+    while FEW_PAIRS < (now := _pairs_per_member(member)) < before / 2:
+        groups = staged(components(stars.union(linked(_partners(member, turn, percent)))), "groups")
+        stars = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        member, turn, before = undecided(member), turn + 1, now
+    # Both sides of a pair cannot be in an entry's largest group, so one side leaves it out.
+    largest = (member.groupBy("entry", "group").count().groupBy("entry")
+               .agg(F.max_by("group", F.struct("count", "group")).alias("largest")))
+    outside = member.join(largest, "entry").where("group <> largest").drop("largest")
     other = member.select("entry", *[F.col(c).alias(f"other_{c}") for c in ("node", "set", "group")])
-    apart = (member.join(other, "entry")
-             .where((F.col("node") < F.col("other_node")) & (F.col("group") != F.col("other_group"))
-                    & _may_be_similar("set", "other_set", percent))
-             .select(F.col("node").alias("a"), F.col("other_node").alias("b")).distinct())
+    apart = (outside.join(other, "entry")
+             .where((F.col("group") != F.col("other_group")) & _may_be_similar("set", "other_set", percent))
+             .select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b"))
+             .distinct())
     more = _similar(apart, texts, words=words, percent=percent)
-    groups = staged(components(links.union(more)), "groups")
+    groups = staged(components(stars.union(more)), "groups")
     rows = (sets.select("doc_id", "row_key", "size", "node").join(groups, "node", "left")
             .withColumn("group", F.coalesce("component", "node")))
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
