@@ -17,9 +17,9 @@ from shoplens.plans import (approx, conversion, facts, forecast, funnel, landing
                             quality, sales, traffic)
 from shoplens.plans.merge import DailyPageHits
 from shoplens.plans.refresh import refresh_report_tables as _refresh
-from shoplens.session import checkpoint_dir, output_dir
+from shoplens.session import DEFAULT_CONF, STATE_STORE, checkpoint_dir, output_dir
 from shoplens.sources.ingest import ingest_shop_tables as _ingest
-from shoplens.sources.store import input_fingerprint, read_stored, store_table
+from shoplens.sources.store import input_fingerprint, read_stored, source_name, store_table
 from shoplens.sources.tables import ShopTables, table_path
 from shoplens.streaming import counts as stream_counts
 from shoplens.streaming import pageviews as stream_pageviews
@@ -325,10 +325,12 @@ def quarantine_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     originals = {"website_pageviews": t.pageviews, "shop_orders": t.orders,
                  "order_items": t.items, "order_item_refunds": t.refunds}
     for name, rows in failing.items():
-        store_table(rows, f"{root}/failed", name, version)
-        store_table(quality.passed_rows(name, originals[name], rows), f"{root}/passed", name,
-                    version)
-    listing = quality.quarantine_orphans(*inputs)
+        store_table(rows, f"{root}/failed", name, version, publish=False)
+        # The stored rows spare later steps the joins that found them.
+        failing[name] = read_stored(spark, f"{root}/failed", name, version)
+        store_table(quality.passed_rows(name, originals[name], failing[name]), f"{root}/passed",
+                    name, version, publish=False)
+    listing = quality.listed_faults(failing)
     store_table(listing, root, "quarantine_orphans", version)
     return read_stored(spark, root, "quarantine_orphans", version)
 
@@ -378,34 +380,38 @@ def refresh_report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_daily_page_hits(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
-    """Merge the hits in ``batches`` consecutive id ranges, then return the table.
+    """Merge the hits that arrived since the last merged batch, then return the table.
 
-    The store is keyed by the fingerprint of the input, so a rerun on the same
-    input resumes after the last merged batch instead of starting over.
+    The store belongs to the source folder. Hits come in order of their id, so a restart
+    or a later run goes on after the highest merged id, in ``batches`` new id ranges.
     """
     source = table_path(data_dir, "website_pageviews")
-    root = f"{output_dir(spark)}/daily_page_hits/{input_fingerprint(spark, [source])}"
+    store = DailyPageHits(spark, f"{output_dir(spark)}/daily_page_hits/{source_name(source)}")
+    merged = store.highest_merged_id()
     hits = _t(spark, data_dir).pageviews
-    cuts = hits.approxQuantile("website_pageview_id",
-                               [i / batches for i in range(1, batches)], 0.001)
-    bounds = [None, *cuts, None]
-    store = DailyPageHits(spark, root)
-    for batch_id in range(batches):
-        low, high = bounds[batch_id], bounds[batch_id + 1]
+    if merged is not None:
+        hits = hits.where(F.col("website_pageview_id") > merged)
+    cuts = sorted(set(hits.approxQuantile("website_pageview_id",
+                                          [i / batches for i in range(1, batches + 1)], 0.001)))
+    number = max(store.merged_batches(), default=-1) + 1
+    for low, high in zip([None, *cuts[:-1]], [*cuts[:-1], None] if cuts else []):
         part = hits
         if low is not None:
             part = part.where(F.col("website_pageview_id") > low)
         if high is not None:
             part = part.where(F.col("website_pageview_id") <= high)
-        store.merge(part, batch_id)
+        store.merge(part, number)
+        number += 1
     return store.current()
 
 
 # Streams -----------------------------------------------------------------
 
 def _stream_root(spark: SparkSession, data_dir: str, name: str, table: str) -> str:
-    source = table_path(data_dir, table)
-    return f"{output_dir(spark)}/streams/{name}/{input_fingerprint(spark, [source])}"
+    """Where a stream keeps its checkpoint and result: one place per source, so that a later
+    run reads only the files that arrived since. Its state is held on disk."""
+    spark.conf.set(STATE_STORE, DEFAULT_CONF[STATE_STORE])
+    return f"{output_dir(spark)}/streams/{name}/{source_name(table_path(data_dir, table))}"
 
 
 def stream_ingest_pageviews(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,6 +54,10 @@ class DailyPageHits:
             merged[int(folder.split("batch=")[1].split("/")[0])] = f"{folder}/data"
         return merged
 
+    def highest_merged_id(self) -> int | None:
+        """The largest hit id of all merged batches; None before the first hit."""
+        return self.current().agg(F.max("last_hit_id")).first()[0]
+
     def _ledger(self) -> DataFrame | None:
         try:
             return self.spark.read.parquet(self.ledger_path)

@@ -148,7 +148,12 @@ def quarantine_orphans(sessions: DataFrame, pageviews: DataFrame, orders: DataFr
                        items: DataFrame, refunds: DataFrame, products: DataFrame) -> DataFrame:
     """One row per (table_name, record_id, reason) of a record that breaks a
     reference or lacks a page path."""
-    failing = quarantine_candidates(sessions, pageviews, orders, items, refunds, products)
+    return listed_faults(
+        quarantine_candidates(sessions, pageviews, orders, items, refunds, products))
+
+
+def listed_faults(failing: dict[str, DataFrame]) -> DataFrame:
+    """The failing rows of all tables as (table_name, record_id, reason)."""
     parts = [frame.select(F.lit(name).alias("table_name"),
                           F.col(_RECORD_ID[name]).alias("record_id"), "reason")
              for name, frame in failing.items()]

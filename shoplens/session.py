@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 # Settings every shoplens job relies on. Adaptive execution re-plans joins and
 # shuffle sizes from runtime statistics (turning a small side into a broadcast
 # only after measuring it) and splits skewed join partitions.
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -18,7 +19,7 @@ DEFAULT_CONF = {
     # (bounce counts), which grows with the data; RocksDB holds that state on
     # executor disk instead of the JVM heap. A checkpoint keeps the provider it
     # was started with.
-    "spark.sql.streaming.stateStore.providerClass":
+    STATE_STORE:
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 

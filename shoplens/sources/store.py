@@ -29,6 +29,11 @@ def new_version() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("v%Y%m%dT%H%M%S%fZ")
 
 
+def source_name(path: str) -> str:
+    """A folder name for what is kept about the source at ``path``, whatever files arrive there."""
+    return uuid.uuid5(uuid.NAMESPACE_URL, path.rstrip("/")).hex
+
+
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """A fingerprint of the files under ``paths``: names, sizes and modification times.
 
@@ -85,8 +90,9 @@ def publish_view(spark: SparkSession, name: str, path: str) -> None:
 
 
 def store_table(df: DataFrame, root: str, name: str, version: str | None = None, *,
-                partition_by: list[str] | None = None, reuse: bool = True) -> str:
-    """Write ``df`` as a new attempt of ``name``/``version`` and publish it.
+                partition_by: list[str] | None = None, reuse: bool = True,
+                publish: bool = True) -> str:
+    """Write ``df`` as a new attempt of ``name``/``version``, by default with a view of that name.
 
     With ``reuse`` a complete attempt of the same version is kept instead of
     writing again. Returns the folder readers now see.
@@ -102,7 +108,8 @@ def store_table(df: DataFrame, root: str, name: str, version: str | None = None,
         writer.parquet(f"{attempt}/data")
         commit(spark, attempt)
         done = f"{attempt}/data"
-    publish_view(spark, name, done)
+    if publish:
+        publish_view(spark, name, done)
     return done
 
 

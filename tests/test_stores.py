@@ -90,3 +90,50 @@ def test_merge_batches_equal_full_recompute(spark, tmp_path, duck_sf001):
     expected = duck_sf001.execute(reference_sql("merge_daily_page_hits")).fetchall()
     assert normalized(merged.current().collect()) == normalized(expected)
     assert WEBSITE_PAGEVIEWS is not None
+
+
+def test_merge_job_resumes_and_takes_new_hits(spark, tmp_path, monkeypatch):
+    data = tmp_path / "shop"
+    source = str(data / "website_pageviews.parquet")
+    hits = read_table(spark, scale_dir("sf0.001"), "website_pageviews")
+    middle = hits.approxQuantile("website_pageview_id", [0.5], 0.01)[0]
+    hits.where(F.col("website_pageview_id") <= middle).write.parquet(source)
+    spark.conf.set("shoplens.output.dir", str(tmp_path / "out"))
+    real_merge, calls = DailyPageHits.merge, []
+
+    def stop_after_two(self, batch, number):
+        if len(calls) == 2:
+            raise RuntimeError("stopped")
+        calls.append(number)
+        return real_merge(self, batch, number)
+
+    try:
+        monkeypatch.setattr(DailyPageHits, "merge", stop_after_two)
+        with pytest.raises(RuntimeError):
+            jobs.merge_daily_page_hits(spark, str(data), batches=8)
+        monkeypatch.setattr(DailyPageHits, "merge", real_merge)
+        jobs.merge_daily_page_hits(spark, str(data), batches=3)
+        hits.where(F.col("website_pageview_id") > middle).write.mode("append").parquet(source)
+        got = jobs.merge_daily_page_hits(spark, str(data), batches=2).collect()
+    finally:
+        spark.conf.unset("shoplens.output.dir")
+    expected = (hits.distinct().groupBy(F.to_date("created_at").alias("hit_date"), "pageview_url")
+                .agg(F.count(F.lit(1)), F.count_distinct("website_session_id"),
+                     F.max("website_pageview_id")))
+    assert normalized(got) == normalized(expected.collect())
+
+
+def test_quarantine_leaves_other_views_alone(spark, tmp_path):
+    spark.conf.set("shoplens.output.dir", str(tmp_path / "out"))
+    try:
+        spark.range(3).createOrReplaceTempView("order_item_refunds")
+        listing = jobs.quarantine_orphans(spark, scale_dir("sf0.01"))
+        assert spark.table("order_item_refunds").columns == ["id"]
+        failed = store.read_stored(spark, str(tmp_path / "out/quarantine/failed"), "order_item_refunds")
+        passed = store.read_stored(spark, str(tmp_path / "out/quarantine/passed"), "order_item_refunds")
+    finally:
+        spark.conf.unset("shoplens.output.dir")
+        spark.catalog.dropTempView("order_item_refunds")
+    ids = listing.where("table_name = 'order_item_refunds'").select("record_id").distinct()
+    assert ids.count() == failed.select("order_item_refund_id").distinct().count() > 0
+    assert passed.join(ids, F.col("record_id") == F.col("order_item_refund_id")).isEmpty()
