@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from shoplens import jobs
+from shoplens.plans.paths import page_reach_probability
 from shoplens.sources import ShopTables
 
 from .conftest import scale_dir
@@ -47,3 +49,20 @@ def test_every_hit_makes_one_move(spark):
     exits = counts.where("to_url = 'exit'").groupBy().sum("transitions").first()[0]
     assert total == hits
     assert exits == visits
+
+
+def _visit(spark, urls):
+    return spark.createDataFrame([(i, 1, url) for i, url in enumerate(urls)],
+                                 "website_pageview_id long, website_session_id long, pageview_url string")
+
+
+def test_reloads_do_not_change_where_a_visit_ends(spark):
+    """Made-up visit: one page reloaded 10,000 times before the order."""
+    got = page_reach_probability(_visit(spark, ["/home"] * 10_000 + ["/thank-you"])).collect()
+    assert {r.pageview_url: r.reach_probability for r in got} == {"/home": 1.0, "/thank-you": 1.0}
+
+
+def test_unsettled_probabilities_fail(spark):
+    """Made-up visit: two pages in turn, hundreds of times, before the order."""
+    with pytest.raises(RuntimeError):
+        page_reach_probability(_visit(spark, ["/home", "/cart"] * 500 + ["/thank-you"]), max_rounds=8)
