@@ -1,19 +1,15 @@
 """Daily visit forecast per paid source.
 
 A deliberately simple, explainable model that runs entirely as Spark
-aggregates: for every paid source, daily visit counts (missing days filled
-with 0) over the last ``history_days`` days are fitted by least squares with
-one level per weekday and one linear trend shared by all weekdays. The slope
-comes from each day's deviation from its weekday's mean visits and mean day
-number, so a weekly pattern never leaks into the trend. The forecast for each
+aggregates: for every paid source, daily visit counts since its first visit
+(missing days filled with 0) are fitted by weighted least squares with one level
+per weekday and one linear trend shared by all weekdays. A day's weight halves
+every ``half_life_days``, so the whole history counts but recent growth leads.
+The slope comes from each day's deviation from its weekday's mean visits and mean
+day number, so a weekly pattern never leaks into the trend. The forecast for each
 of the ``horizon_days`` days after the data ends is that weekday's level moved
-along the trend, never below zero.
-
-The default history is 52 whole weeks, so every weekday weighs the same and a
-year of data steadies the trend; on rolling four-week holdouts of the shop's
-traffic it errs about 9% less than an eight-week trend and no more than a
-flat eight-week mean, while still following growth. The work grows with days x
-sources, not with the number of visits, after the first daily aggregate.
+along the trend, never below zero. The work grows with days x sources, not with
+the number of visits, after the first daily aggregate.
 """
 
 from __future__ import annotations
@@ -23,36 +19,38 @@ from pyspark.sql import functions as F
 
 
 def daily_sessions_forecast(sessions: DataFrame, horizon_days: int = 28,
-                            history_days: int = 364) -> DataFrame:
+                            half_life_days: int = 180) -> DataFrame:
     """Per paid source and future day: forecast visits, with the fitted trend
     and the weekday's mean visits behind it."""
     paid = sessions.where(F.col("utm_source").isNotNull())
     last_day = sessions.select(F.max(F.to_date("created_at"))).scalar()
-    first_day = F.date_sub(last_day, history_days - 1)
-    daily = (paid.where(F.to_date("created_at") >= first_day)
-             .groupBy("utm_source", F.to_date("created_at").alias("day"))
+    daily = (paid.groupBy("utm_source", F.to_date("created_at").alias("day"))
              .agg(F.count(F.lit(1)).alias("sessions")))
-    sources = paid.select("utm_source").distinct()
+    sources = daily.groupBy("utm_source").agg(F.min("day").alias("first_day"))
     calendar = sources.select("utm_source",
-                              F.explode(F.sequence(first_day, last_day)).alias("day"))
+                              F.explode(F.sequence("first_day", last_day)).alias("day"))
+    t = F.datediff("day", last_day).cast("double")
     history = (calendar.join(daily, ["utm_source", "day"], "left")
                .select("utm_source",
                        F.coalesce(F.col("sessions"), F.lit(0)).cast("double").alias("sessions"),
-                       F.datediff("day", first_day).cast("double").alias("t"),
+                       t.alias("t"), F.pow(F.lit(2.0), t / half_life_days).alias("w"),
                        F.dayofweek("day").alias("weekday")))
     weekly = (history.groupBy("utm_source", "weekday")
-              .agg(F.avg("sessions").alias("weekday_mean"), F.avg("t").alias("weekday_t")))
+              .agg((F.sum(F.col("w") * F.col("sessions")) / F.sum("w")).alias("weekday_mean"),
+                   (F.sum(F.col("w") * F.col("t")) / F.sum("w")).alias("weekday_t")))
     deviations = history.join(weekly, ["utm_source", "weekday"]).select(
-        "utm_source",
+        "utm_source", "w",
         (F.col("sessions") - F.col("weekday_mean")).alias("dy"),
         (F.col("t") - F.col("weekday_t")).alias("dt"))
+    # Under two weeks no weekday comes twice, so there is no trend to tell from the levels.
+    spread = F.sum(F.col("w") * F.col("dt") * F.col("dt"))
     trend = (deviations.groupBy("utm_source")
-             .agg((F.sum(F.col("dy") * F.col("dt"))
-                   / F.nullif(F.sum(F.col("dt") * F.col("dt")), F.lit(0.0))).alias("slope")))
+             .agg(F.when(spread > 1e-9, F.sum(F.col("w") * F.col("dy") * F.col("dt")) / spread)
+                  .alias("slope")))
     future = sources.select("utm_source", F.explode(F.sequence(
         F.date_add(last_day, 1), F.date_add(last_day, horizon_days))).alias("forecast_date"))
     with_t = future.select("utm_source", "forecast_date",
-                           F.datediff("forecast_date", first_day).cast("double").alias("t"),
+                           F.datediff("forecast_date", last_day).cast("double").alias("t"),
                            F.dayofweek("forecast_date").alias("weekday"))
     joined = (with_t.join(weekly, ["utm_source", "weekday"])
               .join(trend, "utm_source"))

@@ -14,8 +14,8 @@ from .conftest import scale_dir
 
 def test_forecast_recovers_a_steady_weekly_pattern(spark):
     # Made-up visits: source "steady" has 1..7 visits on Monday..Sunday for 52
-    # weeks, "gone" only long before the history window, and a few visits
-    # carry no source at all.
+    # weeks, "gone" one visit long ago, "new" ten a day for the last 60 days, and a
+    # few visits carry no source at all.
     start = dt.date(2024, 1, 1)  # a Monday
     rows = []
     for day in range(364):
@@ -24,6 +24,8 @@ def test_forecast_recovers_a_steady_weekly_pattern(spark):
             rows.append((dt.datetime(date.year, date.month, date.day, 9, k), "steady"))
     rows.append((dt.datetime(2022, 5, 1, 8, 0), "gone"))
     rows += [(dt.datetime(2024, 6, 3, 10, 0), None)] * 3
+    rows += [(dt.datetime(2024, 12, 29, 10, k) - dt.timedelta(days=day), "new")
+             for day in range(60) for k in range(10)]
     sessions = spark.createDataFrame(rows, "created_at timestamp_ntz, utm_source string")
     got = daily_sessions_forecast(sessions, horizon_days=14).collect()
     steady = [r for r in got if r.utm_source == "steady"]
@@ -33,8 +35,9 @@ def test_forecast_recovers_a_steady_weekly_pattern(spark):
         assert abs(r.forecast_sessions - (r.forecast_date.weekday() + 1)) < 1e-9
         assert abs(r.trend_per_day) < 1e-12
     gone = [r for r in got if r.utm_source == "gone"]
-    assert len(gone) == 14 and all(r.forecast_sessions == 0.0 for r in gone)
-    assert {r.utm_source for r in got} == {"steady", "gone"}
+    assert len(gone) == 14 and all(r.forecast_sessions < 0.01 for r in gone)
+    assert all(abs(r.forecast_sessions - 10) < 1e-6 for r in got if r.utm_source == "new")
+    assert {r.utm_source for r in got} == {"steady", "gone", "new"}
 
 
 def test_forecast_holds_up_on_the_last_four_weeks(spark):
@@ -53,7 +56,7 @@ def test_forecast_holds_up_on_the_last_four_weeks(spark):
 
     forecast = daily_sessions_forecast(train)
     model = total_error(forecast)
-    short = total_error(daily_sessions_forecast(train, history_days=56))
+    short = total_error(daily_sessions_forecast(train, half_life_days=14))
     recent_mean = (train.where(F.col("utm_source").isNotNull()
                                & (F.to_date("created_at") > F.date_sub(F.lit(cut), 56)))
                    .groupBy("utm_source").agg((F.count(F.lit(1)) / 56).alias("mean")))
