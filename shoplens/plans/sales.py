@@ -259,8 +259,7 @@ def refund_lag_by_product(refunds: DataFrame, items: DataFrame, products: DataFr
                               F.col("created_at").alias("refunded_at")).distinct()
     lines = items.select("order_item_id", "product_id", "created_at")
     lagged = distinct.join(lines, "order_item_id").withColumn(
-        "lag_days", (F.unix_micros(F.col("refunded_at").cast("timestamp"))
-                     - F.unix_micros(F.col("created_at").cast("timestamp"))) / 86_400_000_000)
+        "lag_days", F.timestamp_diff("MICROSECOND", F.col("created_at"), F.col("refunded_at")) / 86_400_000_000)
     ts = F.col("created_at")
     q = F.percentile_approx("lag_days", [0.5, 0.9], accuracy)
     per_product = (lagged.groupBy("product_id", cal.year(ts).alias("year"),

@@ -13,6 +13,7 @@ from decimal import Decimal
 
 import pytest
 
+from shoplens.plans import sales
 from shoplens.operators.sessions import session_entry, session_orders
 from shoplens.plans import conversion, funnel, landing, traffic
 from shoplens.sources.schemas import SHOP_ORDERS, WEBSITE_PAGEVIEWS, WEBSITE_SESSIONS
@@ -135,3 +136,19 @@ def test_funnel_dropoff_is_cumulative(shop):
     assert got == [("products", 2, None), ("product_page", 1, Decimal("50.00")),
                    ("cart", 1, Decimal("0.00")), ("shipping", 1, Decimal("0.00")),
                    ("billing", 1, Decimal("0.00")), ("thankyou", 1, Decimal("0.00"))]
+
+
+def test_refund_lag_does_not_depend_on_the_time_zone(spark):
+    """Made-up refund two wall-clock days after its line, across a clock change."""
+    items = spark.sql("SELECT 1L order_item_id, 1L product_id, TIMESTAMP_NTZ'2024-03-09 12:00:00' created_at")
+    refunds = spark.sql("SELECT 1L order_item_refund_id, 1L order_item_id, "
+                        "TIMESTAMP_NTZ'2024-03-11 12:00:00' created_at")
+    products = spark.sql("SELECT 1L product_id, 'Otter' product_name")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for name in ("America/New_York", "UTC"):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            row, = sales.refund_lag_by_product(refunds, items, products).collect()
+            assert row.max_lag_days == 2.0
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
