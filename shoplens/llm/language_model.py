@@ -235,11 +235,7 @@ def scored(docs: DataFrame) -> DataFrame:
                             "word": steps(word / max(tokens - 1, 1))})
         return out.groupby(["bucket", "pair", "word"]).size().reset_index(name="n")
 
-    some = F.pmod(F.xxhash64("block"), F.lit(8)) == 0
-    if blocks.where(some & (F.col("train_tokens") > 0)).isEmpty():
-        some = F.lit(True)
-    table = (blocks.where(some & (F.col("train_tokens") > 0)).groupBy("block")
-             .cogroup(counts.where(some).groupBy("block"))
+    table = (blocks.where("train_tokens > 0").groupBy("block").cogroup(counts.groupBy("block"))
              .applyInPandas(lambda a, b: held_out(a, b) if len(a) else NO_ESTIMATES,
                             "bucket int, pair int, word int, n long")
              .groupBy("bucket", "pair", "word").agg(F.sum("n").alias("n")).toPandas())
