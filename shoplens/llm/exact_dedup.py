@@ -22,7 +22,7 @@ WHITE_SPACE = " \t\n\x0b\x0c\r"
 SLOT = "slot long, remainders binary, counts binary"
 
 
-def without_white_space(text: Column) -> Column:
+def without_white_space(text: Column | str) -> Column:
     """The text without spaces and the controls from tab to carriage return; null is empty."""
     return F.translate(F.coalesce(text, F.lit("")), WHITE_SPACE, "")
 
@@ -83,19 +83,22 @@ def exact_duplicates(docs: DataFrame, *, slot_bits: int = 10,
     are equal. ``slot_bits`` sets how many slots the filter has; raise it by one
     whenever the number of documents doubles beyond a billion.
     """
+    carry = carry or ["doc_id"]
     plain = without_white_space("text")
+    # The text is stored once: in ``doc`` if that carries it, else beside it.
+    text = F.col("doc.text") if "text" in carry else F.col("text")
     rows = staged(docs.select(
-        F.col("doc_id").cast("long"), plain.alias("plain"),
+        F.col("doc_id").cast("long"), *([] if "text" in carry else ["text"]),
         F.coalesce(F.length("text"), F.lit(0)).alias("chars"),
         F.xxhash64(plain).alias("fingerprint"), F.sha2(plain, 256).alias("text_sha256"),
         F.monotonically_increasing_id().alias("row_id"),
-        F.struct(*(carry or ["doc_id"])).alias("doc")), "fingerprints")
+        F.struct(*carry).alias("doc")), "fingerprints")
     best = F.min(F.struct((-F.col("chars")).alias("order"), F.col("doc_id").isNull().alias("none"),
                           "doc_id", "row_id")).alias("best")
     repeated = repeated_fingerprints(rows, slot_bits=slot_bits)
     # Each task folds its copies of a text into one row before the shuffle.
     groups = staged(
-        rows.join(repeated, "fingerprint").groupBy("plain")
+        rows.join(repeated, "fingerprint").groupBy(without_white_space(text).alias("plain"))
         .agg(F.count(F.lit(1)).alias("group_size"), best, F.first("text_sha256").alias("sha"))
         .select("sha", "group_size", F.col("best.doc_id").alias("keep_id"),
                 F.col("best.row_id").alias("keep_row")), "copies")
