@@ -84,32 +84,33 @@ def exact_duplicates(docs: DataFrame, *, slot_bits: int = 10,
     whenever the number of documents doubles beyond a billion.
     """
     carry = carry or ["doc_id"]
-    plain = without_white_space("text")
-    # The text is stored once: in ``doc`` if that carries it, else beside it.
+    # The text is carried once: in ``doc`` if that has it, else beside it.
     text = F.col("doc.text") if "text" in carry else F.col("text")
-    rows = staged(docs.select(
+    plain = without_white_space(text)
+    rows = docs.select(
         F.col("doc_id").cast("long"), *([] if "text" in carry else ["text"]),
-        F.coalesce(F.length("text"), F.lit(0)).alias("chars"),
-        F.xxhash64(plain).alias("fingerprint"), F.sha2(plain, 256).alias("text_sha256"),
-        F.monotonically_increasing_id().alias("row_id"),
-        F.struct(*carry).alias("doc")), "fingerprints")
+        F.xxhash64(without_white_space("text")).alias("fingerprint"), F.struct(*carry).alias("doc"))
+    # Stored, so that Spark knows its size and moves no texts to join a small list.
+    repeated = staged(repeated_fingerprints(rows, slot_bits=slot_bits), "repeated")
+    copies = staged(
+        rows.join(repeated, "fingerprint")
+        .withColumns({"text_sha256": F.sha2(plain, 256), "row_id": F.monotonically_increasing_id(),
+                      "chars": F.coalesce(F.length(text), F.lit(0))}), "copies")
     best = F.min(F.struct((-F.col("chars")).alias("order"), F.col("doc_id").isNull().alias("none"),
                           "doc_id", "row_id")).alias("best")
-    repeated = repeated_fingerprints(rows, slot_bits=slot_bits)
     # Each task folds its copies of a text into one row before the shuffle.
     groups = staged(
-        rows.join(repeated, "fingerprint").groupBy(without_white_space(text).alias("plain"))
-        .agg(F.count(F.lit(1)).alias("group_size"), best, F.first("text_sha256").alias("sha"))
-        .select("sha", "group_size", F.col("best.doc_id").alias("keep_id"),
-                F.col("best.row_id").alias("keep_row")), "copies")
-    single = F.col("group_size").isNull()
-    return (rows.select("doc_id", "row_id", "text_sha256", "doc")
-            .join(groups, F.col("text_sha256") == F.col("sha"), "left")
-            .select("doc_id", F.when(single, F.col("doc_id")).otherwise(F.col("keep_id"))
-                    .alias("keep_id"),
-                    F.coalesce("group_size", F.lit(1).cast("long")).alias("group_size"),
-                    (single | (F.col("row_id") == F.col("keep_row"))).alias("kept"),
-                    "text_sha256", "doc"))
+        copies.groupBy(plain.alias("plain"))
+        .agg(F.count(F.lit(1)).alias("group_size"), best, F.first("text_sha256").alias("text_sha256"))
+        .select("text_sha256", "group_size", F.col("best.doc_id").alias("keep_id"),
+                F.col("best.row_id").alias("keep_row")), "groups")
+    found = (copies.select("doc_id", "row_id", "text_sha256", "doc").join(groups, "text_sha256")
+             .withColumn("kept", F.col("row_id") == F.col("keep_row")))
+    single = (rows.join(repeated, "fingerprint", "left_anti")
+              .withColumns({"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long"),
+                            "kept": F.lit(True), "text_sha256": F.sha2(plain, 256)}))
+    columns = ["doc_id", "keep_id", "group_size", "kept", "text_sha256", "doc"]
+    return single.select(columns).union(found.select(columns))
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:

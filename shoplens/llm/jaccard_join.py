@@ -30,7 +30,8 @@ FALSE_MATCH_COST = 60.0
 SKETCH_BITS = 512
 PARTNERS = 4
 FEW_PAIRS = 4
-SETS = "doc_id long, row_key long, size long, node long, sketch array<long>, entries array<long>"
+ENTRY_BLOCK = 100_000
+SETS = "doc_id long, row_key long, size long, node long, sketch array<long>"
 
 
 @dataclass(frozen=True)
@@ -177,34 +178,61 @@ def _may_be_similar(one: str, two: str, percent: int) -> Column:
             & ((100 + percent) * bits <= (100 - percent) * (sizes[0] + sizes[1])))
 
 
-def set_table(docs: DataFrame, *, words: int, percent: int) -> DataFrame:
-    """Size, name, sketch and index entries of every document's set.
+def set_table(docs: DataFrame, *, words: int) -> DataFrame:
+    """Size, name and sketch of every document's set; a task gives a set's sketch once."""
 
-    Entries are given once per set and task, so that a text copied a million times adds
-    no more than one row per task to an entry.
-    """
-
-    def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sets, seen = SetIndex(percent), set()
+    def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen = set()
         for batch in batches:
-            out = []
+            sizes, nodes, sketches = [], [], []
             for text in batch["text"]:
                 hashes = shingles(text, words)
                 node = _node(hashes) if len(hashes) else None
-                sketch = entries = None
-                if node is not None and node not in seen:
-                    seen.add(node)
-                    sketch = _sketch(hashes)
-                    entries = sets.entries(hashes).view("int64")
-                out.append((len(hashes), node, sketch, entries))
-            found = pd.DataFrame(out, columns=["size", "node", "sketch", "entries"])
-            found["node"] = found["node"].astype("Int64")
-            found.insert(0, "row_key", batch["row_key"].array)
-            found.insert(0, "doc_id", batch["doc_id"].array)
-            yield found
+                sizes.append(len(hashes))
+                nodes.append(node)
+                sketches.append(_sketch(hashes) if len(hashes) and node not in seen else None)
+                seen.add(node)
+            yield pd.DataFrame({
+                "doc_id": batch["doc_id"].array, "row_key": batch["row_key"].array, "size": sizes,
+                "node": pd.array(nodes, "Int64"),  # keeps all 64 bits beside nulls
+                "sketch": sketches})
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return rows.withColumn("row_key", F.xxhash64("doc_id", "text")).mapInPandas(index, SETS)
+    return rows.withColumn("row_key", F.xxhash64("doc_id", "text")).mapInPandas(describe, SETS)
+
+
+def index_entries(docs: DataFrame, *, words: int, percent: int) -> DataFrame:
+    """The index entries (entry, node) of all sets.
+
+    They are many times the sets' number, so they go to the shuffle without being stored.
+    Entries are given once per set and task, so that a text copied a million times adds no
+    more than one row per task to an entry.
+    """
+
+    def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sets, seen = SetIndex(percent), set()
+        nodes, entries, held = [], [], 0
+        for text in (text for batch in batches for text in batch["text"]):
+            hashes = shingles(text, words)
+            node = _node(hashes) if len(hashes) else None
+            if node is None or node in seen:
+                continue
+            seen.add(node)
+            nodes.append(node)
+            entries.append(sets.entries(hashes).view("int64"))
+            held += len(entries[-1])
+            if held >= ENTRY_BLOCK:
+                yield _entry_rows(nodes, entries)
+                nodes, entries, held = [], [], 0
+        if nodes:
+            yield _entry_rows(nodes, entries)
+
+    return docs.select("text").mapInPandas(index, "entry long, node long")
+
+
+def _entry_rows(nodes: list[int], entries: list[np.ndarray]) -> pd.DataFrame:
+    return pd.DataFrame({"entry": np.concatenate(entries),
+                         "node": np.repeat(np.array(nodes, "int64"), [len(e) for e in entries])})
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, *, words: int, percent: int) -> DataFrame:
@@ -286,11 +314,11 @@ def near_duplicates(docs: DataFrame, *, words: int = 5, percent: int = 80) -> Da
     this links needs no comparison among itself. In the end every pair of sets that share
     an entry is in one group, was compared, or is ruled out by sizes and sketches.
     """
-    sets = staged(set_table(docs, words=words, percent=percent), "sets")
+    sets = staged(set_table(docs, words=words), "sets")
     # Rows of an entry after its first; where the node is the same, a task repeated the set.
     first = F.first("node").over(Window.partitionBy("entry").orderBy("node"))
     shared = staged(
-        sets.select(F.explode("entries").alias("entry"), "node").withColumn("first", first)
+        index_entries(docs, words=words, percent=percent).withColumn("first", first)
         .where("node <> first").distinct(), "shared-entries")
     wanted = shared.select("node").union(shared.select("first")).distinct()
     known = staged(sets.where("sketch IS NOT NULL").join(wanted, "node").groupBy("node")
