@@ -61,6 +61,15 @@ def rounded_ratio(num: Column | str, den: Column | str, scale: int, *, factor: i
     return F.when(bottom != 0, value)
 
 
+def z_two_proportions(c0: Column, n0: Column, c1: Column, n1: Column) -> Column:
+    """Pooled two-proportion z statistic of c1 / n1 against c0 / n0; NULL when undefined."""
+    n0d, n1d = n0.cast("double"), n1.cast("double")
+    p0, p1 = c0 / n0d, c1 / n1d
+    pooled = (c0 + c1) / (n0d + n1d)
+    var = pooled * (1 - pooled) * (1 / n0d + 1 / n1d)
+    return F.when((n0 > 0) & (n1 > 0) & (var > 0), (p1 - p0) / F.sqrt(var))
+
+
 def round_half_up(col: Column | str, scale: int, precision: int) -> Column:
     """Round a decimal column half away from zero and fix its type."""
     col = F.col(col) if isinstance(col, str) else col

@@ -107,6 +107,11 @@ def monthly_channel_device_trend(spark: SparkSession, data_dir: str) -> DataFram
     return traffic.monthly_channel_device_trend(t.sessions, t.orders)
 
 
+def monthly_top_channel_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return traffic.monthly_top_channel_devices(t.sessions, t.orders)
+
+
 def top_channel_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.top_channel_frequency(_t(spark, data_dir).sessions)
 
@@ -123,6 +128,10 @@ def session_share_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.session_share_by_source(_t(spark, data_dir).sessions)
 
 
+def session_share_by_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.session_share_by_campaign(_t(spark, data_dir).sessions)
+
+
 def channel_mix_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.channel_mix_by_quarter(_t(spark, data_dir).sessions)
 
@@ -174,6 +183,16 @@ def year_over_year_quarterly_conversion(spark: SparkSession, data_dir: str) -> D
     return conversion.year_over_year_quarterly_conversion(t.sessions, t.orders)
 
 
+def conversion_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return conversion.conversion_change_drivers(t.sessions, t.orders)
+
+
+def visitor_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return conversion.visitor_cohorts(t.sessions, t.orders)
+
+
 def top_channels_per_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     return conversion.top_channels_per_quarter(t.sessions, t.orders)
@@ -270,6 +289,11 @@ def billing_page_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnel.billing_page_test(_t(spark, data_dir).pageviews)
 
 
+def billing_page_test_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return funnel.billing_page_test_by_device(t.sessions, t.pageviews)
+
+
 def device_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     return funnel.device_funnel(t.sessions, t.pageviews)

@@ -8,7 +8,7 @@ visits are ignored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,7 +16,7 @@ from shoplens.functions import calendar as cal
 from shoplens.functions.ratios import rounded_ratio
 from shoplens.operators.conversion import conversion_by
 from shoplens.operators.ranking import previous_value, rank_within
-from shoplens.operators.sessions import REVENUE, SESSION
+from shoplens.operators.sessions import REVENUE, SESSION, with_session_orders
 
 TS = "created_at"
 
@@ -147,6 +147,74 @@ def year_over_year_quarterly_conversion(sessions: DataFrame, orders: DataFrame)
             .orderBy("year", "quarter"))
 
 
+def conversion_change_drivers(sessions: DataFrame, orders: DataFrame) -> DataFrame:
+    """What moved each quarter's conversion: traffic between groups, or conversion within them.
+
+    A group is a paid source and device. Each quarter is compared with the last earlier one
+    that had visits. ``mix_effect`` is the part due to the group's changed share of visits,
+    ``rate_effect`` that due to its changed orders per visit; over a quarter's groups both
+    add up to the change in orders per visit. A group without visits in one of the two
+    quarters keeps its rate of the other.
+    """
+    group = ["utm_source", "device_type"]
+    now = (conversion_by(sessions, orders, _year_quarter() + [F.col(c) for c in group])
+           .select("year", "quarter", *group, F.col("total_sessions").alias("sessions"),
+                   F.col("total_orders").alias("orders")))
+    in_time = Window.orderBy("year", "quarter")  # one row per quarter
+    totals = now.groupBy("year", "quarter").agg(F.sum("sessions").alias("n1"),
+                                                F.sum("orders").alias("o1"))
+    totals = totals.select("*", *[F.lag(c).over(in_time).alias(name) for c, name in (
+        ("year", "last_year"), ("quarter", "last_quarter"), ("n1", "n0"), ("o1", "o0"))]
+                           ).where("n0 IS NOT NULL")
+    none = F.lit(0).cast("bigint")
+    before = (now.withColumnsRenamed({"year": "last_year", "quarter": "last_quarter"})
+              .join(totals.select("year", "quarter", "last_year", "last_quarter"),
+                    ["last_year", "last_quarter"])
+              .select("year", "quarter", *group, none.alias("sessions"), none.alias("orders"),
+                      F.col("sessions").alias("previous_sessions"),
+                      F.col("orders").alias("previous_orders")))
+    counts = ["sessions", "orders", "previous_sessions", "previous_orders"]
+    both = (now.withColumns({"previous_sessions": none, "previous_orders": none})
+            .unionByName(before).groupBy("year", "quarter", *group)
+            .agg(*[F.sum(c).alias(c) for c in counts]).join(totals, ["year", "quarter"]))
+    rate_now, rate_before = (F.when(F.col(n) > 0, F.col(o) / F.col(n)) for o, n in (
+        ("orders", "sessions"), ("previous_orders", "previous_sessions")))
+    r1, r0 = F.coalesce(rate_now, rate_before), F.coalesce(rate_before, rate_now)
+    s1, s0 = F.col("sessions") / F.col("n1"), F.col("previous_sessions") / F.col("n0")
+    overall = F.col("o0") / F.col("n0") + F.col("o1") / F.col("n1")
+    return (both.select("year", "quarter", *group, *counts,
+                        ((s1 - s0) * (r0 + r1 - overall) / 2).alias("mix_effect"),
+                        ((r1 - r0) * (s0 + s1) / 2).alias("rate_effect"))
+            .orderBy("year", "quarter", *group))
+
+
+def visitor_cohorts(sessions: DataFrame, orders: DataFrame) -> DataFrame:
+    """Return visits and orders of the visitors first seen in each month.
+
+    ``month_offset`` counts calendar months from a visitor's first visit. Visits are summed
+    per visitor and month before anything is sorted, so a visitor with a huge history is
+    no more than one row per month.
+    """
+    visits = with_session_orders(
+        sessions.select(SESSION, "user_id", F.trunc(F.to_date(TS), "MM").alias("month")), orders)
+    monthly = visits.groupBy("user_id", "month").agg(
+        F.count(F.lit(1)).alias("sessions"), F.sum("n_orders").alias("orders"),
+        F.sum("revenue").alias("revenue"))
+    first = F.min("month").over(Window.partitionBy("user_id"))
+    offset = ((F.year("month") - F.year("cohort_month")) * 12
+              + F.month("month") - F.month("cohort_month"))
+    cohorts = (monthly.withColumn("cohort_month", first)
+               .groupBy("cohort_month", offset.alias("month_offset"))
+               .agg(F.count(F.lit(1)).alias("visitors"), F.sum("sessions").alias("sessions"),
+                    F.sum("orders").alias("orders"), F.sum("revenue").cast(REVENUE).alias("revenue")))
+    # Every visitor of a cohort has a visit at offset 0.
+    size = F.max("visitors").over(Window.partitionBy("cohort_month"))
+    return (cohorts.withColumn("_size", size)
+            .select("cohort_month", "month_offset", "visitors",
+                    _pct("visitors", "_size").alias("retention_pct"), "sessions", "orders", "revenue")
+            .orderBy("cohort_month", "month_offset"))
+
+
 def top_channels_per_quarter(sessions: DataFrame, orders: DataFrame, k: int = 3) -> DataFrame:
     """Source and campaign pairs ranked by orders in each quarter; ranks 1..k
     kept, ties included."""

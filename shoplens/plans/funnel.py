@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions import calendar as cal
-from shoplens.functions.ratios import rounded_ratio
+from shoplens.functions.ratios import rounded_ratio, z_two_proportions
 from shoplens.operators.funnel import (CART, CHECKOUT_STAGES, PRODUCT_PAGES, SHOP_FUNNEL,
                                        SHOP_PAGES, THANK_YOU, FunnelSpec)
 from shoplens.operators.sessions import (PAGEVIEW, SESSION, URL, order_totals, session_rollup)
@@ -114,10 +114,8 @@ def product_page_funnel(pageviews: DataFrame,
                     _pct("to_thankyou", "sessions").alias("thankyou_pct")))
 
 
-def billing_page_test(pageviews: DataFrame, old_page: str = SHOP_PAGES["billing"][0],
-                      new_page: str = SHOP_PAGES["billing"][1]) -> DataFrame:
-    """Compare two billing pages by the share of their visits that reached the
-    order confirmation while both pages were live.
+def billing_test_visits(pageviews: DataFrame, old_page: str, new_page: str) -> DataFrame:
+    """The visits that compare two billing pages: visit id, ``billing_page`` and ``saw_thankyou``.
 
     The window runs from the first hit on the new page to the last hit on the
     old one. Visits that saw only one of the two pages, and whose first billing
@@ -135,13 +133,47 @@ def billing_page_test(pageviews: DataFrame, old_page: str = SHOP_PAGES["billing"
     counted = visits.where(((F.col("saw_old") + F.col("saw_new")) == 1)
                            & (at >= start) & (at <= end))
     page = F.when(F.col("saw_old") == 1, F.lit(old_page)).otherwise(F.lit(new_page))
-    agg = (counted.groupBy(page.alias("billing_page"))
-           .agg(F.count(F.lit(1)).alias("sessions"),
-                F.sum("saw_thankyou").cast("bigint").alias("completed")))
+    return counted.select(SESSION, page.alias("billing_page"), "saw_thankyou")
+
+
+def _completions(visits: DataFrame, *keys: str) -> DataFrame:
+    return visits.groupBy(*keys).agg(F.count(F.lit(1)).alias("sessions"),
+                                     F.sum("saw_thankyou").cast("bigint").alias("completed"))
+
+
+def billing_page_test(pageviews: DataFrame, old_page: str = SHOP_PAGES["billing"][0],
+                      new_page: str = SHOP_PAGES["billing"][1]) -> DataFrame:
+    """Compare two billing pages by the share of their visits that reached the
+    order confirmation while both pages were live."""
+    agg = _completions(billing_test_visits(pageviews, old_page, new_page), "billing_page")
     return agg.select("billing_page", "sessions", "completed",
                       _pct("completed", "sessions").alias("completion_pct"))
 
 
+def billing_page_test_by_device(sessions: DataFrame, pageviews: DataFrame,
+                                old_page: str = SHOP_PAGES["billing"][0],
+                                new_page: str = SHOP_PAGES["billing"][1]) -> DataFrame:
+    """The billing page comparison split by device, with a two-proportion z test per device.
+
+    Visits missing from ``sessions`` count under the NULL device. ``z_completion`` is
+    the same on both rows of a device and NULL where it saw only one of the pages.
+    """
+    visits = (billing_test_visits(pageviews, old_page, new_page)
+              .join(sessions.select(SESSION, "device_type"), SESSION, "left"))
+    device = Window.partitionBy("device_type")
+
+    def of(page: str, column: str) -> F.Column:
+        return F.max(F.when(F.col("billing_page") == page, F.col(column))).over(device)
+
+    paired = _completions(visits, "device_type", "billing_page").withColumns({
+        "_c0": of(old_page, "completed"), "_n0": of(old_page, "sessions"),
+        "_c1": of(new_page, "completed"), "_n1": of(new_page, "sessions")})
+    return paired.select(
+        "device_type", "billing_page", "sessions", "completed",
+        _pct("completed", "sessions").alias("completion_pct"),
+        z_two_proportions(*map(F.col, ("_c0", "_n0", "_c1", "_n1"))).alias("z_completion"))
+
+
 def _visit_flags(sessions: DataFrame, pageviews: DataFrame,
                  pages: dict[str, tuple[str, ...]], keys: list) -> DataFrame:
     """Visits of ``sessions`` reduced to ``keys`` with 0/1 flags from their hits;

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.functions import calendar as cal
-from shoplens.functions.ratios import rounded_ratio
+from shoplens.functions.ratios import rounded_ratio, z_two_proportions
 from shoplens.operators.funnel import SHOP_PAGES
 from shoplens.operators.sessions import (PAGEVIEW, SESSION, carried_order_columns, session_rollup,
                                          with_session_orders)
@@ -99,15 +99,6 @@ def landing_page_weekly_bounce(pageviews: DataFrame) -> DataFrame:
             .orderBy("week_start", F.asc_nulls_first("landing_page")))
 
 
-def _z_two_proportions(c0, n0, c1, n1):
-    """Pooled two-proportion z statistic as a column expression; NULL when undefined."""
-    n0d, n1d = n0.cast("double"), n1.cast("double")
-    p0, p1 = c0 / n0d, c1 / n1d
-    pooled = (c0 + c1) / (n0d + n1d)
-    var = pooled * (1 - pooled) * (1 / n0d + 1 / n1d)
-    return F.when((n0 > 0) & (n1 > 0) & (var > 0), (p1 - p0) / F.sqrt(var))
-
-
 def lander_test_comparison(pageviews: DataFrame, orders: DataFrame,
                            control: str = SHOP_PAGES["home"][0],
                            variant: str = SHOP_PAGES["lander_1"][0]) -> DataFrame:
@@ -143,7 +134,7 @@ def lander_test_comparison(pageviews: DataFrame, orders: DataFrame,
                              pick(control, "sessions").alias("_n0"),
                              pick(variant, "converted").alias("_c1"),
                              pick(variant, "sessions").alias("_n1"))
-    z = _z_two_proportions(F.col("_c0"), F.col("_n0"), F.col("_c1"), F.col("_n1"))
+    z = z_two_proportions(F.col("_c0"), F.col("_n0"), F.col("_c1"), F.col("_n1"))
     return paired.select(
         "landing_page", "sessions", "bounces", "converted",
         _pct("bounces", "sessions").alias("bounce_pct"),

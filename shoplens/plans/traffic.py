@@ -57,6 +57,19 @@ def monthly_channel_device_trend(sessions: DataFrame, orders: DataFrame) -> Data
                       "session_count", "orders_placed")
 
 
+def monthly_top_channel_devices(sessions: DataFrame, orders: DataFrame, k: int = 3) -> DataFrame:
+    """The channel and device groups with the ``k`` largest visit counts of each month.
+
+    Groups of equal counts share a rank and leave no gap, so a month can have more than
+    ``k`` rows.
+    """
+    trend = monthly_channel_device_trend(sessions, orders)
+    ranked = rank_within(trend, ["year", "month"], "session_count", method="dense_rank",
+                         name="traffic_rank", k=k)
+    return (ranked.withColumn("traffic_rank", F.col("traffic_rank").cast("int"))
+            .orderBy("year", "month", "traffic_rank"))
+
+
 def top_channel_frequency(sessions: DataFrame, k: int = 3) -> DataFrame:
     """Per channel, the number of months in which it ranked 1..k by visits."""
     counts = (sessions.groupBy(*_month_keys(), *CHANNEL)
@@ -90,6 +103,11 @@ def session_share_by_source(sessions: DataFrame) -> DataFrame:
     return session_share(sessions, ["utm_source"]).orderBy(F.desc("sessions"))
 
 
+def session_share_by_campaign(sessions: DataFrame) -> DataFrame:
+    """Visits and share of all visits per campaign, exactly as stored."""
+    return session_share(sessions, ["utm_campaign"]).orderBy(F.desc("sessions"))
+
+
 def channel_mix_by_quarter(sessions: DataFrame) -> DataFrame:
     """Share of each quarter's visits per paid source."""
     counts = (sessions.groupBy(cal.year(TS).alias("year"), cal.quarter(TS).alias("quarter"),
