@@ -145,7 +145,8 @@ def detect(docs: DataFrame, model: LanguageModel) -> DataFrame:
             out.loc[part, "score"] = score
         return out
 
-    found = F.pandas_udf(predict, "lang_pred string, score double")
+    # Called non-deterministic so that a filter on its result doesn't run it a second time.
+    found = F.pandas_udf(predict, "lang_pred string, score double").asNondeterministic()
     return (docs.withColumn("_found", found("text"))
             .withColumns({"lang_pred": F.col("_found.lang_pred"), "score": F.col("_found.score")})
             .drop("_found"))
