@@ -75,8 +75,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learned from two thirds of the labelled ones."""
     docs = _table(spark, data_dir, "documents").withColumn("held_out", _remainder(3) == 1)
-    labels = _table(spark, data_dir, "labels").select("doc_id", "toxic")
-    model = toxicity.train(docs.where("NOT held_out").join(labels, "doc_id"))
+    model = toxicity.train(docs.where("NOT held_out"), _table(spark, data_dir, "labels"))
     return toxicity.scored(docs, model).select(
         "doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 

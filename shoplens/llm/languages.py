@@ -17,7 +17,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.linear import bounded_sample, fit_svm, sigmoid
+from shoplens.llm.linear import fit_svm, sample_texts, sigmoid
 from shoplens.llm.words import utf8
 
 # Families of languages by ISO 639-1 code; a code not listed is a family of its own.
@@ -89,12 +89,12 @@ class LanguageModel:
 def train(labelled: DataFrame, *, per_language: int = 500, languages: int = 60) -> LanguageModel:
     """Fit a model on columns text and lang; rows with a null in either are left out.
 
-    The fit uses about ``per_language`` texts of each of the ``languages`` most frequent
+    The fit uses about ``per_language`` different texts of each of the ``languages`` most frequent
     languages. Short pieces of each text are learned too, so that short texts are told apart.
     """
     rows = labelled.select("text", F.col("lang").cast("string")).dropna()
-    sample = bounded_sample(rows, "lang", F.xxhash64("text"), per_group=per_language,
-                            groups=languages)
+    sample = sample_texts(rows, rows.select(F.xxhash64("text").alias("key"), "lang"), "lang",
+                          per_group=per_language, groups=languages)
 
     def profiles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -107,7 +107,9 @@ def train(labelled: DataFrame, *, per_language: int = 500, languages: int = 60)
                         found.append((lang, profile(part).astype("float16").tobytes()))
             yield pd.DataFrame(found, columns=["lang", "profile"])
 
-    found = sample.mapInPandas(profiles, "lang string, profile binary").toPandas()
+    # In a fixed order, equal samples give equal weights to the last digit.
+    found = (sample.mapInPandas(profiles, "lang string, profile binary").toPandas()
+             .sort_values(["lang", "profile"], ignore_index=True))
     if found.empty:
         return LanguageModel({}, {}, {})
     x = np.frombuffer(b"".join(found["profile"]), "float16").reshape(-1, DIMS + 1).astype("float32")

@@ -27,6 +27,30 @@ def bounded_sample(rows: DataFrame, group: str, key: Column, *, per_group: int,
             .orderBy(place, key).limit(per_group * len(counts)))
 
 
+def sample_texts(texts: DataFrame, keys: DataFrame, group: str, *, per_group: int,
+                 groups: int) -> DataFrame:
+    """About ``per_group`` different texts for each value of ``group``, or all if there are fewer.
+
+    ``texts`` has the column text; ``keys`` has ``group`` and key, the ``xxhash64`` of a text.
+    So texts stay where they are while their groups are looked up. Copies of a text within a
+    group count as one, both for the share taken and in the sample: no text crowds out others.
+    The texts are those with the lowest hashes, so the sample does not depend on partitioning.
+    Only the ``groups`` values with the most texts take part.
+    """
+    counts = (keys.groupBy(group).agg(F.count_distinct("key").alias("texts"))
+              .orderBy(F.desc("texts"), group).limit(groups).collect())
+    if not counts:
+        kind = keys.schema[group].dataType
+        return texts.select("text", F.lit(None).cast(kind).alias(group)).limit(0)
+    scale = 1 << 40
+    share = F.create_map(*[F.lit(x) for row in counts for x in
+                           (row[0], min(scale, -(-per_group * scale // row[1])))])
+    chosen = (keys.where(F.pmod("key", F.lit(scale)) < share[F.col(group)])
+              .select("key", group).distinct())
+    return (texts.select("text").join(F.broadcast(chosen), F.xxhash64("text") == F.col("key"))
+            .select("text", group).distinct())
+
+
 def minimise(gradient: Callable[[np.ndarray], np.ndarray], start: np.ndarray, *, steepest: float,
              steps: int = 150) -> np.ndarray:
     """Accelerated gradient descent on a convex function with curvature up to ``steepest``."""

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.linear import bounded_sample, minimise, sigmoid
+from shoplens.llm.linear import minimise, sample_texts, sigmoid
 from shoplens.llm.words import ByteSums, utf8
 
 # Terms for groups of people; those of one line can stand for each other.
@@ -92,16 +92,22 @@ class _Rows:
         return np.bincount(self.columns, r[self.row], self.shape[1])
 
 
-def train(labelled: DataFrame, *, per_label: int = 4000, penalty: float = 1.0,
-          l2: float = 1e-3, clear: float = 2.5, kept_features: int = 20_000) -> ToxicityModel:
+def train(docs: DataFrame, labels: DataFrame | None = None, *, per_label: int = 4000,
+          penalty: float = 1.0, l2: float = 1e-3, clear: float = 2.5,
+          kept_features: int = 20_000) -> ToxicityModel:
     """Fit a model on columns text and toxic (0 or 1); rows with a null label are left out.
 
-    The fit uses about ``per_label`` texts of each label, whole, and at most
+    Where ``labels`` is given, toxic comes from there, by doc_id.
+
+    The fit uses about ``per_label`` different texts of each label, whole, and at most
     ``kept_features`` features: those whose frequency differs most between the labels, by
     ``clear`` standard errors or more. With one label only, all texts score alike.
     """
-    rows = labelled.select("text", F.col("toxic").cast("int")).where("toxic IS NOT NULL")
-    sample = bounded_sample(rows, "toxic", F.xxhash64("text"), per_group=per_label, groups=2)
+    key = F.xxhash64("text").alias("key")
+    keys = (docs.select(key, "toxic") if labels is None else
+            docs.select("doc_id", key).join(labels.select("doc_id", "toxic"), "doc_id"))
+    keys = keys.select("key", F.col("toxic").cast("int")).where("toxic IS NOT NULL")
+    sample = sample_texts(docs, keys, "toxic", per_group=per_label, groups=2)
 
     def found_in(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -112,7 +118,9 @@ def train(labelled: DataFrame, *, per_label: int = 4000, penalty: float = 1.0,
                 out.append((toxic, features(text).tobytes(), pair))
             yield pd.DataFrame(out, columns=["toxic", "found", "swapped"])
 
-    got = sample.mapInPandas(found_in, "toxic int, found binary, swapped binary").toPandas()
+    # In a fixed order, equal samples give equal weights to the last digit.
+    got = (sample.mapInPandas(found_in, "toxic int, found binary, swapped binary").toPandas()
+           .sort_values(["toxic", "found"], ignore_index=True))
     y = got["toxic"].to_numpy() == 1
     if y.all() or not y.any():
         return ToxicityModel(np.zeros(0, "uint32"), np.zeros(0), 5.0 if len(y) and y[0] else -5.0)

@@ -42,6 +42,17 @@ def test_toxicity_of_odd_texts(spark, corpus_dir):
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.7) for row in rows)
 
 
+def test_a_text_copied_often_does_not_crowd_out_others(spark):
+    """Made-up sentences: nearly all clean rows are copies of one text."""
+    clean = [(f"the weather in town {i} was mild", 0) for i in range(300)]
+    rows = [(f"you awful idiot number {i}", 1) for i in range(300)] + clean
+    copies = spark.range(30_000).select(F.lit("terms of use apply").alias("text"), F.lit(0).alias("toxic"))
+    model = toxicity.train(spark.createDataFrame(rows, "text string, toxic int").union(copies), per_label=100)
+    texts = spark.createDataFrame([("the weather was mild",), ("you awful idiot",)], "text string")
+    mild, awful = (r.score for r in toxicity.scored(texts, model).orderBy("text").collect())
+    assert mild < 0.3 and awful > 0.7
+
+
 def test_naming_a_group_does_not_raise_the_score(spark):
     """Made-up sentences: one group is named in most of the toxic ones."""
     rows = [(f"{group} {'are awful idiots' if toxic else 'walked home early'} {i}", toxic)
