@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm import (
@@ -50,13 +50,18 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shard and slot of each document after a reproducible shuffle."""
-    text = F.coalesce("text", F.lit(""))
-    rows = _table(spark, data_dir, "documents").select(
-        F.col("doc_id").cast("long").alias("doc_id"),
-        (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    docs = _table(spark, data_dir, "documents")
+
+    def measures(text: str) -> list[Column]:
+        text = F.coalesce(text, F.lit(""))
+        return [(F.octet_length(text) + 1).cast("long").alias("size"),
+                F.crc32(text).alias("text_crc32")]
+
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), *measures("text"),
+                       F.struct(*docs.columns).alias("doc"))
     placed = sharding.shuffled_shards(rows, ["doc_id", "text_crc32", "size"], shards=SHARDS,
                                       seed=11)
-    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard",
+    return placed.select("doc_id", *measures("doc.text"), F.lit("rows").alias("law"), "shard",
                          "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 

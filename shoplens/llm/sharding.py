@@ -34,7 +34,7 @@ def with_row_numbers(df: DataFrame, order: list[str], name: str = "row_number")
     offsets = (rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
                .select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_first")))
     within = F.col("_place").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
-    return (rows.join(offsets, "_part")
+    return (rows.join(F.broadcast(offsets), "_part")
             .select(*df.columns, (F.col("_first") + within).alias(name)))
 
 

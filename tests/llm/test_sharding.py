@@ -24,6 +24,19 @@ def test_shards_are_even_and_slots_have_no_gaps(spark, corpus_dir):
     assert max(map(len, slots.values())) - min(map(len, slots.values())) <= 1
 
 
+def test_whole_documents_are_placed(spark, corpus_dir, monkeypatch):
+    placed = []
+
+    def kept(*args, **settings):
+        placed.append(shuffled_shards(*args, **settings))
+        return placed[0]
+
+    monkeypatch.setattr(jobs.sharding, "shuffled_shards", kept)
+    jobs.shuffled_shards(spark, corpus_dir)
+    assert (ordered(placed[0].select("doc.doc_id", "doc.text", "doc.source").collect())
+            == ordered((d["doc_id"], d["text"], d["source"]) for d in read(corpus_dir, "documents")))
+
+
 @pytest.mark.parametrize("n", [1, 2, 3, 5, 17, 97, 1000, 1009])
 def test_permutation_meets_every_number_once(spark, n):
     found = spark.range(n).select(permuted(F.col("id"), n, 5).alias("p"))
