@@ -3,6 +3,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from shoplens.llm import jobs, toxicity
 from tests.conftest import scale_dir
 from tests.llm.plain import read, remainder
@@ -26,6 +27,21 @@ def test_language_of_odd_texts(spark, corpus_dir):
     assert unknown == {900_001, 900_002, 900_003, 900_012}
 
 
+def test_texts_in_unlearned_languages_go_and_short_clean_ones_stay(spark):
+    """Made-up sentences without a stated language join documents in four others."""
+    gone = ["Wczoraj wieczorem poszliśmy do kina, ale film był bardzo nudny.",
+            "Eilen illalla menimme elokuviin, mutta elokuva oli hyvin tylsä.",
+            "Dün akşam sinemaya gittik ama film çok sıkıcıydı ve eve erken döndük.",
+            "ذهبنا إلى السينما مساء أمس لكن الفيلم كان مملا جدا"]
+    stay = ["The cat sat on the mat.", "Der Hund schläft."]
+    folder = scale_dir("sf0.1")
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", "lang")
+    added = spark.createDataFrame([(-1, text, None) for text in gone + stay], docs.schema)
+    kept = corpus_pipeline.identify_language(spark, docs.union(added), folder).collect()
+    assert {row.text: row.lang for row in kept if row.doc_id == -1} == dict(zip(stay, ["en", "de"]))
+    assert len(kept) >= 0.998 * docs.count()
+
+
 def test_toxicity_of_held_out_documents(spark):
     folder = scale_dir("sf0.1")
     toxic = {x["doc_id"]: x["toxic"] for x in read(folder, "labels")}
