@@ -194,7 +194,8 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 
 
 def archived_captures(pages: DataFrame, path: str, **settings) -> DataFrame:
-    """Write ``pages`` to ``path`` and return the captures read back, without payloads."""
+    """Write ``pages`` to ``path`` and return the captures read back, with their payloads."""
     write_archives(pages, path, **settings)
-    records = read_archives(pages.sparkSession, path, keep_payload=False)
-    return assemble_captures(staged(records, "warc-records"))
+    records = staged(read_archives(pages.sparkSession, path), "warc-records")
+    # Stored whole, so that a caller who reads a few columns doesn't take payloads out of them.
+    return staged(assemble_captures(records), "captures")

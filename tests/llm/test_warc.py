@@ -4,7 +4,7 @@ from base64 import b32encode
 from hashlib import sha1
 
 from shoplens.llm import jobs
-from shoplens.llm.warc import assemble_captures, read_archives, write_archives
+from shoplens.llm.warc import archived_captures, assemble_captures, read_archives, write_archives
 from tests.llm.plain import ordered, read
 
 
@@ -29,6 +29,14 @@ def test_payloads_survive_the_round_trip(spark, corpus_dir, tmp_path):
     assert all(c.response.digest_matches for c in captures if c.response.type == "response")
 
 
+def test_archived_captures_hold_the_page_content(spark, corpus_dir, tmp_path):
+    pages = spark.read.parquet(f"{corpus_dir}/pages.parquet")
+    captures = archived_captures(pages, str(tmp_path / "archives"), date="2025-01-01T00:00:00Z")
+    found = captures.where("response.type = 'response'").select("response.payload").collect()
+    assert ({bytes(row.payload or b"") for row in found}
+            == {(p["html"] or "").encode() for p in read(corpus_dir, "pages")})
+
+
 def test_records_that_name_no_capture_stay_apart(spark, corpus_dir):
     """Made-up records: the response names its request, metadata is missing, one record is stray."""
     columns = ("record_id string, type string, date string, target_uri string, "
