@@ -135,21 +135,15 @@ def corpus_counts(blocks: DataFrame, ranges: int) -> DataFrame:
                 for kind, keys, places in ((WORD, t.words, t.word), (PAIR, t.pairs, t.pair)):
                     counts = np.bincount(places[t.train], minlength=len(keys)).astype("uint32")
                     ends = _range_ends(keys, ranges)
-                    # Pairs are told apart by 40 bits within their range, words by all 64.
-                    size = 8 if kind == WORD else 5
-                    low = keys.view("uint8").reshape(-1, 8)
                     yield pd.DataFrame([
-                        (kind, i, row.block, part[:, :size].tobytes(), _packed(n))
-                        for i, (part, n) in enumerate(zip(np.split(low, ends),
+                        (kind, i, row.block, part.tobytes(), _packed(n))
+                        for i, (part, n) in enumerate(zip(np.split(keys, ends),
                                                           np.split(counts, ends))) if len(n)],
                         columns=["kind", "range", "block", "keys", "counts"])
 
     def add(group: pd.DataFrame) -> pd.DataFrame:
-        size = 8 if group["kind"].iloc[0] == WORD else 5
-        parts = [np.frombuffer(keys, "uint8").reshape(-1, size) for keys in group["keys"]]
-        keys = np.zeros((sum(map(len, parts)), 8), "uint8")
-        keys[:, :size] = np.concatenate(parts)
-        _, place = np.unique(keys.view("uint64").ravel(), return_inverse=True)
+        parts = [np.frombuffer(keys, "uint64") for keys in group["keys"]]
+        _, place = np.unique(np.concatenate(parts), return_inverse=True)
         counts = np.concatenate([_unpacked(n, "uint32") for n in group["counts"]])
         total = np.bincount(place, counts)
         found = np.split(total[place].astype("uint32"), np.cumsum([len(x) for x in parts])[:-1])

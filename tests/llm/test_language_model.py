@@ -8,7 +8,8 @@ import pandas as pd
 import pytest
 
 from shoplens.llm import jobs
-from shoplens.llm.language_model import STEPS, learned_weights
+from shoplens.llm.language_model import (
+    END as END_HASH, PAIR, STEPS, _block, _tokens, corpus_counts, learned_weights)
 from tests.llm.plain import ordered, read, remainder, words
 
 END = None
@@ -31,6 +32,15 @@ def test_counts_and_single_word_score(spark, corpus_dir):
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
 
 
+def test_no_two_of_millions_of_pairs_are_counted_as_one(spark):
+    """Made-up text of random words, where nearly every pair is new."""
+    words = np.random.default_rng(1).integers(1, 1 << 20, 5_000_000).astype("uint64") << np.uint64(40)
+    block = _block(0, [(1, True, np.append(words, END_HASH))])
+    pairs = _tokens(block["words"], block["tokens"], block["lengths"], block["train"]).pairs
+    counts = corpus_counts(spark.createDataFrame(pd.DataFrame([block])), 1)
+    assert counts.where(f"kind = {PAIR}").first().distinct == len(pairs)
+
+
 def test_weights_are_found_by_expectation_maximisation():
     """Made-up estimates: of two buckets, pairs tell everything in one and nothing in the other."""
     high, none = 3 * STEPS + 2 * STEPS, -1
