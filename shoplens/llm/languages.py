@@ -86,19 +86,19 @@ class LanguageModel:
         return list(out), score
 
 
-def _labelled_texts(labelled: DataFrame, per_language: int, languages: int) -> DataFrame:
+def _labelled_texts(labelled: DataFrame, per_language: int) -> DataFrame:
     rows = labelled.select("text", F.col("lang").cast("string")).dropna()
     return sample_texts(rows, rows.select(F.xxhash64("text").alias("key"), "lang"), "lang",
-                        per_group=per_language, groups=languages)
+                        per_group=per_language)
 
 
-def train(labelled: DataFrame, *, per_language: int = 500, languages: int = 60) -> LanguageModel:
+def train(labelled: DataFrame, *, per_language: int = 500) -> LanguageModel:
     """Fit a model on columns text and lang; rows with a null in either are left out.
 
-    The fit uses about ``per_language`` different texts of each of the ``languages`` most frequent
-    languages. Short pieces of each text are learned too, so that short texts are told apart.
+    The fit uses about ``per_language`` different texts of every language that
+    occurs; the driver holds about 25 MB for each language. Short pieces of each text are learned too, so that short texts are told apart.
     """
-    sample = _labelled_texts(labelled, per_language, languages)
+    sample = _labelled_texts(labelled, per_language)
 
     def profiles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -159,12 +159,12 @@ def detect(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def least_usual_score(labelled: DataFrame, model: LanguageModel, *, most_below: float = 0.001,
-                      per_language: int = 5000, languages: int = 60) -> float:
+                      per_language: int = 5000) -> float:
     """The score that all but a share ``most_below`` of rightly told texts reach.
 
     Texts in a language that was not learned mostly score less. About ``per_language``
     different texts of each language are scored for it. Without labelled texts it is 0.
     """
-    told = (detect(_labelled_texts(labelled, per_language, languages), model)
+    told = (detect(_labelled_texts(labelled, per_language), model)
             .where("lang_pred = lang"))
     return told.agg(F.percentile_approx("score", most_below, 10_000)).first()[0] or 0.0

@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from shoplens.llm import jobs, toxicity
+from shoplens.llm import jobs, languages, toxicity
 from tests.conftest import scale_dir
 from tests.llm.plain import read, remainder
 
@@ -27,6 +27,13 @@ def test_language_of_odd_texts(spark, corpus_dir):
     assert unknown == {900_001, 900_002, 900_003, 900_012}
 
 
+def test_every_language_is_learned(spark):
+    """Made-up languages, 65 of them, with two texts each."""
+    rows = [(f"text {i} of language {n}", f"x{n}") for n in range(65) for i in range(2)]
+    model = languages.train(spark.createDataFrame(rows, "text string, lang string"))
+    assert len(model.families) == 65
+
+
 def test_texts_in_unlearned_languages_go_and_short_clean_ones_stay(spark):
     """Made-up sentences without a stated language join documents in four others."""
     gone = ["Wczoraj wieczorem poszliśmy do kina, ale film był bardzo nudny.",
