@@ -49,3 +49,15 @@ def month_start(ts: Column | str) -> Column:
 def month_index(ts: Column | str) -> Column:
     """Months since year 0: consecutive calendar months differ by exactly one."""
     return F.year(_col(ts)) * 12 + F.month(_col(ts)) - 1
+
+
+def hour_index(ts: Column | str) -> Column:
+    """Wall-clock hours since the start of 1970."""
+    return F.unix_date(F.to_date(_col(ts))) * 24 + F.hour(_col(ts))
+
+
+def wall_micros(ts: Column | str) -> Column:
+    """Wall-clock microseconds since the start of 1970, whatever the session time zone."""
+    seconds = hour_index(ts).cast("bigint") * 3600 + F.minute(_col(ts)) * 60
+    return (seconds * 1_000_000
+            + (F.date_part(F.lit("SECONDS"), _col(ts)) * 1_000_000).cast("bigint"))

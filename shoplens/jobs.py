@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators import sessions as session_ops
-from shoplens.plans import (approx, conversion, facts, forecast, funnel, landing, models, paths,
-                            quality, sales, traffic)
+from shoplens.plans import (approx, attribution, conversion, facts, forecast, funnel, labels,
+                            landing, launches, limits, models, paths, quality, sales, sequences,
+                            shifts, traffic, views, visitors)
 from shoplens.plans.merge import DailyPageHits
 from shoplens.plans.refresh import refresh_report_tables as _refresh
 from shoplens.session import DEFAULT_CONF, STATE_STORE, checkpoint_dir, output_dir
@@ -22,6 +23,7 @@ from shoplens.sources.ingest import ingest_shop_tables as _ingest
 from shoplens.sources.store import input_fingerprint, read_stored, source_name, store_table
 from shoplens.sources.tables import ShopTables, table_path
 from shoplens.streaming import counts as stream_counts
+from shoplens.streaming import orders as stream_orders
 from shoplens.streaming import pageviews as stream_pageviews
 
 
@@ -208,6 +210,31 @@ def channel_first_touch_revenue(spark: SparkSession, data_dir: str) -> DataFrame
     return conversion.channel_first_touch_revenue(t.sessions, t.orders)
 
 
+def channel_device_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return conversion.channel_device_subtotals(t.sessions, t.orders)
+
+
+def revenue_per_visit_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return limits.revenue_per_visit_limits(t.sessions, t.orders)
+
+
+def conversion_shift_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return shifts.conversion_shift_dates(t.sessions, t.orders)
+
+
+def multi_touch_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return attribution.multi_touch_revenue(t.sessions, t.orders)
+
+
+def product_launch_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return launches.product_launch_impact(t.products, t.sessions, t.orders)
+
+
 # Session grain -----------------------------------------------------------
 
 def session_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -315,6 +342,12 @@ def page_reach_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     return paths.page_reach_probability(_t(spark, data_dir).pageviews)
 
 
+def frequent_page_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    checkpoint_dir(spark)
+    t = _t(spark, data_dir)
+    return sequences.frequent_page_sequences(t.pageviews, t.orders)
+
+
 # Data quality ------------------------------------------------------------
 
 def order_line_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -403,6 +436,28 @@ def refresh_report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return _refresh(spark, data_dir, f"{output_dir(spark)}/reports")
 
 
+def publish_report_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    return views.publish_report_views(spark, data_dir)
+
+
+def clean_tracking_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store cleaned visits and hits as ``clean_website_sessions`` and
+    ``clean_website_pageviews``; return the spellings found in the raw tables."""
+    t = _t(spark, data_dir)
+    root = output_dir(spark)
+    store_table(labels.cleaned(t.sessions, labels.SESSION_LABELS), root, "clean_website_sessions")
+    store_table(labels.cleaned(t.pageviews, labels.HIT_LABELS), root, "clean_website_pageviews")
+    return labels.tracking_label_spellings(t.sessions, t.pageviews)
+
+
+def visitors_by_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store one summary of the visitors per date as ``daily_visitors``; return the estimates
+    that it gives for all ranges of months."""
+    path = store_table(visitors.daily_visitors(_t(spark, data_dir).sessions), output_dir(spark),
+                       "daily_visitors")
+    return visitors.visitors_by_month_range(spark.read.parquet(path))
+
+
 def merge_daily_page_hits(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
     """Merge the hits that arrived since the last merged batch, then return the table.
 
@@ -468,3 +523,12 @@ def stream_daily_order_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, table_path(data_dir, "shop_orders"), f"{root}/result", f"{root}/checkpoint")
     query.awaitTermination()
     return stream_counts.daily_order_revenue_result(spark, f"{root}/result")
+
+
+def stream_order_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = _stream_root(spark, data_dir, "order_channels", "shop_orders")
+    query = stream_orders.order_channels_stream(
+        spark, table_path(data_dir, "website_sessions"), table_path(data_dir, "shop_orders"),
+        f"{root}/sink", f"{root}/checkpoint")
+    query.awaitTermination()
+    return spark.read.schema(stream_orders.ORDER_CHANNELS).parquet(f"{root}/sink")

@@ -8,6 +8,8 @@ visits are ignored.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -274,3 +276,25 @@ def channel_first_touch_revenue(sessions: DataFrame, orders: DataFrame) -> DataF
         rounded_ratio("revenue_usd", "visitors", 2, num_scale=2, precision=22)
         .alias("revenue_per_visitor"))
             .orderBy(F.desc("revenue_usd"), *[F.asc_nulls_first(c) for c in FIRST_TOUCH_CHANNEL]))
+
+
+def channel_device_subtotals(sessions: DataFrame, orders: DataFrame) -> DataFrame:
+    """Visits, orders, revenue and conversion per period, channel and device, with all subtotals.
+
+    Periods are months, years and the whole history; source, campaign, referrer and device are
+    each a key or totalled, which makes 48 groupings. A totalled column is NULL and its flag is
+    1, which tells it from a stored NULL. Visits are counted at the finest grouping first, so
+    only these counts, not the visits, are repeated for every grouping.
+    """
+    flags = {"utm_source": "all_sources", "utm_campaign": "all_campaigns",
+             "http_referer": "all_referers", "device_type": "all_devices"}
+    finest = conversion_by(sessions, orders, [*_year_month(), *map(F.col, flags)])
+    keys = [*(F.col(name) for name in ("year", "month")), *map(F.col, flags)]
+    groupings = [[*period, *map(F.col, labels)]
+                 for period in ([], keys[:1], keys[:2])
+                 for n in range(len(flags) + 1) for labels in combinations(flags, n)]
+    totals = finest.groupingSets(groupings, *keys).agg(
+        *[F.grouping(name).cast("int").alias(flag) for name, flag in flags.items()],
+        F.sum("total_sessions").alias("sessions"), F.sum("total_orders").alias("orders"),
+        F.sum("total_revenue").cast(REVENUE).alias("revenue"))
+    return totals.withColumn("conversion_pct", _pct("orders", "sessions"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoplens.plans import reference_sql
 from shoplens.sources import read_table
-from shoplens.streaming import counts, pageviews
+from shoplens.streaming import counts, orders, pageviews
 
 from .conftest import normalized, scale_dir
 
@@ -188,3 +188,20 @@ def test_hourly_sessions_stream_ignores_session_time_zone(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert got == [(t, None, 1), (t, "a", 2), (t + dt.timedelta(hours=1), "a", 1)]
+
+
+def test_order_channels_stream_waits_for_either_side(spark, tmp_path, duck_sf001):
+    """Late visits meet early orders and the other way round, over a stop and a restart."""
+    folder = str(tmp_path)
+    visits = _split(spark, "website_sessions", f"{folder}/v", 2, "website_session_id")
+    placed = _split(spark, "shop_orders", f"{folder}/o", 2, "order_id")
+    for part in range(2):
+        _feed(spark, visits[part:], f"{folder}/visits", 1)
+        _feed(spark, placed[part:], f"{folder}/orders", 1)
+        for _ in range(2):  # The second run finds nothing new and adds nothing.
+            orders.order_channels_stream(
+                spark, f"{folder}/visits", f"{folder}/orders", f"{folder}/sink", f"{folder}/ckpt",
+                max_files_per_trigger=1).awaitTermination()
+    got = spark.read.parquet(f"{folder}/sink")
+    expected = duck_sf001.execute(reference_sql("stream_order_channels")).fetchall()
+    assert normalized(got.collect()) == normalized(expected)
