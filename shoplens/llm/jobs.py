@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm import (
-    exact_dedup, jaccard_join, language_model, languages, mixing, packing, quality, sharding,
-    toxicity, warc)
+    exact_dedup, jaccard_join, language_model, languages, mixing, packing, page_text, quality,
+    sharding, toxicity, warc)
 from shoplens.llm.tables import scratch_path
 from shoplens.sources.tables import table_path
 
@@ -116,3 +116,10 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share 85 percent of their four-word sequences."""
     rows = jaccard_join.near_duplicates(_table(spark, data_dir, "documents"), words=4, percent=85)
     return rows.select("doc_id", "n_shingles", "component_id")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page, without what surrounds the article."""
+    pages = _table(spark, data_dir, "pages")
+    texts = page_text.main_texts(pages, page_text.train(pages))
+    return texts.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
