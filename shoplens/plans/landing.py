@@ -61,14 +61,17 @@ def landing_page_triage(pageviews: DataFrame, orders: DataFrame) -> DataFrame:
     conversion below the site-wide rates.
 
     Rates are compared exactly by cross-multiplying integer counts. Site-wide
-    totals are scalar subqueries over the per-page summary, which Spark
-    evaluates once and broadcasts as constants.
+    totals are one scalar subquery over the per-page summary. It keeps the
+    summary's columns, so it can use the same shuffled hits.
     """
     summary = landing_page_summary(pageviews, orders).select(
         "landing_page", "total_sessions", "total_orders", "total_bounces")
-    all_sessions = summary.select(F.sum("total_sessions")).scalar()
-    all_orders = summary.select(F.sum("total_orders")).scalar()
-    all_bounces = summary.select(F.sum("total_bounces")).scalar()
+    site = summary.agg(F.sum("total_sessions").alias("sessions"),
+                       F.sum("total_orders").alias("orders"),
+                       F.sum("total_bounces").alias("bounces"),
+                       F.count("landing_page").alias("pages"))
+    site = site.select(F.struct("*")).scalar()
+    all_sessions, all_orders, all_bounces = site.sessions, site.orders, site.bounces
     wide = T.DecimalType(38, 0)
 
     def times(a, b):

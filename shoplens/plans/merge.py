@@ -55,13 +55,22 @@ class DailyPageHits:
         return merged
 
     def highest_merged_id(self) -> int | None:
-        """The largest hit id of all merged batches; None before the first hit."""
-        return self.current().agg(F.max("last_hit_id")).first()[0]
+        """The largest hit id of all merged batches; None before the first hit.
+
+        Days can hold later hits, from batches that were stopped before their commit.
+        """
+        committed = self.merged_batches()
+        if not committed:
+            return None
+        days = self.spark.read.schema("batch_last_id bigint").parquet(*committed.values())
+        return days.agg(F.max("batch_last_id")).first()[0]
 
     def _ledger(self) -> DataFrame | None:
         try:
             return self.spark.read.parquet(self.ledger_path)
-        except AnalysisException:
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def merge(self, batch: DataFrame, batch_id: int) -> bool:
@@ -71,7 +80,9 @@ class DailyPageHits:
         hits = batch.select(cal.day("created_at").alias("hit_date"), URL, PAGEVIEW,
                             SESSION).distinct().withColumn("hit_month",
                                                            F.trunc("hit_date", "month"))
-        days = [r["hit_date"] for r in hits.select("hit_date").distinct().collect()]
+        found = hits.groupBy("hit_date").agg(F.max(PAGEVIEW).alias("last_id")).collect()
+        days = [r["hit_date"] for r in found]
+        last_id = max((r["last_id"] for r in found if r["last_id"] is not None), default=None)
         months = sorted({d.replace(day=1) for d in days})
         ledger = self._ledger()
         if ledger is not None and days:
@@ -92,6 +103,7 @@ class DailyPageHits:
             recomputed = self.spark.createDataFrame([], EMPTY_SCHEMA)
         attempt = self._attempt_path(batch_id)
         (recomputed.withColumn("batch", F.lit(batch_id).cast("bigint"))
+         .withColumn("batch_last_id", F.lit(last_id).cast("bigint"))
          .write.mode("errorifexists").parquet(f"{attempt}/data"))
         commit(self.spark, attempt)
         return True

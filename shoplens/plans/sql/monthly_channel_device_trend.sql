@@ -1,9 +1,11 @@
-SELECT CAST(year(ws.created_at) AS INTEGER) AS year,
-       CAST(month(ws.created_at) AS INTEGER) AS month,
-       monthname(ws.created_at) AS month_name,
-       ws.utm_source, ws.utm_campaign, ws.http_referer, ws.device_type,
-       COUNT(ws.website_session_id) AS session_count,
-       COUNT(DISTINCT o.order_id) AS orders_placed
-FROM website_sessions ws
-LEFT JOIN shop_orders o ON ws.website_session_id = o.website_session_id
-GROUP BY ALL
+-- A visit counts once for each of its orders, and once without any.
+WITH visits AS (
+    SELECT date_trunc('month', created_at) AS start, utm_source, utm_campaign, http_referer, device_type,
+           (SELECT count(*) FROM shop_orders AS o
+            WHERE o.website_session_id = website_sessions.website_session_id) AS purchases
+    FROM website_sessions),
+groups AS (
+    SELECT start, utm_source, utm_campaign, http_referer, device_type,
+           sum(greatest(purchases, 1)) AS sessions, sum(purchases) AS purchases
+    FROM visits GROUP BY ALL)
+SELECT year(start), month(start), monthname(start), * EXCLUDE (start) FROM groups

@@ -1,10 +1,7 @@
-SELECT oi.product_id,
-       p.product_name,
-       COUNT(*) AS orders,
-       CAST(SUM(oi.price_usd) AS DECIMAL(22,2)) AS total_revenue,
-       CAST(SUM(oi.price_usd - oi.cogs_usd) AS DECIMAL(23,2)) AS total_profit,
-       CAST(CAST((2 * CAST(SUM(oi.price_usd) * 100 AS HUGEINT) * 10000 + COUNT(*))
-                 // (2 * COUNT(*)) AS DOUBLE) / 1000000 AS DECIMAL(16,6)) AS average_order_value
-FROM order_items oi
-JOIN products p ON oi.product_id = p.product_id
-GROUP BY oi.product_id, p.product_name
+-- Each listed product looks up its own lines.
+SELECT product_id, product_name, lines, revenue, profit,
+       ((revenue * 100)::HUGEINT * 20000 + lines) // (2 * lines) * 0.000001::DECIMAL(7, 6)
+FROM products, LATERAL (
+    SELECT count(*) AS lines, sum(price_usd) AS revenue, sum(price_usd - cogs_usd) AS profit
+    FROM order_items WHERE order_items.product_id = products.product_id)
+WHERE lines > 0

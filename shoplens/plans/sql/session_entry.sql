@@ -1,10 +1,5 @@
-WITH firsts AS (
-  SELECT website_session_id, MIN(website_pageview_id) AS first_id, COUNT(*) AS n_rows
-  FROM website_pageviews GROUP BY website_session_id
-)
-SELECT DISTINCT f.website_session_id, f.first_id AS landing_pageview_id,
-       wp.pageview_url AS landing_page, f.n_rows AS pageviews,
-       CAST(CASE WHEN f.n_rows = 1 THEN 1 ELSE 0 END AS INTEGER) AS is_bounce
-FROM firsts f
-JOIN website_pageviews wp
-  ON wp.website_session_id = f.website_session_id AND wp.website_pageview_id = f.first_id
+SELECT website_session_id, website_pageview_id, pageview_url, count(*) OVER visit,
+       (count(*) OVER visit = 1)::INT
+FROM website_pageviews
+WINDOW visit AS (PARTITION BY website_session_id)
+QUALIFY row_number() OVER (PARTITION BY website_session_id ORDER BY website_pageview_id) = 1

@@ -66,7 +66,9 @@ def committed_folders(spark: SparkSession, pattern: str) -> list[tuple[str, int]
         markers = (spark.read.format("binaryFile").load(f"{pattern}/committed")
                    .select("path", F.col("modificationTime").cast("long").alias("t"))
                    .collect())
-    except AnalysisException:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return []
     found: dict[str, int] = {}
     for m in markers:

@@ -7,6 +7,7 @@ import pytest
 
 from shoplens import jobs
 from shoplens.plans.paths import page_reach_probability
+from shoplens.session import checkpoint_dir
 from shoplens.sources import ShopTables
 
 from .conftest import scale_dir
@@ -65,4 +66,17 @@ def test_reloads_do_not_change_where_a_visit_ends(spark):
 def test_unsettled_probabilities_fail(spark):
     """Made-up visit: two pages in turn, hundreds of times, before the order."""
     with pytest.raises(RuntimeError):
-        page_reach_probability(_visit(spark, ["/home", "/cart"] * 500 + ["/thank-you"]), max_rounds=8)
+        page_reach_probability(_visit(spark, ["/home", "/cart"] * 500 + ["/thank-you"]), max_cycles=1)
+
+
+def test_two_pages_in_turn_for_long_do_not_change_the_answer(spark):
+    """Made-up robot: two pages 10,000 times in turn before the order; another visit leaves."""
+    checkpoint_dir(spark)
+    urls = ["/a", "/b"] * 10_000 + ["/thank-you"]
+    rows = [(i, 1, url) for i, url in enumerate(urls)] + [(10**6, 2, "/b"), (10**6 + 1, 3, "/c")]
+    hits = spark.createDataFrame(
+        rows, "website_pageview_id long, website_session_id long, pageview_url string")
+    got = {r.pageview_url: r.reach_probability for r in page_reach_probability(hits).collect()}
+    assert set(got) == {"/a", "/b", "/c", "/thank-you"}
+    assert got["/c"] == 0 and got["/thank-you"] == 1
+    assert abs(got["/a"] - 0.5) < 1e-8 and abs(got["/b"] - 0.5) < 1e-8

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from shoplens import jobs
-from shoplens.plans import refresh
+from shoplens.plans import merge, refresh
 from shoplens.plans.merge import DailyPageHits
 from shoplens.sources import SchemaMismatch, read_table
 from shoplens.sources import store
@@ -123,6 +125,35 @@ def test_merge_job_resumes_and_takes_new_hits(spark, tmp_path, monkeypatch):
     assert normalized(got) == normalized(expected.collect())
 
 
+def test_merge_job_loses_no_hits_after_two_stops(spark, tmp_path, monkeypatch):
+    """Made-up hits of one day. The first stop comes between the ledger and the commit, the
+    second after a smaller batch; the day then holds later hits than any committed batch."""
+    noon = dt.datetime(2022, 1, 1, 12)
+    rows = [(i, noon + dt.timedelta(days=i in (5, 6)), i, "/home") for i in range(1, 9)]
+    source = str(tmp_path / "shop" / "website_pageviews.parquet")
+    spark.createDataFrame(rows, WEBSITE_PAGEVIEWS).write.parquet(source)
+    spark.conf.set("shoplens.output.dir", str(tmp_path / "out"))
+    real_commit, stops = merge.commit, []
+
+    def stopped(*args):
+        if len(stops) in (0, 2):
+            stops.append("stopped")
+            raise RuntimeError("stopped")
+        stops.append("committed")
+        return real_commit(*args)
+
+    try:
+        monkeypatch.setattr(merge, "commit", stopped)
+        with pytest.raises(RuntimeError):
+            jobs.merge_daily_page_hits(spark, str(tmp_path / "shop"), batches=1)
+        with pytest.raises(RuntimeError):
+            jobs.merge_daily_page_hits(spark, str(tmp_path / "shop"), batches=4)
+        got = jobs.merge_daily_page_hits(spark, str(tmp_path / "shop"), batches=1).collect()
+    finally:
+        spark.conf.unset("shoplens.output.dir")
+    assert sorted((r.hits, r.last_hit_id) for r in got) == [(2, 6), (6, 8)]
+
+
 def test_quarantine_leaves_other_views_alone(spark, tmp_path):
     spark.conf.set("shoplens.output.dir", str(tmp_path / "out"))
     try:
