@@ -6,11 +6,19 @@ against the declaration, and every column is cast to its declared type under
 ANSI rules, so a missing column or an unreadable value fails the job instead of
 turning into NULLs. Reads stay lazy: column pruning and filters from the
 reports reach the Parquet scan.
+
+Spark takes the schema from one file and fills columns that another file lacks
+with NULL. Here they are filled with a marker instead, through the default
+value that Spark keeps for columns added to a table later. No stored value comes
+near the markers, so a search for them reads little more than file footers.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,6 +38,55 @@ _WIDENINGS = {
 }
 
 
+# Per type, the SQL literal that stands for a column missing from a file.
+_MARKERS = {
+    T.StringType: "'\u0001column missing'", T.LongType: f"{-2 ** 63 + 1}L",
+    T.IntegerType: str(-2 ** 31 + 1), T.TimestampNTZType: "TIMESTAMP_NTZ'0001-01-01 00:00:01'",
+}
+
+
+def _marker(field: T.StructField) -> str | None:
+    kind = field.dataType
+    if isinstance(kind, T.DecimalType):
+        return f"CAST('-{'9' * (kind.precision - kind.scale)}' AS {kind.simpleString()})"
+    return _MARKERS.get(type(kind))
+
+
+def with_markers(schema: T.StructType) -> T.StructType:
+    """``schema`` for a Parquet reader that is to mark columns missing from a file."""
+    return T.StructType([
+        T.StructField(f.name, f.dataType, True, {"CURRENT_DEFAULT": _marker(f), "EXISTS_DEFAULT": _marker(f)})
+        if _marker(f) else f for f in schema.fields])
+
+
+def _is_missing(field: T.StructField) -> Column:
+    return F.col(field.name) == F.expr(_marker(field))
+
+
+def fail_where_missing(df: DataFrame, fields: list[T.StructField], name: str) -> DataFrame:
+    """``df``, read with markers, whose rows fail the job if a column was missing from their file."""
+    return df.withColumns({
+        f.name: F.when(_is_missing(f), F.raise_error(F.lit(f"{name}: a file lacks column {f.name}")))
+        .otherwise(F.col(f.name)) for f in fields if _marker(f)})
+
+
+def _read_whole_columns(spark: SparkSession, path: str, name: str, stored: T.StructType) -> DataFrame:
+    """Read several files, none of which may lack a declared column.
+
+    Wall-clock times can't be looked up in footers, so they are checked as they are read.
+    """
+    fields = [f for f in stored.fields if f.name in SCHEMAS[name].names]
+    rows = spark.read.schema(with_markers(T.StructType(fields))).parquet(path)
+    times = [f for f in fields if isinstance(f.dataType, T.TimestampNTZType)]
+    others = [f for f in fields if f not in times and _marker(f)]
+    found = rows.where(reduce(or_, map(_is_missing, others))).select(
+        "_metadata.file_path", *[_is_missing(f).alias(f.name) for f in others]).first()
+    if found:
+        lacking = [f.name for f in others if found[f.name]]
+        raise SchemaMismatch(f"{name}: {found['file_path']} lacks {', '.join(lacking)}")
+    return fail_where_missing(rows, times, name)
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -67,7 +124,12 @@ def conform(df: DataFrame, name: str) -> DataFrame:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one shop table, checked and cast to its declared schema."""
-    return conform(spark.read.parquet(table_path(data_dir, name)), name)
+    path = table_path(data_dir, name)
+    df = spark.read.parquet(path)
+    check_schema(name, df.schema, SCHEMAS[name])
+    if len(df.inputFiles()) > 1:
+        df = _read_whole_columns(spark, path, name, df.schema)
+    return conform(df, name)
 
 
 class ShopTables:

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shoplens.sources.schemas import WEBSITE_PAGEVIEWS
-from shoplens.sources.tables import check_schema
+from shoplens.sources.tables import check_schema, fail_where_missing, with_markers
 from shoplens.streaming.sinks import BatchVersionedTable
 
 PAGEVIEW = "website_pageview_id"
@@ -31,17 +31,20 @@ def read_stream(spark: SparkSession, source: str, schema, name: str,
     """A file stream of Parquet files under ``source`` with the declared schema.
 
     The files present now are checked against the declaration first (footers
-    only), so a missing column or a wrong type stops the job before it starts.
+    only), so a missing column or a wrong type stops the job before it starts. A
+    file that lacks a column stops it when the file is read, also if it arrives later.
     A single Parquet file is streamed by reading its folder filtered to its name.
     """
     check_schema(name, spark.read.parquet(source).schema, schema)
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(with_markers(schema))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if source.endswith(".parquet") and _is_single_file(spark, source):
         folder, file_name = source.rsplit("/", 1)
-        return reader.option("pathGlobFilter", file_name).parquet(folder)
-    return reader.parquet(source)
+        rows = reader.option("pathGlobFilter", file_name).parquet(folder)
+    else:
+        rows = reader.parquet(source)
+    return fail_where_missing(rows, schema.fields, name)
 
 
 def _is_single_file(spark: SparkSession, path: str) -> bool:
