@@ -7,6 +7,11 @@ segment may also allow for one element more on either side, and then counts for
 (pigeonhole principle). So every set is indexed under its subset in each segment and,
 where the cost model chooses so, under that subset with each one element left out.
 Sets with a common index entry are compared in full.
+
+All documents that quote one passage would meet under subsets made of nothing else. So word
+sequences that are frequent in a sample don't count as content: a subset of such alone is not
+indexed, and there are more segments to make up for it. Which sequences are taken for frequent
+changes the work, not the result. Sets that hold little else are in the end indexed in full.
 """
 
 from __future__ import annotations
@@ -26,7 +31,10 @@ from shoplens.llm.tables import staged
 from shoplens.llm.words import mix, utf8, window_hashes, word_hashes
 
 GROWTH = 1.38
-FALSE_MATCH_COST = 60.0
+FALSE_MATCH_COST = 10.0
+# Share of frequent elements that segments make up for, and the deals in which these don't count.
+FREQUENT_SHARE = 0.15
+SELECTIVE_DEALS = 2
 SKETCH_BITS = 512
 PARTNERS = 4
 FEW_PAIRS = 4
@@ -69,17 +77,21 @@ def allocate(smallest: int, largest: int, differ: int) -> Segments:
         same = max(0, differ + 1 - 2 * near)
         spare = 0
         if same + near > 1:
-            for _ in range(4):  # spare segments make all segments a little smaller
-                spare = _spare(smallest, same + spare, near)
+            for _ in range(6):  # spare segments make all segments a little smaller
+                spare = _spare(smallest * (1 - FREQUENT_SHARE), same + spare, near)
         plans.append(Segments(same + spare, near, spare))
     return min(plans, key=cost)
 
 
 class SetIndex:
-    """Index entries of hashed sets for a similarity of ``percent`` or more."""
+    """Index entries of hashed sets for a similarity of ``percent`` or more.
+
+    ``frequent`` holds sorted hashes that many sets have; all sets must be indexed with the same.
+    """
 
-    def __init__(self, percent: int):
+    def __init__(self, percent: int, frequent: np.ndarray | None = None):
         self.percent = percent
+        self.frequent = frequent if frequent is not None else np.zeros(0, "uint64")
         self.least_size = -(-percent // (100 - percent))  # smaller sets are linked when equal
 
     @lru_cache(maxsize=None)
@@ -107,39 +119,50 @@ class SetIndex:
         """Entries of a set of sorted, distinct hashes; two similar sets share one at least."""
         if len(hashes) < self.least_size:
             return np.zeros(0, "uint64")
-        found = []
+        found, rare = [], np.ones(len(hashes), "int64")
+        if len(self.frequent):
+            place = np.minimum(np.searchsorted(self.frequent, hashes), len(self.frequent) - 1)
+            rare = (self.frequent[place] != hashes).astype("int64")
         for band in self.bands(len(hashes)):
-            plan, dealt, turn = self.segments(band), hashes, 0
-            # A set with too many near-empty segments is dealt anew as well. Of two similar
+            plan, dealt, counts, turn = self.segments(band), hashes, rare, 0
+            # A set with too many segments short of content is dealt anew as well. Of two similar
             # sets, the one that is content first shares an entry of that deal.
             while True:
-                part, content = self._deal(dealt, plan, np.uint64(band << 20 | turn))
+                if turn >= SELECTIVE_DEALS:
+                    counts = np.ones_like(counts)
+                part, content = self._deal(dealt, counts, plan, np.uint64(band << 20 | turn))
                 found.append(part)
                 if content:
                     break
                 turn += 1
-                dealt = np.sort(mix(dealt + np.uint64(turn)))
+                dealt = mix(dealt + np.uint64(turn))
+                order = np.argsort(dealt)
+                dealt, counts = dealt[order], counts[order]
         return np.unique(np.concatenate(found))
 
     @staticmethod
-    def _deal(hashes: np.ndarray, plan: Segments, salt: np.uint64) -> tuple[np.ndarray, bool]:
+    def _deal(hashes: np.ndarray, counts: np.ndarray, plan: Segments,
+              salt: np.uint64) -> tuple[np.ndarray, bool]:
+        """Entries of one deal, and whether enough segments have content; ``counts`` is 1 for
+        the elements that are content and 0 for others."""
         n = plan.same + plan.near
         inner = np.arange(1, n, dtype="uint64") * np.uint64(((1 << 64) - 1) // n)
         edges = np.concatenate(([0], np.searchsorted(hashes, inner), [len(hashes)]))
-        held = np.diff(edges)
+        so_far = np.concatenate(([0], np.cumsum(counts)))
+        held = so_far[edges[1:]] - so_far[edges[:-1]]
         scrambled = mix(hashes ^ np.uint64(0xA5A5A5A5A5A5A5A5))
         sums = np.concatenate(([np.uint64(0)], np.cumsum(scrambled, dtype="uint64")))
         subset = sums[edges[1:]] - sums[edges[:-1]]
         name = mix(np.arange(n, dtype="uint64") + (salt << np.uint64(24)))
         out = [mix(subset + name)[held > 0]]
-        empty = int((held[:plan.same] == 0).sum())
+        short = int((held[:plan.same] == 0).sum())
         if plan.near:
-            near = held[plan.same:]
-            empty += 2 * int((near <= 1).sum())
-            segment = np.repeat(np.arange(plan.same, n), near)
-            less = mix(subset[segment] - scrambled[edges[plan.same]:] + name[segment])
-            out.append(less[held[segment] > 1])
-        return np.concatenate(out), empty <= plan.spare or n == 1
+            short += 2 * int((held[plan.same:] <= 1).sum())
+            segment = np.repeat(np.arange(plan.same, n), np.diff(edges)[plan.same:])
+            rest = slice(edges[plan.same], None)
+            less = mix(subset[segment] - scrambled[rest] + name[segment])
+            out.append(less[held[segment] > counts[rest]])
+        return np.concatenate(out), short <= plan.spare or n == 1
 
 
 def shingles(text: str | None, words: int) -> np.ndarray:
@@ -201,7 +224,28 @@ def set_table(docs: DataFrame, *, words: int) -> DataFrame:
     return rows.withColumn("row_key", F.xxhash64("doc_id", "text")).mapInPandas(describe, SETS)
 
 
-def index_entries(docs: DataFrame, *, words: int, percent: int) -> DataFrame:
+def frequent_shingles(docs: DataFrame, *, words: int, sample: int = 10_000, least: int = 5,
+                      most: int = 400_000) -> np.ndarray:
+    """Hashes of the word sequences that ``least`` of about ``sample`` different texts have.
+
+    If there are more than ``most``, the most frequent are taken.
+    """
+    share = sample / max(1, docs.count())
+    place = F.pmod(F.xxhash64("text"), F.lit(1 << 30))
+    texts = docs.select("text").where(place < int(min(1.0, share) * (1 << 30))).distinct()
+
+    def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for text in batch["text"]:
+                yield pd.DataFrame({"shingle": shingles(text, words).view("int64")})
+
+    counts = texts.mapInPandas(hashed, "shingle long").groupBy("shingle").count()
+    rows = counts.where(F.col("count") >= least).orderBy(F.desc("count"), "shingle").limit(most)
+    return np.sort(rows.select("shingle").toPandas()["shingle"].to_numpy("int64").view("uint64"))
+
+
+def index_entries(docs: DataFrame, *, words: int, percent: int,
+                  frequent: np.ndarray | None = None) -> DataFrame:
     """The index entries (entry, node) of all sets.
 
     They are many times the sets' number, so they go to the shuffle without being stored.
@@ -209,8 +253,10 @@ def index_entries(docs: DataFrame, *, words: int, percent: int) -> DataFrame:
     more than one row per task to an entry.
     """
 
+    shared = docs.sparkSession.sparkContext.broadcast(frequent)
+
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sets, seen = SetIndex(percent), set()
+        sets, seen = SetIndex(percent, shared.value), set()
         nodes, entries, held = [], [], 0
         for text in (text for batch in batches for text in batch["text"]):
             hashes = shingles(text, words)
@@ -317,8 +363,9 @@ def near_duplicates(docs: DataFrame, *, words: int = 5, percent: int = 80) -> Da
     sets = staged(set_table(docs, words=words), "sets")
     # Rows of an entry after its first; where the node is the same, a task repeated the set.
     first = F.first("node").over(Window.partitionBy("entry").orderBy("node"))
+    frequent = frequent_shingles(docs, words=words)
     shared = staged(
-        index_entries(docs, words=words, percent=percent).withColumn("first", first)
+        index_entries(docs, words=words, percent=percent, frequent=frequent).withColumn("first", first)
         .where("node <> first").distinct(), "shared-entries")
     wanted = shared.select("node").union(shared.select("first")).distinct()
     known = staged(sets.where("sketch IS NOT NULL").join(wanted, "node").groupBy("node")

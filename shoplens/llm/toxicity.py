@@ -55,8 +55,11 @@ def features(text: str | None) -> np.ndarray:
 
 
 def swapped(text: str) -> str:
-    """The text with every identity term replaced by the next one of its kind."""
-    return _TERM.sub(lambda found: _NEXT[found[0].lower()], text)
+    """The text with every identity term replaced by the next one of its kind.
+
+    Terms spelled with letters that only count as alike, such as a long s, stay as they are.
+    """
+    return _TERM.sub(lambda found: _NEXT.get(found[0].lower(), found[0]), text)
 
 
 @dataclass

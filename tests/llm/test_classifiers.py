@@ -95,3 +95,8 @@ def test_naming_a_group_does_not_raise_the_score(spark):
 def test_empty_tables(spark, empty_dir):
     assert jobs.document_languages(spark, empty_dir).count() == 0
     assert jobs.document_toxicity(spark, empty_dir).count() == 0
+
+
+def test_swapping_groups_leaves_unusual_letters_alone():
+    """Made-up sentence, as scanned old books spell it."""
+    assert toxicity.swapped("Chriſtians, christıans and Christians") == "Chriſtians, christıans and jews"

@@ -60,9 +60,12 @@ def test_chains_of_edited_copies(spark):
 @pytest.mark.parametrize("percent", [80, 85, 95])
 def test_similar_sets_share_an_index_entry(percent):
     rng = np.random.default_rng(percent)
-    index = SetIndex(percent)
+    frequent = np.sort(rng.integers(0, 1 << 63, 5000, dtype="uint64"))
+    index = SetIndex(percent, frequent)
     for size in [*range(1, 60), *rng.integers(60, 3000, 150)]:
-        one = rng.integers(0, 1 << 63, size, dtype="uint64")
+        quoted = rng.choice(frequent, rng.choice([0, size // 20, size // 3, size]), replace=False)
+        one = rng.permutation(np.concatenate(
+            (rng.integers(0, 1 << 63, size - len(quoted), dtype="uint64"), quoted)))
         most = 2 * size * (100 - percent) // (100 + percent)  # differences that keep the similarity
         gone = rng.integers(0, most + 1)
         other = np.concatenate((one[gone:], rng.integers(0, 1 << 63, most - gone, dtype="uint64")))
@@ -72,5 +75,19 @@ def test_similar_sets_share_an_index_entry(percent):
         assert len(shared) or (most == 0 and size < index.least_size)
 
 
+def test_documents_with_a_common_passage_do_not_all_meet():
+    """Made-up sets with one passage in all of them: pairs grow no faster than the sets."""
+    rng = np.random.default_rng(0)
+    passage = np.sort(rng.integers(0, 1 << 63, 46, dtype="uint64"))
+    index, pairs, sets, seen = SetIndex(80, passage), {}, 0, {}
+    for sets in range(1, 1601):
+        rest = rng.integers(0, 1 << 63, rng.integers(350, 2000), dtype="uint64")
+        for entry in index.entries(np.sort(np.concatenate((passage, rest)))).tolist():
+            seen[entry] = seen.get(entry, 0) + 1
+        if sets in (400, 1600):
+            pairs[sets] = sum(n * (n - 1) // 2 for n in seen.values())
+    assert pairs[1600] <= 4 * pairs[400] + 40
+
+
 def test_empty_table(spark, empty_dir):
     assert jobs.similar_documents(spark, empty_dir).count() == 0

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import os
 from collections import defaultdict
+from zlib import crc32
 
 import numpy as np
 
@@ -14,7 +15,6 @@ def test_pieces_join_to_the_tokens_of_their_documents(spark, corpus_dir):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     docs = spark.read.parquet(f"{corpus_dir}/documents.parquet").where("doc_id IS NOT NULL")
     rows = pack_documents(docs.dropDuplicates(["doc_id"]), rank_file=jobs.token_ranks()).collect()
     pieces = defaultdict(list)
@@ -29,6 +29,25 @@ def test_pieces_join_to_the_tokens_of_their_documents(spark, corpus_dir):
             assert ids.tolist() == [*expected, 0]
 
 
+def test_query_gives_the_tokenizers_ids_in_runs_of_one_length(spark, corpus_dir):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    expected = []
+    for doc in read(corpus_dir, "documents"):
+        ids = [*tokenizer.encode(doc["text"] or "", add_special_tokens=False).ids, 0]
+        start = 0
+        for length in piece_lengths(len(ids), 1024):
+            piece = np.array(ids[start:start + length], "<u4").tobytes()
+            expected.append((doc["doc_id"], start, length, crc32(piece), len(ids)))
+            start += length
+    rows = jobs.packed_sequences(spark, corpus_dir).collect()
+    assert ordered(tuple(row)[:5] for row in rows) == ordered(expected)
+    ids = sorted((row.sequence_id, row.length) for row in rows)
+    changes = sum(a[1] != b[1] for a, b in zip(ids, ids[1:]))
+    assert len({i for i, _ in ids}) == len(ids) and changes < len(ids) / 20
+
+
 def test_lengths_are_the_powers_of_two_in_a_number():
     for n in range(1, 300):
         lengths = piece_lengths(n, 64)
