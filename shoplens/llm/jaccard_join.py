@@ -162,7 +162,8 @@ class SetIndex:
             rest = slice(edges[plan.same], None)
             less = mix(subset[segment] - scrambled[rest] + name[segment])
             out.append(less[held[segment] > counts[rest]])
-        return np.concatenate(out), short <= plan.spare or n == 1
+        # Nothing can be gained by dealing into a single segment anew once all elements count.
+        return np.concatenate(out), short <= plan.spare or (n == 1 and bool(counts.all()))
 
 
 def shingles(text: str | None, words: int) -> np.ndarray:
