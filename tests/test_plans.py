@@ -60,3 +60,11 @@ def test_hourly_slots_grid_comes_from_date_bounds(spark):
     text = plan_text(jobs.hourly_weekday_sessions(spark, scale_dir("sf0.001")))
     assert "NestedLoop" not in text and "Cartesian" not in text
     assert "ReadSchema: struct<created_at:timestamp_ntz>" in text
+
+
+def test_landing_page_triage_reads_hits_once(spark):
+    """The site-wide totals come from the same shuffled rows as the pages."""
+    result = jobs.landing_page_triage(spark, scale_dir("sf0.001"))
+    result.collect()
+    final = result._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "ReusedExchange" in final
