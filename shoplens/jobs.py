@@ -13,15 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators import sessions as session_ops
-from shoplens.plans import (approx, attribution, conversion, facts, forecast, funnel, labels,
-                            landing, launches, limits, models, paths, quality, sales, sequences,
-                            shifts, traffic, views, visitors)
+from shoplens.plans import (approx, attribution, buyers, conversion, facts, forecast, funnel,
+                            labels, landing, launches, limits, models, paths, quality, sales,
+                            sequences, shifts, traffic, views, visitors, visits)
 from shoplens.plans.merge import DailyPageHits
 from shoplens.plans.refresh import refresh_report_tables as _refresh
 from shoplens.session import DEFAULT_CONF, STATE_STORE, checkpoint_dir, output_dir
 from shoplens.sources.ingest import ingest_shop_tables as _ingest
 from shoplens.sources.store import input_fingerprint, read_stored, source_name, store_table
 from shoplens.sources.tables import ShopTables, table_path
+from shoplens.streaming import carts as stream_carts
 from shoplens.streaming import counts as stream_counts
 from shoplens.streaming import orders as stream_orders
 from shoplens.streaming import pageviews as stream_pageviews
@@ -98,6 +99,12 @@ def refund_lag_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.refund_lag_by_product(t.refunds, t.items, t.products)
 
 
+def buyer_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    checkpoint_dir(spark)
+    t = _t(spark, data_dir)
+    return buyers.buyer_value_scores(t.orders, t.refunds)
+
+
 # Traffic -----------------------------------------------------------------
 
 def monthly_traffic_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -458,6 +465,14 @@ def visitors_by_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return visitors.visitors_by_month_range(spark.read.parquet(path))
 
 
+def rebuild_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store visits rebuilt from each visitor's hits as ``rebuilt_visits``; return them."""
+    t = _t(spark, data_dir)
+    path = store_table(visits.rebuilt_visits(t.pageviews, t.sessions), output_dir(spark),
+                       "rebuilt_visits")
+    return spark.read.parquet(path)
+
+
 def merge_daily_page_hits(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
     """Merge the hits that arrived since the last merged batch, then return the table.
 
@@ -532,3 +547,12 @@ def stream_order_channels(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{root}/sink", f"{root}/checkpoint")
     query.awaitTermination()
     return spark.read.schema(stream_orders.ORDER_CHANNELS).parquet(f"{root}/sink")
+
+
+def stream_open_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = _stream_root(spark, data_dir, "open_carts", "website_pageviews")
+    query = stream_carts.open_carts_stream(
+        spark, table_path(data_dir, "website_pageviews"), table_path(data_dir, "shop_orders"),
+        f"{root}/changes", f"{root}/checkpoint")
+    query.awaitTermination()
+    return stream_carts.open_carts(spark, f"{root}/changes")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoplens.plans import reference_sql
 from shoplens.sources import read_table
-from shoplens.streaming import counts, orders, pageviews
+from shoplens.streaming import carts, counts, orders, pageviews
 
 from .conftest import normalized, scale_dir
 
@@ -205,3 +205,22 @@ def test_order_channels_stream_waits_for_either_side(spark, tmp_path, duck_sf001
     got = spark.read.parquet(f"{folder}/sink")
     expected = duck_sf001.execute(reference_sql("stream_order_channels")).fetchall()
     assert normalized(got.collect()) == normalized(expected)
+
+
+def test_open_carts_stream_never_revives_a_cart(spark, tmp_path, duck_sf001):
+    """Orders before, between and after the hits of their visit, over a stop and a restart."""
+    folder = str(tmp_path)
+    hits = _split(spark, "website_pageviews", f"{folder}/h", 2, "website_pageview_id")
+    placed = _split(spark, "shop_orders", f"{folder}/o", 2, "order_id")
+    expected = normalized(duck_sf001.execute(reference_sql("stream_open_carts")).fetchall())
+    for part in range(2):
+        _feed(spark, hits[part:], f"{folder}/hits", 1)
+        _feed(spark, placed[part:], f"{folder}/orders", 1)
+        carts.open_carts_stream(
+            spark, f"{folder}/hits", f"{folder}/orders", f"{folder}/changes", f"{folder}/ckpt",
+            max_files_per_trigger=1).awaitTermination()
+    assert normalized(carts.open_carts(spark, f"{folder}/changes").collect()) == expected
+    # A batch that is written again after a stop changes nothing.
+    spark.read.parquet(f"{folder}/changes").write.parquet(f"{folder}/again")
+    spark.read.parquet(f"{folder}/again").write.mode("append").parquet(f"{folder}/changes")
+    assert normalized(carts.open_carts(spark, f"{folder}/changes").collect()) == expected
