@@ -11,6 +11,7 @@ import base64
 import gzip
 import hashlib
 import io
+import json
 from collections.abc import Iterator
 from typing import BinaryIO
 
@@ -26,6 +27,8 @@ RECORDS = ("record_id string, type string, date string, target_uri string, "
            "concurrent_to array<string>, payload_digest string, payload_bytes long, "
            "digest_matches boolean, fields map<string,string>, payload binary")
 RESPONSES = ("response", "revisit")
+PARTS = ("request", "metadata")
+BODY = "record_id: string, date: string, target_uri: string, fields: string"
 
 
 def base32(digest: bytes) -> str:
@@ -148,54 +151,104 @@ def parse_records(stream: BinaryIO, *, keep_payload: bool) -> Iterator[dict]:
 
 
 def read_archives(spark: SparkSession, path: str, *, keep_payload: bool = True) -> DataFrame:
-    """All records of the ``.gz`` archives under ``path``, one row each."""
+    """All records of the ``.gz`` archives under ``path``, put together where a file allows it.
+
+    Request and metadata records that belong to a response or revisit of their own file stand
+    in its row, in the columns of these names; other records have rows of their own. A task
+    holds one compressed archive (2 GB at most), its small records and one payload at a time.
+    """
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        columns = [field.split()[0] for field in RECORDS.split(", ")]
-        for batch in batches:
-            for content in batch["content"]:
-                rows: list[dict] = []
-                size = 0
-                for record in parse_records(gzip.GzipFile(fileobj=io.BytesIO(content)),
-                                            keep_payload=keep_payload):
-                    rows.append(record)
-                    size += len(record["payload"] or b"") + 500
-                    if size > 1 << 23:
-                        yield pd.DataFrame(rows, columns=columns)
-                        rows, size = [], 0
-                yield pd.DataFrame(rows, columns=columns)
+        columns = [field.split()[0] for field in RECORDS.split(", ")] + list(PARTS)
+        for content in (content for batch in batches for content in batch["content"]):
+            rows: list[dict] = []
+            size = 0
+            for record in _joined_records(content, keep_payload):
+                rows.append(record)
+                size += len(record["payload"] or b"") + 500
+                if size > 1 << 23:
+                    yield pd.DataFrame(rows, columns=columns)
+                    rows, size = [], 0
+            yield pd.DataFrame(rows, columns=columns)
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path)
-    return files.select("content").mapInPandas(parse, RECORDS)
+    parts = "".join(f", {name} struct<{BODY}>" for name in PARTS)
+    return files.select("content").mapInPandas(parse, RECORDS + parts)
+
+
+def _joined_records(content: bytes, keep_payload: bool) -> Iterator[dict]:
+    """The records of one archive, those of a capture as one.
+
+    The first pass keeps the small records and the names of all captures, the second
+    completes each capture as it comes by, so that no payload has to wait for its parts.
+    """
+
+    def records(**settings) -> Iterator[dict]:
+        return parse_records(gzip.GzipFile(fileobj=io.BytesIO(content)), **settings)
+
+    small, belongs = {}, set()
+    for record in records(keep_payload=False):
+        if record["type"] in RESPONSES:
+            belongs.add((record["record_id"], record["record_id"]))
+            belongs.update((record["record_id"], part) for part in record["concurrent_to"])
+        else:
+            small[record["record_id"]] = record
+    captures = {capture for capture, _ in belongs}
+    belongs.update((capture, name) for name, record in small.items()
+                   for capture in record["concurrent_to"] if capture in captures)
+    own: dict[tuple[str, str], str] = {}
+    for capture, name in belongs:
+        if name in small:
+            place = capture, small[name]["type"]
+            own[place] = min(name, own.get(place, name))
+    placed = {name for _, name in belongs}
+    for record in records(keep_payload=keep_payload):
+        if record["type"] in RESPONSES:
+            for kind in PARTS:
+                part = small.get(own.get((record["record_id"], kind)))
+                record[kind] = part and {
+                    "record_id": part["record_id"], "date": part["date"],
+                    "target_uri": part["target_uri"],
+                    "fields": None if part["fields"] is None else json.dumps(
+                        part["fields"], ensure_ascii=False, separators=(",", ":"))}
+            yield record
+        elif record["record_id"] not in placed:
+            yield record | dict.fromkeys(PARTS)
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:
     """One nested row per response or revisit: capture_id, response, request, metadata.
 
-    Records belong together when either names the other in WARC-Concurrent-To. A capture
-    without a request or metadata record has null there; of several, the one with the
-    smallest record id is taken. Records that name no known response are left out.
+    Records belong together when either names the other in WARC-Concurrent-To. Those that lie
+    in one archive were joined when it was read; only captures that lack a part there are
+    joined with the records left over from all archives. A capture without a request or metadata
+    record has null there; of several, the one with the smallest record id is taken. Records
+    that name no known response are left out.
     """
     answers = F.col("type").isin(*RESPONSES)
-    named = records.select("record_id", "type", F.explode("concurrent_to").alias("other"))
-    links = (named.where(~answers).select(F.col("record_id").alias("part"), F.col("other").alias("capture"))
+    response = F.struct(*[c for c in records.columns if c not in ("concurrent_to", *PARTS)])
+    capture = [F.col("record_id").alias("capture_id"), response.alias("response"), *PARTS]
+    lacking = F.col("request").isNull() | F.col("metadata").isNull()
+    whole = records.where(answers & ~lacking).select(*capture)
+
+    left = records.where(~answers | lacking)
+    named = left.select("record_id", "type", F.explode("concurrent_to").alias("other"))
+    links = (named.where(~answers).select(F.col("record_id").alias("part"), F.col("other").alias("capture_id"))
              .union(named.where(answers).select("other", "record_id")).distinct())
     body = F.struct("record_id", "date", "target_uri", F.to_json("fields").alias("fields"))
-    parts = (records.where(F.col("type").isin("request", "metadata"))
+    found = (left.where(F.col("type").isin(*PARTS))
              .select(F.col("record_id").alias("part"), "type", body.alias("body"))
-             .join(links, "part").groupBy("capture")
-             .agg(F.min(F.when(F.col("type") == "request", F.col("body"))).alias("request"),
-                  F.min(F.when(F.col("type") == "metadata", F.col("body"))).alias("metadata")))
-    response = F.struct(*[name for name in records.columns if name != "concurrent_to"])
-    return (records.where(answers).select(F.col("record_id").alias("capture"),
-                                          response.alias("response"))
-            .join(parts, "capture", "left")
-            .select(F.col("capture").alias("capture_id"), "response", "request", "metadata"))
+             .join(links, "part").groupBy("capture_id")
+             .agg(*[F.min(F.when(F.col("type") == kind, F.col("body"))).alias(f"other_{kind}")
+                    for kind in PARTS]))
+    completed = (left.where(answers).select(*capture).join(found, "capture_id", "left")
+                 .select("capture_id", "response",
+                         *[F.coalesce(kind, f"other_{kind}").alias(kind) for kind in PARTS]))
+    return whole.union(completed)
 
 
 def archived_captures(pages: DataFrame, path: str, **settings) -> DataFrame:
     """Write ``pages`` to ``path`` and return the captures read back, with their payloads."""
     write_archives(pages, path, **settings)
-    records = staged(read_archives(pages.sparkSession, path), "warc-records")
     # Stored whole, so that a caller who reads a few columns doesn't take payloads out of them.
-    return staged(assemble_captures(records), "captures")
+    return assemble_captures(staged(read_archives(pages.sparkSession, path), "captures"))

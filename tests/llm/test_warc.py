@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 from base64 import b32encode
+from gzip import compress
 from hashlib import sha1
 
 from shoplens.llm import jobs
@@ -37,15 +38,29 @@ def test_archived_captures_hold_the_page_content(spark, corpus_dir, tmp_path):
             == {(p["html"] or "").encode() for p in read(corpus_dir, "pages")})
 
 
-def test_records_that_name_no_capture_stay_apart(spark, corpus_dir):
-    """Made-up records: the response names its request, metadata is missing, one record is stray."""
-    columns = ("record_id string, type string, date string, target_uri string, "
-               "concurrent_to array<string>, fields map<string,string>")
-    records = spark.createDataFrame([
-        ("a", "response", "d", "u", ["b"], None), ("b", "request", "d", "u", [], None),
-        ("c", "metadata", "d", "u", ["gone"], None)], columns)
-    row, = assemble_captures(records).collect()
-    assert (row.capture_id, row.request.record_id, row.metadata) == ("a", "b", None)
+def _record(kind: str, name: str, *concurrent: str) -> bytes:
+    links = "".join(f"WARC-Concurrent-To: {other}\r\n" for other in concurrent)
+    block = {"response": "HTTP/1.1 200 OK\r\n\r\n" + name, "metadata": f"from: {name}\r\n"}.get(kind, "")
+    return (f"WARC/1.1\r\nWARC-Type: {kind}\r\nWARC-Record-ID: {name}\r\n{links}"
+            f"Content-Type: {'application/warc-fields' if kind == 'metadata' else 'x'}\r\n"
+            f"Content-Length: {len(block)}\r\n\r\n{block}\r\n\r\n").encode()
+
+
+def test_captures_are_joined_within_and_across_archives(spark, tmp_path):
+    """Made-up archives: parts before and after their response, named by either side, in another
+    file, twice, and without any response."""
+    files = {
+        "one": [_record("request", "a1", "a"), _record("response", "a"), _record("metadata", "a3", "a"),
+                _record("metadata", "a2", "a"), _record("response", "b", "b1"), _record("response", "c")],
+        "two": [_record("request", "b1"), _record("metadata", "b2", "b"), _record("metadata", "x", "gone"),
+                _record("response", "d", "d1"), _record("request", "d1")]}
+    for name, records in files.items():
+        (tmp_path / f"{name}.gz").write_bytes(compress(b"".join(records)))
+    rows = assemble_captures(read_archives(spark, str(tmp_path))).collect()
+    assert {r.capture_id: (bytes(r.response.payload), r.request and r.request.record_id,
+                           r.metadata and r.metadata.fields) for r in rows} == {
+        "a": (b"a", "a1", '{"from":"a2"}'), "b": (b"b", "b1", '{"from":"b2"}'),
+        "c": (b"c", None, None), "d": (b"d", "d1", None)}
 
 
 def test_empty_table(spark, empty_dir):
