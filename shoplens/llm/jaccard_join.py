@@ -35,7 +35,7 @@ FALSE_MATCH_COST = 10.0
 # Share of frequent elements that segments make up for, and the deals in which these don't count.
 FREQUENT_SHARE = 0.15
 SELECTIVE_DEALS = 2
-SKETCH_BITS = 512
+SKETCH_BITS = 1024
 PARTNERS = 4
 FEW_PAIRS = 4
 ENTRY_BLOCK = 100_000
