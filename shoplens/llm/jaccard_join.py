@@ -38,6 +38,7 @@ SELECTIVE_DEALS = 2
 SKETCH_BITS = 1024
 PARTNERS = 4
 FEW_PAIRS = 4
+MARKS = 16
 ENTRY_BLOCK = 100_000
 SETS = "doc_id long, row_key long, size long, node long, sketch array<long>"
 
@@ -183,7 +184,7 @@ def _node(hashes: np.ndarray) -> int:
 
 
 def _sketch(hashes: np.ndarray) -> np.ndarray:
-    """Whether each of 512 buckets holds an odd number of the hashes, as bits of 8 integers."""
+    """Whether each of ``SKETCH_BITS`` buckets holds an odd number of the hashes, as bits."""
     counts = np.bincount((hashes & np.uint64(SKETCH_BITS - 1)).astype("int64"),
                          minlength=SKETCH_BITS)
     return np.packbits((counts & 1).astype("uint8")).view("int64")
@@ -346,6 +347,30 @@ def _partners(member: DataFrame, turn: int, percent: int) -> DataFrame:
     return taken.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
 
 
+def pairs_to_compare(member: DataFrame, percent: int) -> DataFrame:
+    """All pairs (a, b) of nodes in different groups that share an entry and may be similar.
+
+    Large sets that are almost similar share hundreds of entries. So each node carries marks,
+    its smallest entry in each of ``MARKS`` classes, and an entry leaves a pair to a smaller one
+    that is a mark of both. The smallest entry of a pair never does, so no pair is lost.
+    """
+    of_class = F.pmod("entry", F.lit(MARKS))
+    marks = member.groupBy("node").agg(F.array(*[
+        F.min(F.when(of_class == i, F.col("entry"))) for i in range(MARKS)]).alias("marks"))
+    member = member.join(marks, "node")
+    # Both sides of a pair cannot be in an entry's largest group, so one side leaves it out.
+    largest = (member.groupBy("entry", "group").count().groupBy("entry")
+               .agg(F.max_by("group", F.struct("count", "group")).alias("largest")))
+    outside = member.join(largest, "entry").where("group <> largest").drop("largest")
+    other = member.select("entry", *[F.col(c).alias(f"other_{c}") for c in ("node", "set", "group", "marks")])
+    common = F.least(*[F.when(F.col("marks")[i] == F.col("other_marks")[i], F.col("marks")[i])
+                       for i in range(MARKS)])
+    return (outside.join(other, "entry")
+            .where((F.col("group") != F.col("other_group")) & _may_be_similar("set", "other_set", percent)
+                   & F.coalesce(F.col("entry") <= common, F.lit(True)))
+            .select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b")))
+
+
 def near_duplicates(docs: DataFrame, *, words: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents linked by similar word sequences.
 
@@ -391,16 +416,8 @@ def near_duplicates(docs: DataFrame, *, words: int = 5, percent: int = 80) -> Da
         groups = staged(components(stars.union(linked(_partners(member, turn, percent)))), "groups")
         stars = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
         member, turn, before = undecided(member), turn + 1, now
-    # Both sides of a pair cannot be in an entry's largest group, so one side leaves it out.
-    largest = (member.groupBy("entry", "group").count().groupBy("entry")
-               .agg(F.max_by("group", F.struct("count", "group")).alias("largest")))
-    outside = member.join(largest, "entry").where("group <> largest").drop("largest")
-    other = member.select("entry", *[F.col(c).alias(f"other_{c}") for c in ("node", "set", "group")])
-    apart = (outside.join(other, "entry")
-             .where((F.col("group") != F.col("other_group")) & _may_be_similar("set", "other_set", percent))
-             .select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b"))
-             .distinct())
-    more = _similar(apart, texts, words=words, percent=percent)
+    left = pairs_to_compare(member, percent).distinct()
+    more = _similar(left, texts, words=words, percent=percent)
     groups = staged(components(stars.union(more)), "groups")
     rows = (sets.select("doc_id", "row_key", "size", "node").join(groups, "node", "left")
             .withColumn("group", F.coalesce("component", "node")))

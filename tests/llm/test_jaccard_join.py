@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from shoplens.llm import jobs
-from shoplens.llm.jaccard_join import SetIndex, drop_near_duplicates
+from shoplens.llm.jaccard_join import SKETCH_BITS, SetIndex, drop_near_duplicates, pairs_to_compare
 from tests.llm.plain import ordered, read, words
 
 
@@ -89,5 +89,19 @@ def test_documents_with_a_common_passage_do_not_all_meet():
     assert pairs[1600] <= 4 * pairs[400] + 40
 
 
+def test_sets_with_many_common_entries_are_paired_about_once(spark):
+    """Made-up index: 40 sets in 20 groups, each in half of 600 entries; one pair meets once."""
+    rng = np.random.default_rng(3)
+    member = [(entry, node, node // 2, (1000, [0] * (SKETCH_BITS // 64)))
+              for entry in rng.integers(-1 << 62, 1 << 62, 600).tolist()
+              for node in np.flatnonzero(rng.random(40) < 0.5).tolist()]
+    member += [(5, node, node, (1000, [0] * (SKETCH_BITS // 64))) for node in (100, 101)]
+    found = [tuple(row) for row in pairs_to_compare(spark.createDataFrame(
+        member, "entry long, node long, group long, set struct<size long, sketch array<long>>"), 80).collect()]
+    expected = {(a, b) for b in range(40) for a in range(b) if a // 2 != b // 2} | {(100, 101)}
+    assert set(found) == expected
+    assert len(found) < 12 * len(expected)  # every pair has about 150 common entries
+
+
 def test_empty_table(spark, empty_dir):
     assert jobs.similar_documents(spark, empty_dir).count() == 0
