@@ -121,6 +121,20 @@ def _range_ends(keys: np.ndarray, ranges: int) -> np.ndarray:
     return np.searchsorted(keys, np.array([width * i for i in range(1, ranges)], "uint64"))
 
 
+def added_counts(group: pd.DataFrame) -> pd.DataFrame:
+    """Give every block of one range the sums of all blocks' counts, in the order of its keys."""
+    parts = [np.frombuffer(keys, "uint64") for keys in group["keys"]]
+    _, place = np.unique(np.concatenate(parts), return_inverse=True)
+    counts = np.concatenate([_unpacked(n, "uint32") for n in group["counts"]])
+    total = np.bincount(place, counts)
+    found = np.split(total[place].astype("uint64"), np.cumsum([len(x) for x in parts])[:-1])
+    out = group[["kind", "range", "block"]].copy()
+    out["counts"] = [_packed(x) for x in found]
+    out["distinct"] = 0
+    out.iloc[0, out.columns.get_loc("distinct")] = int((total > 0).sum())
+    return out
+
+
 def corpus_counts(blocks: DataFrame, ranges: int) -> DataFrame:
     """For each block, kind and range: corpus counts of its keys, in the keys' order.
 
@@ -141,20 +155,8 @@ def corpus_counts(blocks: DataFrame, ranges: int) -> DataFrame:
                                                           np.split(counts, ends))) if len(n)],
                         columns=["kind", "range", "block", "keys", "counts"])
 
-    def add(group: pd.DataFrame) -> pd.DataFrame:
-        parts = [np.frombuffer(keys, "uint64") for keys in group["keys"]]
-        _, place = np.unique(np.concatenate(parts), return_inverse=True)
-        counts = np.concatenate([_unpacked(n, "uint32") for n in group["counts"]])
-        total = np.bincount(place, counts)
-        found = np.split(total[place].astype("uint32"), np.cumsum([len(x) for x in parts])[:-1])
-        out = group[["kind", "range", "block"]].copy()
-        out["counts"] = [_packed(x) for x in found]
-        out["distinct"] = 0
-        out.iloc[0, out.columns.get_loc("distinct")] = int((total > 0).sum())
-        return out
-
     sent = blocks.select("block", "words", "tokens", "lengths", "train").mapInPandas(entries, ENTRIES)
-    return sent.groupBy("kind", "range").applyInPandas(add, COUNTS)
+    return sent.groupBy("kind", "range").applyInPandas(added_counts, COUNTS)
 
 
 @dataclass
@@ -210,7 +212,7 @@ def scored(docs: DataFrame) -> DataFrame:
         row = block.iloc[0]
         t = _tokens(row["words"], row["tokens"], row["lengths"], row["train"])
         parts = parts.sort_values(["kind", "range"])
-        word, pair = (np.concatenate([_unpacked(x, "uint32") for x in
+        word, pair = (np.concatenate([_unpacked(x, "uint64") for x in
                                       parts["counts"][parts["kind"] == kind]]).astype("float64")
                       for kind in (WORD, PAIR))
         return t, pair[t.pair], word[t.before], word[t.word]

@@ -86,19 +86,20 @@ class LanguageModel:
         return list(out), score
 
 
-def _labelled_texts(labelled: DataFrame, per_language: int) -> DataFrame:
+def _labelled_texts(labelled: DataFrame, per_language: int, most: int | None = None) -> DataFrame:
     rows = labelled.select("text", F.col("lang").cast("string")).dropna()
     return sample_texts(rows, rows.select(F.xxhash64("text").alias("key"), "lang"), "lang",
-                        per_group=per_language)
+                        per_group=per_language, most=most)
 
 
-def train(labelled: DataFrame, *, per_language: int = 500) -> LanguageModel:
+def train(labelled: DataFrame, *, per_language: int = 500, most: int = 10_000) -> LanguageModel:
     """Fit a model on columns text and lang; rows with a null in either are left out.
 
-    The fit uses about ``per_language`` different texts of every language that
-    occurs; the driver holds about 25 MB for each language. Short pieces of each text are learned too, so that short texts are told apart.
+    The fit uses about ``per_language`` different texts of every language that occurs, fewer
+    if these would be more than ``most`` in all; the driver holds about 50 KB for each text.
+    Short pieces of each text are learned too, so that short texts are told apart.
     """
-    sample = _labelled_texts(labelled, per_language)
+    sample = _labelled_texts(labelled, per_language, most)
 
     def profiles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -28,20 +28,23 @@ def bounded_sample(rows: DataFrame, group: str, key: Column, *, per_group: int,
 
 
 def sample_texts(texts: DataFrame, keys: DataFrame, group: str, *, per_group: int,
-                 groups: int | None = None) -> DataFrame:
+                 groups: int | None = None, most: int | None = None) -> DataFrame:
     """About ``per_group`` different texts for each value of ``group``, or all if there are fewer.
 
     ``texts`` has the column text; ``keys`` has ``group`` and key, the ``xxhash64`` of a text.
     So texts stay where they are while their groups are looked up. Copies of a text within a
     group count as one, both for the share taken and in the sample: no text crowds out others.
     The texts are those with the lowest hashes, so the sample does not depend on partitioning.
-    With ``groups``, only that many values, those with the most texts, take part.
+    With ``groups``, only that many values, those with the most texts, take part. With ``most``,
+    all values share about that many texts if ``per_group`` of each would be more.
     """
     counts = (keys.groupBy(group).agg(F.count_distinct("key").alias("texts"))
               .orderBy(F.desc("texts"), group).collect())[:groups]
     if not counts:
         kind = keys.schema[group].dataType
         return texts.select("text", F.lit(None).cast(kind).alias(group)).limit(0)
+    if most is not None:
+        per_group = max(1, min(per_group, most // len(counts)))
     scale = 1 << 40
     share = F.create_map(*[F.lit(x) for row in counts for x in
                            (row[0], min(scale, -(-per_group * scale // row[1])))])

@@ -9,7 +9,8 @@ import pytest
 
 from shoplens.llm import jobs
 from shoplens.llm.language_model import (
-    END as END_HASH, PAIR, STEPS, _block, _tokens, corpus_counts, learned_weights)
+    END as END_HASH, PAIR, STEPS, _block, _packed, _tokens, _unpacked, added_counts, corpus_counts,
+    learned_weights)
 from tests.llm.plain import ordered, read, remainder, words
 
 END = None
@@ -41,6 +42,17 @@ def test_no_two_of_millions_of_pairs_are_counted_as_one(spark):
     assert counts.where(f"kind = {PAIR}").first().distinct == len(pairs)
 
 
+def test_counts_beyond_32_bits():
+    """Made-up blocks that together hold one word six billion times."""
+    group = pd.DataFrame({
+        "kind": 0, "range": 0, "block": [0, 1],
+        "keys": [np.array(keys, "uint64").tobytes() for keys in ([3, 7], [7, 9])],
+        "counts": [_packed(np.array(n, "uint32")) for n in ([1, 3_000_000_000], [3_000_000_000, 0])]})
+    out = added_counts(group)
+    assert [_unpacked(n, "uint64").tolist() for n in out["counts"]] == [[1, 6_000_000_000], [6_000_000_000, 0]]
+    assert out["distinct"].tolist() == [2, 0]
+
+
 def test_weights_are_found_by_expectation_maximisation():
     """Made-up estimates: of two buckets, pairs tell everything in one and nothing in the other."""
     high, none = 3 * STEPS + 2 * STEPS, -1
