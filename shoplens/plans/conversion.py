@@ -156,29 +156,29 @@ def conversion_change_drivers(sessions: DataFrame, orders: DataFrame) -> DataFra
     that had visits. ``mix_effect`` is the part due to the group's changed share of visits,
     ``rate_effect`` that due to its changed orders per visit; over a quarter's groups both
     add up to the change in orders per visit. A group without visits in one of the two
-    quarters keeps its rate of the other.
+    quarters keeps its rate of the other. Visits without a time belong to no quarter.
+
+    The counts of a quarter and group are made once and then stand in two places: in their
+    own quarter and, as the previous counts, in the next one.
     """
     group = ["utm_source", "device_type"]
-    now = (conversion_by(sessions, orders, _year_quarter() + [F.col(c) for c in group])
-           .select("year", "quarter", *group, F.col("total_sessions").alias("sessions"),
-                   F.col("total_orders").alias("orders")))
-    in_time = Window.orderBy("year", "quarter")  # one row per quarter
-    totals = now.groupBy("year", "quarter").agg(F.sum("sessions").alias("n1"),
-                                                F.sum("orders").alias("o1"))
-    totals = totals.select("*", *[F.lag(c).over(in_time).alias(name) for c, name in (
-        ("year", "last_year"), ("quarter", "last_quarter"), ("n1", "n0"), ("o1", "o0"))]
-                           ).where("n0 IS NOT NULL")
-    none = F.lit(0).cast("bigint")
-    before = (now.withColumnsRenamed({"year": "last_year", "quarter": "last_quarter"})
-              .join(totals.select("year", "quarter", "last_year", "last_quarter"),
-                    ["last_year", "last_quarter"])
-              .select("year", "quarter", *group, none.alias("sessions"), none.alias("orders"),
-                      F.col("sessions").alias("previous_sessions"),
-                      F.col("orders").alias("previous_orders")))
     counts = ["sessions", "orders", "previous_sessions", "previous_orders"]
-    both = (now.withColumns({"previous_sessions": none, "previous_orders": none})
-            .unionByName(before).groupBy("year", "quarter", *group)
-            .agg(*[F.sum(c).alias(c) for c in counts]).join(totals, ["year", "quarter"]))
+    now = (conversion_by(sessions, orders, _year_quarter() + [F.col(c) for c in group])
+           .where("year IS NOT NULL"))
+    later = (Window.orderBy(F.col("year") * 4 + F.col("quarter"))  # one row per quarter and group
+             .rangeBetween(1, Window.unboundedFollowing))
+    none, seen, placed = F.lit(0).cast("bigint"), F.col("total_sessions"), F.col("total_orders")
+    places = [F.struct(at.getField("year").alias("year"), at.getField("quarter").alias("quarter"),
+                       *[n.alias(c) for n, c in zip(numbers, counts)])
+              for at, numbers in ((F.struct("year", "quarter"), (seen, placed, none, none)),
+                                  (F.col("next"), (none, none, seen, placed)))]
+    quarter = Window.partitionBy("year", "quarter")
+    both = (now.withColumn("next", F.min(F.struct("year", "quarter")).over(later))
+            .select(*group, F.inline(F.array(*places))).where("year IS NOT NULL")
+            .groupBy("year", "quarter", *group).agg(*[F.sum(c).alias(c) for c in counts])
+            .withColumns({total: F.sum(c).over(quarter)
+                          for total, c in zip(("n1", "o1", "n0", "o0"), counts)})
+            .where("n0 > 0 AND n1 > 0"))
     rate_now, rate_before = (F.when(F.col(n) > 0, F.col(o) / F.col(n)) for o, n in (
         ("orders", "sessions"), ("previous_orders", "previous_sessions")))
     r1, r0 = F.coalesce(rate_now, rate_before), F.coalesce(rate_before, rate_now)

@@ -221,25 +221,20 @@ def repeat_purchase_rate(orders: DataFrame, horizons: tuple[int, ...] = (30, 60,
     """Per month of a buyer's first order: buyers, and how many ordered again
     within each horizon (in days) of that first order.
 
-    The first order is the earliest (ties: lowest order id). Buyers are reduced
-    to one row each, joined back to their orders on the buyer id (adaptive
-    execution splits a buyer with very many orders across tasks) and reduced
-    again to one row per buyer with a 0/1 flag per horizon.
+    The first order is the earliest (ties: lowest order id). Whether a buyer came back in time
+    shows in the first two orders alone, so every task passes on no more than these, however
+    many a buyer has. Orders without a buyer count as one buyer who never comes back.
     """
-    firsts = (orders.groupBy("user_id")
-              .agg(F.min_by(F.struct("created_at", "order_id"),
-                            F.struct("created_at", "order_id")).alias("_first")))
-    firsts = firsts.select("user_id", F.col("_first.created_at").alias("first_at"),
-                           F.col("_first.order_id").alias("first_order_id"))
-    later = (orders.select("user_id", "order_id", "created_at")
-             .join(firsts, "user_id")
-             .where(F.col("order_id") != F.col("first_order_id")))
-    flags = [F.max(F.when(F.col("created_at") <= F.col("first_at")
-                          + F.make_interval(days=F.lit(n)), 1).otherwise(0)).alias(f"_r{n}")
-             for n in horizons]
-    repeats = later.groupBy("user_id").agg(*flags)
-    buyers = firsts.join(repeats, "user_id", "left")
+    in_time = Window.partitionBy("user_id").orderBy("created_at", "order_id")
+    nth = (orders.select("user_id", "order_id", "created_at")
+           .withColumn("_n", F.dense_rank().over(in_time)).where("_n <= 2"))
+    buyers = nth.groupBy("user_id").agg(
+        F.max(F.when(F.col("_n") == 1, F.col("created_at"))).alias("first_at"),
+        F.max(F.when(F.col("_n") == 2, F.col("created_at"))).alias("second_at"))
     ts = F.col("first_at")
+    buyers = buyers.select(ts, *[
+        (F.col("user_id").isNotNull() & (F.col("second_at") <= ts + F.make_interval(days=F.lit(n))))
+        .cast("int").alias(f"_r{n}") for n in horizons])
     sums = [F.coalesce(F.sum(f"_r{n}"), F.lit(0)).cast("bigint").alias(f"repeat_{n}d")
             for n in horizons]
     monthly = (buyers.groupBy(cal.year(ts).alias("year"), cal.month(ts).alias("month"))

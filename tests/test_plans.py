@@ -42,11 +42,19 @@ def test_top_k_is_trimmed_before_the_window(spark):
     assert "WindowGroupLimit" in text
 
 
-def test_sequence_shuffles_hits_once_by_visit_and_block(spark):
-    text = plan_text(jobs.page_transition_counts(spark, scale_dir("sf0.001")))
-    assert "REPARTITION_BY_COL" in text
-    assert text.count("hashpartitioning(website_session_id") >= 1
-    assert "Window" in text
+def final_plan(result) -> str:
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+
+
+@pytest.mark.parametrize("report", [
+    jobs.page_transition_counts, jobs.late_pageviews_report, jobs.repeat_purchase_rate])
+def test_reports_that_read_their_table_once(spark, report):
+    assert final_plan(report(spark, scale_dir("sf0.001"))).count("FileScan") == 1
+
+
+def test_conversion_drivers_count_visits_and_orders_once(spark):
+    assert final_plan(jobs.conversion_change_drivers(spark, scale_dir("sf0.001"))).count("FileScan") == 2
 
 
 def test_cross_sell_reads_only_extra_lines_and_pairs_by_key(spark):
@@ -64,7 +72,4 @@ def test_hourly_slots_grid_comes_from_date_bounds(spark):
 
 def test_landing_page_triage_reads_hits_once(spark):
     """The site-wide totals come from the same shuffled rows as the pages."""
-    result = jobs.landing_page_triage(spark, scale_dir("sf0.001"))
-    result.collect()
-    final = result._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
-    assert "ReusedExchange" in final
+    assert "ReusedExchange" in final_plan(jobs.landing_page_triage(spark, scale_dir("sf0.001")))
