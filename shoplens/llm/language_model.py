@@ -127,9 +127,9 @@ def added_counts(group: pd.DataFrame) -> pd.DataFrame:
     _, place = np.unique(np.concatenate(parts), return_inverse=True)
     counts = np.concatenate([_unpacked(n, "uint32") for n in group["counts"]])
     total = np.bincount(place, counts)
-    found = np.split(total[place].astype("uint64"), np.cumsum([len(x) for x in parts])[:-1])
+    places = np.split(place, np.cumsum([len(x) for x in parts])[:-1])
     out = group[["kind", "range", "block"]].copy()
-    out["counts"] = [_packed(x) for x in found]
+    out["counts"] = [_packed(total[x].astype("uint64")) for x in places]
     out["distinct"] = 0
     out.iloc[0, out.columns.get_loc("distinct")] = int((total > 0).sum())
     return out
@@ -212,8 +212,8 @@ def scored(docs: DataFrame) -> DataFrame:
         row = block.iloc[0]
         t = _tokens(row["words"], row["tokens"], row["lengths"], row["train"])
         parts = parts.sort_values(["kind", "range"])
-        word, pair = (np.concatenate([_unpacked(x, "uint64") for x in
-                                      parts["counts"][parts["kind"] == kind]]).astype("float64")
+        word, pair = (np.concatenate([_unpacked(x, "uint64").astype("float64") for x in
+                                      parts["counts"][parts["kind"] == kind]])
                       for kind in (WORD, PAIR))
         return t, pair[t.pair], word[t.before], word[t.word]
 
