@@ -23,6 +23,7 @@ from math import ceil, exp, sqrt
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,6 +40,8 @@ SKETCH_BITS = 1024
 PARTNERS = 4
 FEW_PAIRS = 4
 MARKS = 16
+NO_MARK = 2 ** 63 - 1
+TILE = 4096
 ENTRY_BLOCK = 100_000
 SETS = "doc_id long, row_key long, size long, node long, sketch array<long>"
 
@@ -347,28 +350,86 @@ def _partners(member: DataFrame, turn: int, percent: int) -> DataFrame:
     return taken.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
 
 
-def pairs_to_compare(member: DataFrame, percent: int) -> DataFrame:
+def _close_pairs(rows: pa.Table, percent: int) -> pa.RecordBatch:
+    """The pairs (a, b) that ``pairs_to_compare`` finds in whole, sorted tiles.
+
+    Every row is held against the next one of its tile, then all against the second next, and
+    so on, so that many small tiles cost no more than a large one.
+    """
+    entry, low, high, part, node, group, size = (rows[name].to_numpy() for name in (
+        "entry", "low", "high", "part", "node", "group", "size"))
+    sketch, marks = (rows[name].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+                     for name in ("sketch", "marks"))
+    words = np.ascontiguousarray(sketch.T).view("uint64")  # signed numbers would lose their sign bit
+    starts = (np.diff(entry) != 0) | (np.diff(low) != 0) | (np.diff(high) != 0)
+    tile = np.concatenate(([0], np.cumsum(starts)))
+    at, apart, found = np.arange(len(rows)), 0, [np.zeros((2, 0), "int64")]
+    while len(at):
+        apart += 1
+        at = at[at < len(rows) - apart]
+        at = at[tile[at] == tile[at + apart]]
+        one, two = at, at + apart
+        fit = ((group[one] != group[two]) & ((part[one] != part[two]) | (low[one] == high[one]))
+               & (100 * np.minimum(size[one], size[two]) >= percent * np.maximum(size[one], size[two])))
+        one, two = one[fit], two[fit]
+        bits = np.bitwise_count(words[:, one] ^ words[:, two]).sum(axis=0, dtype="int64")
+        fit = (100 + percent) * bits <= (100 - percent) * (size[one] + size[two])
+        one, two = one[fit], two[fit]
+        common = np.where(marks[one] == marks[two], marks[one], NO_MARK).min(axis=1, initial=NO_MARK)
+        fit = entry[one] <= common
+        found.append(np.stack((node[one[fit]], node[two[fit]])))
+    pairs = np.sort(np.concatenate(found, axis=1), axis=0)
+    return pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
+
+
+def pairs_to_compare(member: DataFrame, percent: int, *, tile: int = TILE) -> DataFrame:
     """All pairs (a, b) of nodes in different groups that share an entry and may be similar.
 
     Large sets that are almost similar share hundreds of entries. So each node carries marks,
     its smallest entry in each of ``MARKS`` classes, and an entry leaves a pair to a smaller one
     that is a mark of both. The smallest entry of a pair never does, so no pair is lost.
+
+    An entry with more than about ``tile`` nodes is dealt into parts, and every two parts meet
+    in a tile of their own, so that no task has to hold or compare a whole crowded entry.
     """
     of_class = F.pmod("entry", F.lit(MARKS))
     marks = member.groupBy("node").agg(F.array(*[
-        F.min(F.when(of_class == i, F.col("entry"))) for i in range(MARKS)]).alias("marks"))
-    member = member.join(marks, "node")
-    # Both sides of a pair cannot be in an entry's largest group, so one side leaves it out.
-    largest = (member.groupBy("entry", "group").count().groupBy("entry")
-               .agg(F.max_by("group", F.struct("count", "group")).alias("largest")))
-    outside = member.join(largest, "entry").where("group <> largest").drop("largest")
-    other = member.select("entry", *[F.col(c).alias(f"other_{c}") for c in ("node", "set", "group", "marks")])
-    common = F.least(*[F.when(F.col("marks")[i] == F.col("other_marks")[i], F.col("marks")[i])
-                       for i in range(MARKS)])
-    return (outside.join(other, "entry")
-            .where((F.col("group") != F.col("other_group")) & _may_be_similar("set", "other_set", percent)
-                   & F.coalesce(F.col("entry") <= common, F.lit(True)))
-            .select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b")))
+        F.coalesce(F.min(F.when(of_class == i, F.col("entry"))), F.lit(NO_MARK))
+        for i in range(MARKS)]).alias("marks"))
+    # One row for at least ``tile`` members, so this table is small.
+    crowded = (member.groupBy("entry").agg(F.ceil(F.count(F.lit(1)) / tile).alias("parts"))
+               .where("parts > 1"))
+    parts = F.coalesce("parts", F.lit(1))
+    meets = F.transform(F.sequence(F.lit(0).cast("long"), parts - 1), lambda other: F.struct(
+        F.least("part", other).alias("low"), F.greatest("part", other).alias("high")))
+    rows = (member.join(marks, "node").join(F.broadcast(crowded), "entry", "left")
+            .withColumn("part", F.pmod(F.xxhash64("node"), parts))
+            .select("entry", "node", "group", "set.size", "set.sketch", "marks", "part",
+                    F.explode(meets).alias("tile"))
+            .select("*", "tile.low", "tile.high").drop("tile"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            rows = rows if rest is None else pa.concat_tables([rest, rows])
+            # The last tile may go on in the next batch.
+            last = np.ones(len(rows), bool)
+            for name in ("entry", "low", "high"):
+                values = rows[name].to_numpy()
+                last &= values == values[-1:]
+            whole = len(rows) - int(last.sum())
+            if whole:
+                yield _close_pairs(rows.slice(0, whole), percent)
+            rest = rows.slice(whole)
+        if rest is not None and len(rest):
+            yield _close_pairs(rest, percent)
+
+    # Work grows faster than rows, so tasks are not merged by their number of bytes.
+    tasks = int(member.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    key = ["entry", "low", "high"]
+    return (rows.repartition(tasks, *key).sortWithinPartitions(*key)
+            .mapInArrow(compare, "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame, *, words: int = 5, percent: int = 80) -> DataFrame:

@@ -103,5 +103,19 @@ def test_sets_with_many_common_entries_are_paired_about_once(spark):
     assert len(found) < 12 * len(expected)  # every pair has about 150 common entries
 
 
+@pytest.mark.parametrize("tile", [7, 4096])
+def test_no_pair_of_a_crowded_entry_is_lost(spark, tile):
+    """Made-up index: an entry of 300 sets, each like some of the others, beside small entries."""
+    rng = np.random.default_rng(5)
+    kinds = rng.integers(-1 << 63, 1 << 63, (12, SKETCH_BITS // 64))
+    sketches = [kinds[i % 12] ^ (1 << int(rng.integers(62))) for i in range(300)]
+    member = [(entry, node, node // 2, (400 + node % 5, sketches[node].tolist()))
+              for entry in range(-20, 20) for node in range(300) if entry == 0 or node % 40 == entry + 20]
+    found = pairs_to_compare(spark.createDataFrame(
+        member, "entry long, node long, group long, set struct<size long, sketch array<long>>"), 80, tile=tile)
+    assert set(map(tuple, found.collect())) == {
+        (a, b) for b in range(300) for a in range(b) if a // 2 != b // 2 and (b - a) % 12 == 0}
+
+
 def test_empty_table(spark, empty_dir):
     assert jobs.similar_documents(spark, empty_dir).count() == 0
