@@ -86,12 +86,6 @@ class LanguageModel:
         return list(out), score
 
 
-def _labelled_texts(labelled: DataFrame, per_language: int, most: int | None = None) -> DataFrame:
-    rows = labelled.select("text", F.col("lang").cast("string")).dropna()
-    return sample_texts(rows, rows.select(F.xxhash64("text").alias("key"), "lang"), "lang",
-                        per_group=per_language, most=most)
-
-
 def train(labelled: DataFrame, *, per_language: int = 500, most: int = 10_000) -> LanguageModel:
     """Fit a model on columns text and lang; rows with a null in either are left out.
 
@@ -99,7 +93,9 @@ def train(labelled: DataFrame, *, per_language: int = 500, most: int = 10_000) -
     if these would be more than ``most`` in all; the driver holds about 50 KB for each text.
     Short pieces of each text are learned too, so that short texts are told apart.
     """
-    sample = _labelled_texts(labelled, per_language, most)
+    rows = labelled.select("text", F.col("lang").cast("string")).dropna()
+    sample = sample_texts(rows, rows.select(F.xxhash64("text").alias("key"), "lang"), "lang",
+                          per_group=per_language, most=most)
 
     def profiles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -159,13 +155,13 @@ def detect(docs: DataFrame, model: LanguageModel) -> DataFrame:
             .drop("_found"))
 
 
-def least_usual_score(labelled: DataFrame, model: LanguageModel, *, most_below: float = 0.001,
-                      per_language: int = 5000) -> float:
+def least_usual_score(labelled: DataFrame, model: LanguageModel, *, most_below: float = 0.001) -> float:
     """The score that all but a share ``most_below`` of rightly told texts reach.
 
-    Texts in a language that was not learned mostly score less. About ``per_language``
-    different texts of each language are scored for it. Without labelled texts it is 0.
+    Texts in a language that was not learned mostly score less. All texts of known language are
+    scored for it; copies of a text count as one. Without labelled texts it is 0.
     """
-    told = (detect(_labelled_texts(labelled, per_language), model)
-            .where("lang_pred = lang"))
+    known = labelled.select("text", F.col("lang").cast("string")).dropna()
+    told = (detect(known, model).where("lang_pred = lang")
+            .select(F.xxhash64("text").alias("key"), "lang", "score").distinct())
     return told.agg(F.percentile_approx("score", most_below, 10_000)).first()[0] or 0.0

@@ -49,6 +49,20 @@ def test_texts_in_unlearned_languages_go_and_short_clean_ones_stay(spark):
     assert len(kept) >= 0.998 * docs.count()
 
 
+def test_usual_scores_come_from_all_texts_of_known_language(spark):
+    """Made-up texts: 20,000 clear ones and some in two languages, none of these with a low hash."""
+    mixed = F.col("id") % 100 < 2
+    texts = spark.range(20_000).select(
+        F.when(mixed, F.concat(F.lit("casa garden "), F.hex("id")))
+        .when(F.col("id") % 2 == 0, F.concat(F.lit("the house and the garden with a tree "), F.hex("id")))
+        .otherwise(F.concat(F.lit("la casa y el jardín con un árbol "), F.hex("id"))).alias("text"),
+        F.when(F.col("id") % 2 == 0, "en").otherwise("es").alias("lang"), mixed.alias("mixed"))
+    texts = texts.where(~F.col("mixed") | (F.pmod(F.xxhash64("text"), F.lit(1 << 40)) > 1 << 39))
+    model = languages.train(texts.where("not mixed"), per_language=20)
+    lowest = languages.detect(texts, model).where("lang_pred = lang").agg(F.min("score")).first()[0]
+    assert languages.least_usual_score(texts, model, most_below=0.0) == lowest
+
+
 def test_toxicity_of_held_out_documents(spark):
     folder = scale_dir("sf0.1")
     toxic = {x["doc_id"]: x["toxic"] for x in read(folder, "labels")}
