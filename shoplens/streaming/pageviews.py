@@ -2,16 +2,9 @@
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shoplens.sources.schemas import WEBSITE_PAGEVIEWS
 from shoplens.sources.tables import check_schema, fail_where_missing, with_markers
@@ -21,10 +14,6 @@ PAGEVIEW = "website_pageview_id"
 SESSION = "website_session_id"
 URL = "pageview_url"
 
-# The per-batch and per-visit functions below run in Python workers; shipping
-# them by value means the workers need pandas but not this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def read_stream(spark: SparkSession, source: str, schema, name: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
@@ -72,111 +61,37 @@ def ingest_pageviews(spark: SparkSession, source: str, sink: str, checkpoint: st
     return writer.start(sink)
 
 
-ENTRY_STATE = "min_id long, landing string, multi boolean"
-ENTRY_PARTIAL = "website_session_id long, min_id long, max_id long, landing string"
-ENTRY_DELTA = "landing_page string, total_sessions long, total_bounces long"
 BOUNCE_SCHEMA = "landing_page string, total_sessions long, total_bounces long"
 
 
-def _partial_entry(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Map-side combine before the shuffle to the per-visit state: each Arrow
-    batch of hits becomes one row per visit holding its lowest and highest hit
-    id and the URL of the lowest. A visit with most of the hits then ships one
-    row per batch instead of all its hits. A visit whose hits all lack an id
-    still yields a row (with NULL ids), so it is counted as a visit."""
-    for chunk in batches:
-        if chunk.empty:
-            continue
-        ids = chunk[PAGEVIEW]
-        valid = chunk[ids.notna()].sort_values(PAGEVIEW, kind="stable")
-        first = valid.drop_duplicates(SESSION, keep="first")
-        highest = valid.groupby(SESSION, dropna=False)[PAGEVIEW].max()
-        out = pd.DataFrame({
-            SESSION: first[SESSION].to_numpy(),
-            "min_id": first[PAGEVIEW].to_numpy(),
-            "max_id": highest.reindex(first[SESSION]).to_numpy(),
-            "landing": first[URL].to_numpy(),
-        })
-        missing = pd.Index(chunk[SESSION].drop_duplicates()).difference(
-            pd.Index(first[SESSION]))
-        if len(missing):
-            out = pd.concat([out, pd.DataFrame({
-                SESSION: missing.to_numpy(), "min_id": None, "max_id": None,
-                "landing": None})], ignore_index=True)
-        yield out
-
-
-def _track_entry(key: tuple, batches: Iterator[pd.DataFrame],
-                 state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per visit: keep its lowest hit id, that hit's URL and whether it has
-    more than one distinct hit id; emit the change of its (landing page,
-    bounce) contribution as -1/+1 deltas. A visit is a bounce when it has
-    exactly one distinct hit id. The state is three values per visit and the
-    partial rows are consumed chunk by chunk, so a huge visit needs no extra
-    memory."""
-    had = state.exists
-    if had:
-        min_id, landing, multi = state.get
-    else:
-        min_id, landing, multi = None, None, False
-    old = (landing, 0 if multi or min_id is None else 1) if had else None
-    for chunk in batches:
-        lows = chunk["min_id"].to_numpy()
-        valid = ~pd.isna(lows)
-        if not valid.any():
-            continue
-        lows = lows[valid]
-        highs = chunk["max_id"].to_numpy()[valid]
-        first = int(np.argmin(lows))
-        lowest = int(lows[first])
-        if not multi:
-            # More than one distinct id among this chunk's lowest and highest
-            # ids and the visit's lowest id so far.
-            multi = bool((highs != lows).any() or (lows != lows[0]).any()
-                         or (min_id is not None and int(lows[0]) != min_id))
-        if min_id is None or lowest < min_id:
-            url = chunk["landing"].to_numpy()[valid][first]
-            landing = None if pd.isna(url) else url
-            min_id = lowest
-    state.update((min_id, landing, multi))
-    new = (landing, 0 if multi or min_id is None else 1)
-    if old == new:
-        return
-    pages, visits, bounces = [new[0]], [1], [new[1]]
-    if old is not None:
-        pages.insert(0, old[0])
-        visits.insert(0, -1)
-        bounces.insert(0, -old[1])
-    yield pd.DataFrame({"landing_page": pages, "total_sessions": visits,
-                        "total_bounces": bounces})
-
-
 def landing_page_bounce_stream(spark: SparkSession, source: str, result_root: str,
                                checkpoint: str, *, max_files_per_trigger: int | None = None,
                                available_now: bool = True) -> StreamingQuery:
     """Keep visits and bounces per landing page current while hits stream in.
 
-    A late hit with a smaller id can change a visit's landing page or end its
-    bounce: the per-visit state emits the visit's old contribution with a
-    minus sign and the new one with a plus sign, and each micro-batch adds
-    those deltas to the stored counts as a new committed version. Hits are
-    first folded to one row per visit and Arrow batch on the map side, so the
-    shuffle into the state store carries partials, not every hit of a hot visit.
+    The state of a visit is its lowest hit id with that hit's URL, and its highest id. A visit
+    is a bounce when both ids are equal. Hits are folded into one row per visit and task before
+    the shuffle, so a visit with most of the hits ships few rows.
+
+    A late hit with a smaller id can change a visit's landing page or end its bounce, so each
+    micro-batch counts all visits in the state anew and stores the counts as a new committed
+    version. That takes time in proportion to the visits seen so far; with many of them, fewer
+    and larger batches are better.
     """
     hits = read_stream(spark, source, WEBSITE_PAGEVIEWS, "website_pageviews",
                        max_files_per_trigger).select(SESSION, PAGEVIEW, URL)
-    partials = hits.mapInPandas(_partial_entry, ENTRY_PARTIAL)
-    deltas = partials.groupBy(SESSION).applyInPandasWithState(
-        _track_entry, ENTRY_DELTA, ENTRY_STATE, "append", GroupStateTimeout.NoTimeout)
+    # A visit whose hits all lack an id still counts, without a landing page.
+    first = F.min(F.when(F.col(PAGEVIEW).isNotNull(), F.struct(PAGEVIEW, URL)))
+    visits = hits.groupBy(SESSION).agg(first.alias("first"), F.max(PAGEVIEW).alias("last_id"))
     table = BatchVersionedTable(spark, result_root, BOUNCE_SCHEMA)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        per_page = (batch.groupBy("landing_page")
-                    .agg(F.sum("total_sessions").cast("bigint").alias("total_sessions"),
-                         F.sum("total_bounces").cast("bigint").alias("total_bounces")))
-        table.add(per_page, batch_id, ["landing_page"], ["total_sessions", "total_bounces"])
+        per_page = batch.groupBy(F.col("first")[URL].alias("landing_page")).agg(
+            F.count(F.lit(1)).alias("total_sessions"),
+            F.count_if(F.col("first")[PAGEVIEW] == F.col("last_id")).alias("total_bounces"))
+        table.replace(per_page, batch_id)
 
-    writer = (deltas.writeStream.outputMode("append").foreachBatch(publish)
+    writer = (visits.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)

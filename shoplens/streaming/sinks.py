@@ -53,6 +53,11 @@ class BatchVersionedTable:
         df.write.mode("errorifexists").parquet(f"{attempt}/data")
         commit(self.spark, attempt)
 
+    def replace(self, rows: DataFrame, batch_id: int) -> None:
+        """New version: ``rows`` alone."""
+        if batch_id not in self.committed():
+            self._commit(rows, batch_id)
+
     def upsert(self, updates: DataFrame, batch_id: int, keys: Sequence[str]) -> None:
         """New version: the previous one with the rows of ``updates`` replacing
         those of equal keys (NULL keys match NULL keys)."""
@@ -65,18 +70,3 @@ class BatchVersionedTable:
             condition = match if condition is None else condition & match
         kept = base.join(updates, condition, "left_anti")
         self._commit(kept.unionByName(updates.select(*base.columns)), batch_id)
-
-    def add(self, deltas: DataFrame, batch_id: int, keys: Sequence[str],
-            measures: Sequence[str]) -> None:
-        """New version: the previous one plus ``deltas`` summed per key; rows
-        whose measures all return to zero are dropped."""
-        if batch_id in self.committed():
-            return
-        base = self.latest(before=batch_id)
-        summed = (base.unionByName(deltas.select(*base.columns))
-                  .groupBy(*keys).agg(*[F.sum(m).cast("bigint").alias(m) for m in measures]))
-        nonzero = None
-        for m in measures:
-            test = F.col(m) != 0
-            nonzero = test if nonzero is None else nonzero | test
-        self._commit(summed.where(nonzero).select(*base.columns), batch_id)

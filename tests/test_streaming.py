@@ -94,6 +94,25 @@ def test_daily_order_revenue_stream_restarts(spark, tmp_path, duck_sf001):
     assert normalized(got.collect()) == normalized(expected)
 
 
+def test_landing_page_bounce_stream_keeps_up_with_many_visits(spark, tmp_path):
+    """Made-up hits of 500,000 visits; one Python call per visit would take minutes."""
+    import time
+
+    from shoplens.sources.schemas import WEBSITE_PAGEVIEWS
+
+    folder = str(tmp_path)
+    hits = {"website_pageview_id": F.col("id"), "created_at": F.expr("TIMESTAMP_NTZ'2014-01-01 00:00:00'"),
+            "website_session_id": F.col("id") % 500_000, "pageview_url": F.lit("/home")}
+    (spark.range(600_000).select([hits[f.name].cast(f.dataType).alias(f.name) for f in WEBSITE_PAGEVIEWS])
+     .write.parquet(f"{folder}/source"))
+    start = time.monotonic()
+    pageviews.landing_page_bounce_stream(
+        spark, f"{folder}/source", f"{folder}/result", f"{folder}/ckpt").awaitTermination()
+    assert time.monotonic() - start < 60
+    got = pageviews.landing_page_bounce_result(spark, f"{folder}/result").collect()
+    assert [tuple(row) for row in got] == [("/home", 500_000, 400_000)]
+
+
 def test_landing_page_bounce_stream_odd_hits(spark, tmp_path):
     """Made-up hits: a visit with most of the rows spread over many Arrow
     batches, redelivered copies, hits without an id, a visit without an id and
