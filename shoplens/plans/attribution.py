@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions import calendar as cal
+from shoplens.operators.spread import spread
 
 CHANNEL = ("utm_source", "utm_campaign", "http_referer")
 _AT = ("user_id", "hour")
@@ -30,6 +31,8 @@ def multi_touch_revenue(sessions: DataFrame, orders: DataFrame) -> DataFrame:
     events = (visits.unionByName(bought, allowMissingColumns=True)
               .withColumn("hour", cal.hour_index("created_at")))
 
+    rows = events.count()
+
     up_to_now = Window.rowsBetween(Window.unboundedPreceding, 0)
     hours_before = Window.partitionBy("user_id").orderBy("hour").rowsBetween(
         Window.unboundedPreceding, -1)
@@ -40,7 +43,7 @@ def multi_touch_revenue(sessions: DataFrame, orders: DataFrame) -> DataFrame:
     forward = up_to_now.partitionBy(*_AT).orderBy("created_at", "is_order")
     touches = F.col("visits_before") + F.sum(1 - F.col("is_order")).over(forward)
     counted = (F.col("is_order") == 1) & (F.col("touches") > 0)
-    shared = (events.join(before, list(_AT)).withColumn("touches", touches)
+    shared = (spread(events, rows, *_AT).join(before, list(_AT)).withColumn("touches", touches)
               .select(*_AT, *CHANNEL, "is_order", "created_at",
                       F.when(counted, 1).otherwise(0).alias("orders"),
                       F.when(counted, 1 / F.col("touches")).otherwise(0.0).alias("share"),
@@ -57,6 +60,7 @@ def multi_touch_revenue(sessions: DataFrame, orders: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("visits"), F.sum("share").alias("share"),
         F.sum("revenue").alias("revenue"),
         F.when(F.col("is_order") == 0, F.max("orders")).otherwise(F.sum("orders")).alias("orders"))
+    hourly = spread(hourly, rows, "user_id")
     later_hours = Window.partitionBy("user_id").orderBy(F.desc("hour")).rangeBetween(
         Window.unboundedPreceding, -1)
     later = {m: F.coalesce(F.sum(F.when(F.col("is_order") == 1, F.col(m))).over(later_hours),
