@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.operators.spread import spread
 from shoplens.sources.schemas import TABLE_NAMES
 from shoplens.sources.store import input_fingerprint, store_table
 from shoplens.sources.tables import read_table, table_path
@@ -22,7 +23,8 @@ def ingest_table(spark: SparkSession, data_dir: str, name: str, out_dir: str) ->
     """Store the de-duplicated copy of one table; return its one summary row."""
     raw = read_table(spark, data_dir, name)
     version = input_fingerprint(spark, [table_path(data_dir, name)])
-    stored = store_table(raw.distinct(), out_dir, name, version)
+    once = spread(raw, raw.count(), *raw.columns).distinct()
+    stored = store_table(once, out_dir, name, version)
     rows_in = raw.select(F.count(F.lit(1))).scalar()
     rows_out = spark.read.parquet(stored).select(F.count(F.lit(1))).scalar()
     return spark.range(1).select(F.lit(name).alias("table_name"),
