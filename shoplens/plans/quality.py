@@ -16,6 +16,7 @@ from shoplens.functions.ratios import rounded_ratio
 from shoplens.operators.funnel import THANK_YOU
 from shoplens.operators.sequence import DEFAULT_BLOCK_BITS, prior_max
 from shoplens.operators.sessions import PAGEVIEW, SESSION, URL
+from shoplens.operators.spread import spread
 
 
 def order_line_reconciliation(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -111,6 +112,22 @@ def late_pageviews_report(pageviews: DataFrame, block_bits: int = DEFAULT_BLOCK_
             .orderBy("hit_date"))
 
 
+def hits_of_unknown_visits(pageviews: DataFrame, sessions: DataFrame,
+                           block_bits: int = DEFAULT_BLOCK_BITS) -> DataFrame:
+    """The hits whose visit is not among ``sessions``.
+
+    Visits are looked up once per block of hit ids, and hits are then matched by visit and
+    block, so that the hits of one enormous visit never meet in a single task.
+    """
+    rows, block = pageviews.count(), "_block"
+    hits = pageviews.withColumn(
+        block, F.coalesce(F.shiftright(PAGEVIEW, block_bits), F.lit(0).cast("long")))
+    dealt = spread(hits, rows, SESSION, block)
+    known = (spread(dealt.select(SESSION, block).distinct(), rows, SESSION)
+             .join(spread(sessions.select(SESSION), rows, SESSION), SESSION, "left_semi"))
+    return dealt.join(known, [SESSION, block], "left_anti").select(*pageviews.columns)
+
+
 def quarantine_candidates(sessions: DataFrame, pageviews: DataFrame, orders: DataFrame,
                           items: DataFrame, refunds: DataFrame,
                           products: DataFrame) -> dict[str, DataFrame]:
@@ -127,7 +144,7 @@ def quarantine_candidates(sessions: DataFrame, pageviews: DataFrame, orders: Dat
 
     return {
         "website_pageviews": failing(pageviews.where(F.col(URL).isNull()), "null_url")
-        .unionByName(failing(pageviews.join(visit_ids, SESSION, "left_anti"), "unknown_session")),
+        .unionByName(failing(hits_of_unknown_visits(pageviews, sessions), "unknown_session")),
         "shop_orders": failing(orders.join(visit_ids, SESSION, "left_anti"), "unknown_session"),
         "order_items": failing(items.join(products.select("product_id"), "product_id",
                                           "left_anti"), "unknown_product"),
