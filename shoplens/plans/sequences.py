@@ -20,9 +20,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.ratios import rounded_ratio
-from shoplens.operators.sessions import PAGEVIEW, SESSION, URL
+from shoplens.operators.sessions import PAGEVIEW, SESSION, URL, distinct_hits
+from shoplens.operators.spread import spread
 
 _BLOCK_BITS = 20
+_BLOCK = "_block"
 _HIT = f"{SESSION} long, {PAGEVIEW} long, {URL} string"
 
 
@@ -47,7 +49,12 @@ def needed_hits(urls: list[str], longest: int, need: dict[str, int] | None = Non
     return kept
 
 
-def _shortened(hits: DataFrame, longest: int, block_bits: int) -> DataFrame:
+def _dealt(hits: DataFrame, rows: int, block_bits: int) -> DataFrame:
+    """``hits``, about ``rows``, in tasks of limited size: by visit and block of hit ids."""
+    return spread(hits.withColumn(_BLOCK, F.shiftright(PAGEVIEW, block_bits)), rows, SESSION, _BLOCK)
+
+
+def _shortened(hits: DataFrame, rows: int, longest: int, block_bits: int) -> DataFrame:
     """``hits`` without those that no sequence of up to ``longest`` pages needs within a block."""
 
     def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -61,30 +68,46 @@ def _shortened(hits: DataFrame, longest: int, block_bits: int) -> DataFrame:
                 kept += needed_hits([url], longest, need)
             yield batch[kept]
 
-    block = F.shiftright(PAGEVIEW, block_bits)
-    ordered = hits.repartition(SESSION, block).sortWithinPartitions(SESSION, PAGEVIEW)
+    ordered = _dealt(hits, rows, block_bits).drop(_BLOCK).sortWithinPartitions(SESSION, PAGEVIEW)
     return ordered.mapInPandas(keep, _HIT)
 
 
-def _paths(hits: DataFrame, least: int, block_bits: int) -> DataFrame:
+def parts_of_visits(hits: DataFrame, parts: DataFrame, rows: int, block_bits: int, how: str) -> DataFrame:
+    """The ``hits`` in (``left_semi``) or outside (``left_anti``) the given parts of visits.
+
+    A part is a visit and a block of hit ids, so a crawler's hits stay in many tasks.
+    """
+    return (_dealt(hits, rows, block_bits).join(parts, [SESSION, _BLOCK], how)
+            .select(SESSION, PAGEVIEW, URL))
+
+
+def _paths(hits: DataFrame, rows: int, least: int, block_bits: int) -> DataFrame:
     """One row per visit with its pages in order, long visits shortened."""
-    sizes = hits.groupBy(SESSION).agg(F.count(F.lit(1)).alias("hits"))
+    parts = (_dealt(hits, rows, block_bits).where(F.col(SESSION).isNotNull())
+             .groupBy(SESSION, _BLOCK).agg(F.count(F.lit(1)).alias("hits")).checkpoint())
+    sizes = spread(parts, rows, SESSION).groupBy(SESSION).agg(F.sum("hits").alias("hits"))
     by_size = sizes.groupBy("hits").count()
     as_long = F.sum("count").over(Window.orderBy(F.desc("hits")))
-    longest, last_id = (by_size.select("hits", as_long.alias("visits")).where(f"visits >= {least}")
-                        .agg(F.max("hits")).first()[0], hits.agg(F.max(PAGEVIEW)).first()[0])
+    longest = (by_size.select("hits", as_long.alias("visits")).where(f"visits >= {least}")
+               .agg(F.max("hits")).first()[0])
     if longest is None:
         return hits.limit(0).groupBy(SESSION).agg(F.collect_list(URL).alias("path"))
-    sized = hits.join(sizes, SESSION)
-    long_visits = sized.where(F.col("hits") > longest).select(SESSION, PAGEVIEW, URL).distinct()
-    # What is left of a block fits into a larger one, until one block holds the whole visit.
-    long_visits = _shortened(long_visits, longest, block_bits)
-    while last_id >> block_bits:
-        block_bits += 10
-        long_visits = _shortened(long_visits, longest, block_bits)
-    all_visits = sized.where(F.col("hits") <= longest).drop("hits").unionByName(long_visits)
+    # Fewer than ``least`` visits are longer, so this is a small table.
+    long_parts = (parts.join(sizes.where(F.col("hits") > longest), SESSION, "left_semi")
+                  .checkpoint())
+    last_block, long_rows = parts.agg(F.max(_BLOCK)).first()[0], long_parts.agg(F.sum("hits")).first()[0]
+    keys = long_parts.select(SESSION, _BLOCK)
+    all_visits = parts_of_visits(hits.where(F.col(SESSION).isNotNull()), keys, rows, block_bits, "left_anti")
+    if long_rows:
+        long_visits = parts_of_visits(hits, keys, rows, block_bits, "left_semi").distinct()
+        # What is left of a block fits into a larger one, until one block holds the whole visit.
+        long_visits = _shortened(long_visits, long_rows, longest, block_bits)
+        while last_block:
+            block_bits, last_block = block_bits + 10, last_block >> 10
+            long_visits = _shortened(long_visits, long_rows, longest, block_bits)
+        all_visits = all_visits.unionByName(long_visits)
     path = F.array_sort(F.collect_set(F.struct(PAGEVIEW, URL)))
-    return all_visits.groupBy(SESSION).agg(path[URL].alias("path"))
+    return spread(all_visits, rows, SESSION).groupBy(SESSION).agg(path[URL].alias("path"))
 
 
 def frequent_page_sequences(pageviews: DataFrame, orders: DataFrame, *, percent: int = 1,
@@ -96,11 +119,12 @@ def frequent_page_sequences(pageviews: DataFrame, orders: DataFrame, *, percent:
     path are left out and redelivered hits count once.
     """
     hits = pageviews.where(F.col(URL).isNotNull()).select(SESSION, PAGEVIEW, URL)
-    total = hits.select(SESSION).distinct().count()
+    rows, total = hits.count(), distinct_hits(hits, SESSION).count()
     least = max(2, -(-total * percent // 100))
-    pages = (hits.select(SESSION, URL).distinct().groupBy(URL).count()
-             .where(F.col("count") >= least).select(URL))
-    paths = _paths(hits.join(pages, URL).select(SESSION, PAGEVIEW, URL), least, block_bits)
+    # Few pages can be in so many visits, so every task gets them all.
+    pages = (distinct_hits(hits, SESSION, URL).groupBy(URL).count()
+             .where(F.col("count") >= least).select(URL).checkpoint())
+    paths = _paths(hits.join(F.broadcast(pages), URL).select(SESSION, PAGEVIEW, URL), rows, least, block_bits)
     buyers = orders.select(SESSION, F.lit(1).alias("bought")).distinct()
     totals = [F.sum(name).alias(name) for name in ("sessions", "ordering_sessions")]
     rest = (paths.join(buyers, SESSION, "left").groupBy(F.col("path").alias("rest"))
