@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.components import components
 from shoplens.llm.tables import staged
-from shoplens.llm.words import mix, utf8, window_hashes, word_hashes
+from shoplens.llm.words import distinct, mix, utf8, window_hashes, word_hashes
 
 GROWTH = 1.38
 FALSE_MATCH_COST = 10.0
@@ -87,6 +87,24 @@ def allocate(smallest: int, largest: int, differ: int) -> Segments:
     return min(plans, key=cost)
 
 
+@lru_cache(maxsize=256)
+def _cuts(n: int, salt: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where ``n`` segments meet in the range of hashes, and a name for each segment."""
+    inner = np.arange(1, n, dtype="uint64") * np.uint64(((1 << 64) - 1) // n)
+    return inner, mix(np.arange(n, dtype="uint64") + np.uint64(salt << 24))
+
+
+def _running(values: np.ndarray) -> np.ndarray:
+    """Sums of the first 0, 1, 2 ... values."""
+    sums = np.zeros(len(values) + 1, values.dtype)
+    np.cumsum(values, out=sums[1:])
+    return sums
+
+
+def _scrambled(hashes: np.ndarray) -> np.ndarray:
+    return mix(hashes ^ np.uint64(0xA5A5A5A5A5A5A5A5))
+
+
 class SetIndex:
     """Index entries of hashed sets for a similarity of ``percent`` or more.
 
@@ -127,14 +145,17 @@ class SetIndex:
         if len(self.frequent):
             place = np.minimum(np.searchsorted(self.frequent, hashes), len(self.frequent) - 1)
             rare = (self.frequent[place] != hashes).astype("int64")
+        scrambled = _scrambled(hashes)
+        sums = _running(scrambled)
         for band in self.bands(len(hashes)):
             plan, dealt, counts, turn = self.segments(band), hashes, rare, 0
+            values = scrambled, sums
             # A set with too many segments short of content is dealt anew as well. Of two similar
             # sets, the one that is content first shares an entry of that deal.
             while True:
                 if turn >= SELECTIVE_DEALS:
                     counts = np.ones_like(counts)
-                part, content = self._deal(dealt, counts, plan, np.uint64(band << 20 | turn))
+                part, content = self._deal(dealt, counts, *values, plan, band << 20 | turn)
                 found.append(part)
                 if content:
                     break
@@ -142,22 +163,20 @@ class SetIndex:
                 dealt = mix(dealt + np.uint64(turn))
                 order = np.argsort(dealt)
                 dealt, counts = dealt[order], counts[order]
-        return np.unique(np.concatenate(found))
+                again = _scrambled(dealt)
+                values = again, _running(again)
+        return distinct(np.concatenate(found))
 
     @staticmethod
-    def _deal(hashes: np.ndarray, counts: np.ndarray, plan: Segments,
-              salt: np.uint64) -> tuple[np.ndarray, bool]:
+    def _deal(hashes: np.ndarray, counts: np.ndarray, scrambled: np.ndarray, sums: np.ndarray,
+              plan: Segments, salt: int) -> tuple[np.ndarray, bool]:
         """Entries of one deal, and whether enough segments have content; ``counts`` is 1 for
-        the elements that are content and 0 for others."""
+        the elements that are content and 0 for others, ``sums`` adds up ``scrambled`` hashes."""
         n = plan.same + plan.near
-        inner = np.arange(1, n, dtype="uint64") * np.uint64(((1 << 64) - 1) // n)
+        inner, name = _cuts(n, salt)
         edges = np.concatenate(([0], np.searchsorted(hashes, inner), [len(hashes)]))
-        so_far = np.concatenate(([0], np.cumsum(counts)))
-        held = so_far[edges[1:]] - so_far[edges[:-1]]
-        scrambled = mix(hashes ^ np.uint64(0xA5A5A5A5A5A5A5A5))
-        sums = np.concatenate(([np.uint64(0)], np.cumsum(scrambled, dtype="uint64")))
+        held = np.diff(_running(counts)[edges])
         subset = sums[edges[1:]] - sums[edges[:-1]]
-        name = mix(np.arange(n, dtype="uint64") + (salt << np.uint64(24)))
         out = [mix(subset + name)[held > 0]]
         short = int((held[:plan.same] == 0).sum())
         if plan.near:
@@ -177,7 +196,7 @@ def shingles(text: str | None, words: int) -> np.ndarray:
     """
     found = word_hashes(utf8(text), lower=True)
     n = min(words, len(found))
-    return np.unique(window_hashes(found, n) + np.uint64(words - n)) if n else found
+    return distinct(window_hashes(found, n) + np.uint64(words - n)) if n else found
 
 
 def _node(hashes: np.ndarray) -> int:
@@ -297,9 +316,8 @@ def _similar(pairs: DataFrame, texts: DataFrame, *, words: int, percent: int) ->
                 if a != last[0]:
                     last = a, shingles(a, words)
                 other = shingles(b, words)
-                together = len(np.union1d(last[1], other))
-                common = len(last[1]) + len(other) - together
-                keep.append(100 * common >= percent * together)
+                common = len(np.intersect1d(last[1], other, assume_unique=True))
+                keep.append(100 * common >= percent * (len(last[1]) + len(other) - common))
             yield batch.loc[keep, ["a", "b"]]
 
     one = texts.select(F.col("node").alias("a"), F.col("text").alias("text_a"))

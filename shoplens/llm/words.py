@@ -22,6 +22,7 @@ _BYTE_LOWER[65:91] = _BYTE[97:123]  # A-Z hash like a-z
 _BASE = np.uint64(0x9E3779B97F4A7C17)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
 _CHUNK = 1 << 16
+_STEP = np.uint64(0xD1342543DE82EF95)  # weighs a word's hash by its place in a window
 
 
 def _powers(base: np.uint64, n: int) -> np.ndarray:
@@ -42,9 +43,24 @@ def _power_of(positions: np.ndarray, table: np.ndarray, base: np.uint64) -> np.n
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that every output bit depends on every input bit."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
+    x = x ^ (x >> np.uint64(30))  # a new array, which the steps below change in place
+    x *= np.uint64(0xBF58476D1CE4E5B9)
+    x ^= x >> np.uint64(27)
+    x *= np.uint64(0x94D049BB133111EB)
+    x ^= x >> np.uint64(31)
+    return x
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in ascending order.
+
+    For arrays of a few hundred hashes this takes a fraction of the time of ``np.unique``,
+    which puts integers into a hash table before it sorts them.
+    """
+    values = np.sort(values)
+    first = np.ones(len(values), dtype=bool)
+    np.not_equal(values[1:], values[:-1], out=first[1:])
+    return values[first]
 
 
 def word_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -80,7 +96,8 @@ def window_hashes(words: np.ndarray, n: int) -> np.ndarray:
         return np.zeros(0, dtype=np.uint64)
     out = words[:len(words) - n + 1].copy()
     for i in range(1, n):
-        out = mix(out * np.uint64(3)) + words[i:len(words) - n + 1 + i]
+        out *= _STEP
+        out += words[i:len(words) - n + 1 + i]
     return mix(out)
 
 

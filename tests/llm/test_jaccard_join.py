@@ -5,8 +5,9 @@ import random
 import numpy as np
 import pytest
 
-from shoplens.llm import jobs
+from shoplens.llm import jaccard_join, jobs
 from shoplens.llm.jaccard_join import SKETCH_BITS, SetIndex, drop_near_duplicates, pairs_to_compare
+from shoplens.llm.words import distinct, mix
 from tests.llm.plain import ordered, read, words
 
 
@@ -75,6 +76,23 @@ def test_similar_sets_share_an_index_entry(percent):
         assert len(shared) or (most == 0 and size < index.least_size)
 
 
+def test_a_set_is_scrambled_once_for_both_its_size_bands(monkeypatch):
+    """The bands of a set are cut from the same running sums, which take most of the time."""
+    index, calls = SetIndex(85), []
+    size = index.band_start(9) - 1
+    hashes = np.sort(np.random.default_rng(1).integers(0, 1 << 64, size, dtype="uint64"))
+    assert len(index.bands(len(hashes))) == 2
+    monkeypatch.setattr(jaccard_join, "mix", lambda x: calls.append(len(x)) or mix(x))
+    index.entries(hashes)
+    assert calls.count(len(hashes)) == 1
+
+
+@pytest.mark.parametrize("size", [0, 1, 2, 5000])
+def test_distinct_hashes_are_sorted(size):
+    hashes = np.random.default_rng(size).integers(0, 3000, size, dtype="uint64") << np.uint64(52)
+    assert np.array_equal(distinct(hashes), np.unique(hashes))
+
+
 def test_documents_with_a_common_passage_do_not_all_meet():
     """Made-up sets with one passage in all of them: pairs grow no faster than the sets."""
     rng = np.random.default_rng(0)
