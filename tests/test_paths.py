@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shoplens import jobs
+from shoplens.plans import paths
 from shoplens.plans.paths import page_reach_probability
 from shoplens.session import checkpoint_dir
 from shoplens.sources import ShopTables
@@ -80,3 +82,22 @@ def test_two_pages_in_turn_for_long_do_not_change_the_answer(spark):
     assert set(got) == {"/a", "/b", "/c", "/thank-you"}
     assert got["/c"] == 0 and got["/thank-you"] == 1
     assert abs(got["/a"] - 0.5) < 1e-8 and abs(got["/b"] - 0.5) < 1e-8
+
+
+def test_moves_are_counted_once(spark, monkeypatch):
+    moves = [("/home", "/cart", 3), ("/home", "exit", 1), ("/cart", "/thank-you", 2), ("/cart", "exit", 2),
+             ("/thank-you", "exit", 2)]
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(n):
+        seen.add(1)
+        return n
+
+    counts = spark.createDataFrame(moves, "from_url string, to_url string, transitions long")
+    monkeypatch.setattr(paths, "page_transition_counts",
+                        lambda *_: counts.withColumn("transitions", counted("transitions")))
+    found = paths.page_reach_probability(counts).collect()
+    assert {row.pageview_url: round(row.reach_probability, 9) for row in found} == {
+        "/home": 0.375, "/cart": 0.5, "/thank-you": 1.0}
+    assert seen.value == len(moves)
