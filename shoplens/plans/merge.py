@@ -3,27 +3,24 @@
 Late hits update past days, and a hit redelivered in a later batch must not
 count twice, so the store keeps two append-only parts under its root:
 
-* ``ledger/``  - every distinct hit ever merged (date, URL, hit id, visit id),
+* ``ledger/``  - the hits of every batch as they came (date, URL, hit id, visit id),
   partitioned by month, so a batch only reads the months it touches;
 * ``days/batch=<id>/attempt=<n>/`` - for each merged batch, the recomputed rows of every
   day the batch touched, followed by a ``committed`` marker.
 
-Merging a batch appends its unseen hits to the ledger (an anti-join against
-the ledger partitions of the batch's months only), recomputes those days from
-the ledger and commits them as the batch's folder. The current table takes,
-for each day, the rows of the latest batch that touched it. A batch whose
-folder is committed is skipped on replay, so a restart resumes after the last
-merged batch; a batch interrupted before its commit is simply merged again
-(its ledger rows are already there and are not appended twice). Nothing is
-rewritten or deleted.
+Merging a batch appends its hits to the ledger, notes their days in the same pass,
+recomputes those days from the ledger's distinct hits and commits them as the batch's
+folder. The current table takes, for each day, the rows of the latest batch that touched
+it. A batch whose folder is committed is skipped on replay, so a restart resumes after the
+last merged batch; a batch interrupted before its commit is simply merged again (ledger
+rows that it left behind are repeats and count once). Nothing is rewritten or deleted.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions import calendar as cal
@@ -65,37 +62,25 @@ class DailyPageHits:
         days = self.spark.read.schema("batch_last_id bigint").parquet(*committed.values())
         return days.agg(F.max("batch_last_id")).first()[0]
 
-    def _ledger(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.ledger_path)
-        except AnalysisException as missing:
-            if missing.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return None
-
     def merge(self, batch: DataFrame, batch_id: int) -> bool:
         """Merge one batch of raw hits; returns False when it was merged before."""
         if batch_id in self.merged_batches():
             return False
-        hits = batch.select(cal.day("created_at").alias("hit_date"), URL, PAGEVIEW,
-                            SESSION).distinct().withColumn("hit_month",
-                                                           F.trunc("hit_date", "month"))
-        found = hits.groupBy("hit_date").agg(F.max(PAGEVIEW).alias("last_id")).collect()
-        days = [r["hit_date"] for r in found]
-        last_id = max((r["last_id"] for r in found if r["last_id"] is not None), default=None)
-        months = sorted({d.replace(day=1) for d in days})
-        ledger = self._ledger()
-        if ledger is not None and days:
-            seen = (ledger.where(F.col("hit_month").isin(months) & F.col("hit_date").isin(days))
-                    .select(PAGEVIEW))
-            fresh = hits.join(seen, PAGEVIEW, "left_anti")
-        else:
-            fresh = hits
-        fresh.write.mode("append").partitionBy("hit_month").parquet(self.ledger_path)
+        day = F.coalesce(cal.day("created_at"), F.raise_error(F.lit("a hit has no time")).cast("date"))
+        hits = (batch.select(day.alias("hit_date"), URL, PAGEVIEW, SESSION)
+                .withColumn("hit_month", F.trunc("hit_date", "month")))
+        found = Observation()
+        (hits.observe(found, F.collect_set("hit_date").alias("days"), F.max(PAGEVIEW).alias("last_id"))
+         .write.mode("append").partitionBy("hit_month").parquet(self.ledger_path))
+        days, last_id = found.get["days"], found.get["last_id"]
         if days:
+            months = sorted({d.replace(day=1) for d in days})
             touched = (self.spark.read.parquet(self.ledger_path)
                        .where(F.col("hit_month").isin(months) & F.col("hit_date").isin(days)))
-            recomputed = (touched.groupBy(*KEY)
+            # One shuffle serves both the search for repeats and the count of visits. What
+            # one visit does on one page in a day stays small however long the history.
+            recomputed = (touched.select(*KEY, SESSION, PAGEVIEW).repartition(*KEY, SESSION)
+                          .distinct().groupBy(*KEY)
                           .agg(F.count(F.lit(1)).alias("hits"),
                                F.count_distinct(SESSION).alias("sessions"),
                                F.max(PAGEVIEW).alias("last_hit_id")))

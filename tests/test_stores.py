@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from shoplens import jobs
+from shoplens.operators.sessions import PAGEVIEW
 from shoplens.plans import merge, refresh
 from shoplens.plans.merge import DailyPageHits
 from shoplens.sources import SchemaMismatch, read_table
@@ -94,6 +96,31 @@ def test_merge_batches_equal_full_recompute(spark, tmp_path, duck_sf001):
     assert WEBSITE_PAGEVIEWS is not None
 
 
+def test_merge_reads_a_batch_once(spark, tmp_path):
+    """Made-up hits: one comes three times, others lack a page or a visit, and a batch is empty."""
+    noon = dt.datetime(2022, 1, 1, 12)
+    rows = [(1, noon, 1, "/home"), (2, noon, 1, "/home"), (2, noon, 1, "/home"),
+            (3, noon, None, "/home"), (4, noon, 2, None)]
+    hits = spark.createDataFrame(rows, WEBSITE_PAGEVIEWS)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(parts):
+        for part in parts:
+            read.add(len(part))
+            yield part
+
+    merged = DailyPageHits(spark, str(tmp_path / "daily"))
+    merged.merge(hits.mapInPandas(counted, WEBSITE_PAGEVIEWS), 0)
+    assert read.value == len(rows)
+    merged.merge(hits.where(f"{PAGEVIEW} = 2"), 1)
+    merged.merge(hits.limit(0), 2)
+    day = noon.date()
+    assert normalized(merged.current().collect()) == normalized(
+        [(day, "/home", 3, 1, 3), (day, None, 1, 1, 4)])
+    with pytest.raises(SparkRuntimeException, match="a hit has no time"):
+        merged.merge(hits.withColumn("created_at", F.lit(None).cast("timestamp_ntz")), 3)
+
+
 def test_merge_job_resumes_and_takes_new_hits(spark, tmp_path, monkeypatch):
     data = tmp_path / "shop"
     source = str(data / "website_pageviews.parquet")
