frequent_page_sequences: shuffle page hits once to tell long visits apart

Symptom: The hits were shuffled twice to split them into long and other visits, with full URLs, and the visits' sizes were joined back to their parts with two more shuffles.
Evidence: For 69 MB of page hits (5.8 million), Spark wrote and read 396 MB of shuffle data.
Fix: Both halves of the split now read the same shuffled hits, which carry numbers for the few frequent pages in place of URLs. A visit's size is summed up next to its parts, so no join is needed to find the long ones.
Effect: at 1 GB of input CPU 1394 -> 1012 s, shuffle 4.89 -> 3.24 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 1.03 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 6232 -> 4603 s, shuffle 30.58 -> 20.33 GB, spill 0.00 -> 0.02 GB, read 7.95 -> 6.20 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 705 -> 940 MB; with hot keys, at 1 GB of input CPU 1154 -> 1039 s, shuffle 4.92 -> 3.15 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 0.99 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 202 -> 202 MB.

@@ -8,6 +8,9 @@ A crawler's visit may hold a large part of all hits. No frequent sequence is lon
 visits that must contain it, so in a longer visit most hits can't matter: one is needed only if
 some sequence short enough first ends there. The others are dropped, in blocks of hits, before
 any visit is gathered into one row.
+
+The few pages that can be in a sequence are numbered, and hits are shuffled and compared with
+these numbers in place of URLs.
 """
 
 from __future__ import annotations
@@ -25,10 +28,11 @@ from shoplens.operators.spread import spread
 
 _BLOCK_BITS = 20
 _BLOCK = "_block"
-_HIT = f"{SESSION} long, {PAGEVIEW} long, {URL} string"
+_PAGE = "page"
+_HIT = f"{SESSION} long, {PAGEVIEW} long, {_PAGE} int"
 
 
-def needed_hits(urls: list[str], longest: int, need: dict[str, int] | None = None) -> list[bool]:
+def needed_hits(path: list, longest: int, need: dict | None = None) -> list[bool]:
     """Which hits of a path any sequence of up to ``longest`` pages needs.
 
     A sequence is looked for by taking each of its pages at the first chance. A hit is needed
@@ -38,20 +42,24 @@ def needed_hits(urls: list[str], longest: int, need: dict[str, int] | None = Non
     """
     need = {} if need is None else need
     kept = []
-    for url in urls:
-        length = need.get(url, 1)
+    for page in path:
+        length = need.get(page, 1)
         kept.append(length <= longest)
         if length <= longest:
             for other, known in need.items():
                 if known > length + 1:
                     need[other] = length + 1
-        need[url] = length + 1
+        need[page] = length + 1
     return kept
 
 
 def _dealt(hits: DataFrame, rows: int, block_bits: int) -> DataFrame:
-    """``hits``, about ``rows``, in tasks of limited size: by visit and block of hit ids."""
-    return spread(hits.withColumn(_BLOCK, F.shiftright(PAGEVIEW, block_bits)), rows, SESSION, _BLOCK)
+    """``hits``, about ``rows``, in tasks of limited size: by visit and block of hit ids.
+
+    No block is NULL. So no join filters its hits first, and several joins can share a shuffle.
+    """
+    block = F.coalesce(F.shiftright(PAGEVIEW, block_bits), F.lit(0))
+    return spread(hits.withColumn(_BLOCK, block), rows, SESSION, _BLOCK)
 
 
 def _shortened(hits: DataFrame, rows: int, longest: int, block_bits: int) -> DataFrame:
@@ -62,10 +70,10 @@ def _shortened(hits: DataFrame, rows: int, longest: int, block_bits: int) -> Dat
         for batch in batches:
             place = list(zip(batch[SESSION], batch[PAGEVIEW] // (1 << block_bits)))
             kept = []
-            for at, url in zip(place, batch[URL]):
+            for at, page in zip(place, batch[_PAGE]):
                 if at != now:
                     now, need = at, {}
-                kept += needed_hits([url], longest, need)
+                kept += needed_hits([page], longest, need)
             yield batch[kept]
 
     ordered = _dealt(hits, rows, block_bits).drop(_BLOCK).sortWithinPartitions(SESSION, PAGEVIEW)
@@ -77,27 +85,26 @@ def parts_of_visits(hits: DataFrame, parts: DataFrame, rows: int, block_bits: in
 
     A part is a visit and a block of hit ids, so a crawler's hits stay in many tasks.
     """
-    return (_dealt(hits, rows, block_bits).join(parts, [SESSION, _BLOCK], how)
-            .select(SESSION, PAGEVIEW, URL))
+    return _dealt(hits, rows, block_bits).join(parts, [SESSION, _BLOCK], how).select(*hits.columns)
 
 
 def _paths(hits: DataFrame, rows: int, least: int, block_bits: int) -> DataFrame:
     """One row per visit with its pages in order, long visits shortened."""
-    parts = (_dealt(hits, rows, block_bits).where(F.col(SESSION).isNotNull())
-             .groupBy(SESSION, _BLOCK).agg(F.count(F.lit(1)).alias("hits")).checkpoint())
-    sizes = spread(parts, rows, SESSION).groupBy(SESSION).agg(F.sum("hits").alias("hits"))
-    by_size = sizes.groupBy("hits").count()
-    as_long = F.sum("count").over(Window.orderBy(F.desc("hits")))
-    longest = (by_size.select("hits", as_long.alias("visits")).where(f"visits >= {least}")
-               .agg(F.max("hits")).first()[0])
+    hits = hits.where(F.col(SESSION).isNotNull())
+    parts = _dealt(hits, rows, block_bits).groupBy(SESSION, _BLOCK).agg(F.count(F.lit(1)).alias("hits"))
+    visit_hits = F.sum("hits").over(Window.partitionBy(SESSION))
+    parts = spread(parts, rows, SESSION).withColumn("visit_hits", visit_hits).checkpoint()
+    by_size = parts.groupBy("visit_hits").agg(F.expr("sum(hits) div visit_hits").alias("visits"))
+    as_long = F.sum("visits").over(Window.orderBy(F.desc("visit_hits")))
+    longest = (by_size.select("visit_hits", as_long.alias("visits")).where(f"visits >= {least}")
+               .agg(F.max("visit_hits")).first()[0])
     if longest is None:
-        return hits.limit(0).groupBy(SESSION).agg(F.collect_list(URL).alias("path"))
+        return hits.limit(0).groupBy(SESSION).agg(F.collect_list(_PAGE).alias("path"))
+    is_long = F.col("visit_hits") > longest
+    last_block, long_rows = parts.agg(F.max(_BLOCK), F.sum(F.when(is_long, F.col("hits")))).first()
     # Fewer than ``least`` visits are longer, so this is a small table.
-    long_parts = (parts.join(sizes.where(F.col("hits") > longest), SESSION, "left_semi")
-                  .checkpoint())
-    last_block, long_rows = parts.agg(F.max(_BLOCK)).first()[0], long_parts.agg(F.sum("hits")).first()[0]
-    keys = long_parts.select(SESSION, _BLOCK)
-    all_visits = parts_of_visits(hits.where(F.col(SESSION).isNotNull()), keys, rows, block_bits, "left_anti")
+    keys = parts.where(is_long).select(SESSION, _BLOCK)
+    all_visits = parts_of_visits(hits, keys, rows, block_bits, "left_anti")
     if long_rows:
         long_visits = parts_of_visits(hits, keys, rows, block_bits, "left_semi").distinct()
         # What is left of a block fits into a larger one, until one block holds the whole visit.
@@ -105,9 +112,10 @@ def _paths(hits: DataFrame, rows: int, least: int, block_bits: int) -> DataFrame
         while last_block:
             block_bits, last_block = block_bits + 10, last_block >> 10
             long_visits = _shortened(long_visits, long_rows, longest, block_bits)
-        all_visits = all_visits.unionByName(long_visits)
-    path = F.array_sort(F.collect_set(F.struct(PAGEVIEW, URL)))
-    return spread(all_visits, rows, SESSION).groupBy(SESSION).agg(path[URL].alias("path"))
+        # In this order, Spark sees that both joins can use the same shuffled hits.
+        all_visits = long_visits.unionByName(all_visits)
+    path = F.array_sort(F.collect_set(F.struct(PAGEVIEW, _PAGE)))
+    return spread(all_visits, rows, SESSION).groupBy(SESSION).agg(path[_PAGE].alias("path"))
 
 
 def frequent_page_sequences(pageviews: DataFrame, orders: DataFrame, *, percent: int = 1,
@@ -122,15 +130,17 @@ def frequent_page_sequences(pageviews: DataFrame, orders: DataFrame, *, percent:
     rows, total = hits.count(), distinct_hits(hits, SESSION).count()
     least = max(2, -(-total * percent // 100))
     # Few pages can be in so many visits, so every task gets them all.
+    number = F.row_number().over(Window.orderBy(URL)).alias(_PAGE)
     pages = (distinct_hits(hits, SESSION, URL).groupBy(URL).count()
-             .where(F.col("count") >= least).select(URL).checkpoint())
-    paths = _paths(hits.join(F.broadcast(pages), URL).select(SESSION, PAGEVIEW, URL), rows, least, block_bits)
+             .where(F.col("count") >= least).select(URL, number).checkpoint())
+    urls = F.array(*[F.lit(row[URL]) for row in pages.orderBy(_PAGE).collect()]).cast("array<string>")
+    paths = _paths(hits.join(F.broadcast(pages), URL).select(SESSION, PAGEVIEW, _PAGE), rows, least, block_bits)
     buyers = orders.select(SESSION, F.lit(1).alias("bought")).distinct()
     totals = [F.sum(name).alias(name) for name in ("sessions", "ordering_sessions")]
     rest = (paths.join(buyers, SESSION, "left").groupBy(F.col("path").alias("rest"))
             .agg(F.count(F.lit(1)).alias("sessions"),
                  F.count("bought").alias("ordering_sessions"))
-            .withColumn("pages", F.array().cast("array<string>")))
+            .withColumn("pages", F.array().cast("array<int>")))
     found = []
     while True:
         after = F.expr("slice(rest, array_position(rest, page) + 1, size(rest))")
@@ -146,4 +156,4 @@ def frequent_page_sequences(pageviews: DataFrame, orders: DataFrame, *, percent:
         rest = grown.where(F.size("rest") > 0).join(frequent.select("pages"), "pages")
     share = rounded_ratio(F.col("sessions"), F.lit(total), 2, factor=100)
     return reduce(DataFrame.unionByName, found).select(
-        "pages", "sessions", share.alias("share_pct"), "ordering_sessions")
+        F.transform("pages", lambda page: F.element_at(urls, page)).alias("pages"), "sessions", share.alias("share_pct"), "ordering_sessions")

@@ -11,6 +11,7 @@ from decimal import Decimal
 import pytest
 
 from shoplens import jobs
+from shoplens.plans import sequences
 from shoplens.plans.sequences import frequent_page_sequences, needed_hits
 from shoplens.session import checkpoint_dir
 from shoplens.sources.schemas import SHOP_ORDERS, WEBSITE_PAGEVIEWS
@@ -34,6 +35,7 @@ def test_equals_a_count_of_all_subsequences(spark, block_bits):
     rng.shuffle(hits)
     rows = [(i, NOW, visit, f"/{page}") for i, (visit, page) in enumerate(hits)]
     rows += rows[:30] + [(5000, NOW, 3, None), (5001, NOW, 7, "/rare")]
+    rows += [(None, NOW, 3, "/a"), (None, NOW, 99, "/b")]  # Hits without an id come first.
     buyers = {1, 2, 3, 99}
     orders = [(i, NOW, visit, 1, 1, 1, Decimal(5), Decimal(1)) for i, visit in enumerate([*buyers, 2])]
     got = frequent_page_sequences(
@@ -42,7 +44,7 @@ def test_equals_a_count_of_all_subsequences(spark, block_bits):
 
     paths: dict[int, list[str]] = {}
     for visit, page in hits:
-        paths.setdefault(visit, []).append(f"/{page}")
+        paths.setdefault(visit, ["/a"] if visit == 3 else []).append(f"/{page}")
     longest = max(len(path) for visit, path in paths.items() if visit != 99)
     found, bought = Counter(), Counter()
     for visit, path in paths.items():
@@ -62,6 +64,18 @@ def test_equals_a_count_of_all_subsequences(spark, block_bits):
     assert {tuple(r.pages): (r.sessions, r.ordering_sessions) for r in got} == expected
 
 
+def test_long_and_other_visits_share_a_shuffle(spark):
+    """Made-up visits of three hits, and one of a crawler."""
+    checkpoint_dir(spark)
+    visits = [i // 3 if i < 90 else 99 for i in range(200)]
+    hits = spark.createDataFrame([(visit, i, i % 3) for i, visit in enumerate(visits)],
+                                 "website_session_id long, website_pageview_id long, page int")
+    paths = sequences._paths(hits, 200, 2, 5)
+    assert sorted(row.path for row in paths.collect())[:30] == [[0, 1, 2]] * 30
+    plan = paths._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "ReusedExchange" in plan
+
+
 def test_a_crawlers_visit_keeps_few_hits_and_all_short_sequences():
     rng = random.Random(1)
     path = rng.choices("abcde", k=3000) + ["z"] + rng.choices("abcde", k=3000)
