rebuild_visits: find visits in five shuffles instead of twelve

Symptom: Hits were summed up twice, once for the start of each visit and once for its totals, and both results were joined and regrouped by visitor. A run could fill the disks with shuffle data.
Evidence: For 0.10 GB of hits and visits, Spark had shuffled 715 MB and read 13.8 million rows when the run was stopped at its disk limit of 0.71 GB.
Fix: The sums per visitor and half hour now keep apart when their recorded visits were seen before. That is enough to count each recorded visit once, so starts and totals come from the same rows, put in order once.
Effect: at 1 GB of input CPU 1060 -> 816 s, shuffle 7.47 -> 3.99 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 1.26 GB, longest task 13 -> 18 s, peak JVM execution memory of a task 940 -> 1174 MB; at 6 GB of input CPU 5220 -> 3475 s, shuffle 45.69 -> 24.48 GB, spill 0.00 -> 0.00 GB, read 11.16 -> 7.74 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1097 -> 836 s, shuffle 6.99 -> 3.79 GB, spill 0.00 -> 0.00 GB, read 1.77 -> 1.22 GB, longest task 13 -> 17 s, peak JVM execution memory of a task 940 -> 1174 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions import calendar as cal
@@ -11,39 +11,46 @@ from shoplens.operators.sessions import PAGEVIEW, SESSION, URL
 PAUSE = "INTERVAL '30' MINUTE"
 
 
+def _half_hour(time: str) -> Column:
+    """Wall-clock half hours since the start of 1970."""
+    return cal.hour_index(time) * 2 + (F.minute(time) >= 30).cast("int")
+
+
 def rebuilt_visits(pageviews: DataFrame, sessions: DataFrame) -> DataFrame:
     """One row per run of a visitor's hits with no pause of more than 30 minutes.
 
     Hits in the same half hour of the clock always belong together, so they are summed up
-    first. Only these sums are joined with the visitors and put in order: a visitor's
-    timeline has at most 48 a day, however many hits a crawler sends. Exact repeated hits
-    count once; hits of unknown visits are left out.
-    """
-    half_hour = cal.hour_index("created_at") * 2 + (F.minute("created_at") >= 30).cast("int")
-    hits = pageviews.withColumn("half_hour", half_hour)
-    visitors = sessions.select(SESSION, "user_id")
-    times = [F.min("created_at").alias("first_at"), F.max("created_at").alias("last_at")]
-    parts = (hits.repartition(SESSION, "half_hour").dropDuplicates().groupBy(SESSION, "half_hour")
-             .agg(*times, F.min(PAGEVIEW).alias("first_id"), F.min_by(URL, PAGEVIEW).alias("page"),
-                  F.count(F.lit(1)).alias("hits"))
-             .join(visitors, SESSION))
-
-    timeline = Window.partitionBy("user_id").orderBy("half_hour")
-    pause = F.col("first_at") - F.lag("last_at").over(timeline)
-    begins = F.when(F.coalesce(pause > F.expr(PAUSE), F.lit(True)), F.col("first_at"))
-    # Repeated hits don't matter for times, so these are summed up before they are shuffled.
-    starts = (hits.groupBy(SESSION, "half_hour").agg(*times).join(visitors, SESSION)
-              .groupBy("user_id", "half_hour")
-              .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
-              .withColumn("begins", begins)
-              .select("user_id", "half_hour",
-                      F.last("begins", ignorenulls=True).over(timeline).alias("visit_start")))
+    first. Only these sums are joined with the visitors and put in order: however many hits a
+    crawler sends, or recorded visits it starts, a half hour takes few rows of its timeline.
+    Exact repeated hits count once; hits of unknown visits are left out.
 
+    A recorded visit may be seen in several half hours of a rebuilt one. It counts in the
+    first, so each sum is kept apart by when its recorded visits were ``seen`` before.
+    """
     totals = [F.max("last_at").alias("last_at"), F.min_by("page", "first_id").alias("page"),
               F.min("first_id").alias("first_id"), F.sum("hits").alias("hits")]
-    return (parts.join(starts, ["user_id", "half_hour"])
-            .groupBy("user_id", "visit_start", SESSION).agg(*totals)
-            .groupBy("user_id", "visit_start").agg(*totals, F.count(F.lit(1)).alias("recorded_visits"))
+    # Computed again after the shuffle, half hours take no room in it.
+    half_hour = _half_hour("created_at")
+    hits = (pageviews.where("created_at IS NOT NULL").repartition(SESSION, half_hour)
+            .withColumn("half_hour", half_hour).dropDuplicates())
+    visitors = sessions.select(SESSION, "user_id").where("user_id IS NOT NULL")
+    seen = F.lag("half_hour").over(Window.partitionBy(SESSION, "user_id").orderBy("half_hour"))
+    parts = (hits.groupBy(SESSION, "half_hour")
+             .agg(F.min("created_at").alias("first_at"), F.max("created_at").alias("last_at"),
+                  F.min(PAGEVIEW).alias("first_id"), F.min_by(URL, PAGEVIEW).alias("page"),
+                  F.count(F.lit(1)).alias("hits"))
+             .join(visitors, SESSION).withColumn("seen", seen)
+             .groupBy("user_id", "half_hour", "seen")
+             .agg(F.min("first_at").alias("first_at"), *totals, F.count(F.lit(1)).alias("recorded")))
+
+    timeline = Window.partitionBy("user_id").orderBy("first_at")
+    before = F.max("last_at").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.when(F.coalesce(F.col("first_at") - before > F.expr(PAUSE), F.lit(True)), F.col("first_at"))
+    is_new = F.coalesce(F.col("seen") < _half_hour("visit_start"), F.lit(True))
+    return (parts.withColumn("begins", begins)
+            .withColumn("visit_start", F.last("begins", ignorenulls=True).over(timeline))
+            .withColumn("recorded", F.when(is_new, F.col("recorded")).otherwise(0))
+            .groupBy("user_id", "visit_start").agg(*totals, F.sum("recorded").alias("recorded_visits"))
             .select("user_id", "visit_start", F.col("last_at").alias("visit_end"),
                     F.col("page").alias("landing_page"), F.col("hits").alias("pageviews"),
                     "recorded_visits"))
