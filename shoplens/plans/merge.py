@@ -77,10 +77,7 @@ class DailyPageHits:
             months = sorted({d.replace(day=1) for d in days})
             touched = (self.spark.read.parquet(self.ledger_path)
                        .where(F.col("hit_month").isin(months) & F.col("hit_date").isin(days)))
-            # One shuffle serves both the search for repeats and the count of visits. What
-            # one visit does on one page in a day stays small however long the history.
-            recomputed = (touched.select(*KEY, SESSION, PAGEVIEW).repartition(*KEY, SESSION)
-                          .distinct().groupBy(*KEY)
+            recomputed = (touched.select(*KEY, SESSION, PAGEVIEW).distinct().groupBy(*KEY)
                           .agg(F.count(F.lit(1)).alias("hits"),
                                F.count_distinct(SESSION).alias("sessions"),
                                F.max(PAGEVIEW).alias("last_hit_id")))
